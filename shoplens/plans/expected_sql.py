@@ -293,3 +293,131 @@ SELECT 'not_empty' AS "check", n AS observed, n > 0 AS passed FROM c
 UNION ALL SELECT 'min_rows', n, n > 30000 FROM c
 UNION ALL SELECT 'no_null_revenue', nulls, nulls = 0 FROM c
 UNION ALL SELECT 'columns', CAST(8 AS BIGINT), TRUE FROM c"""
+
+# Stored generation results with the reply text of each row.
+REPLIES_CTE = """
+replies AS (
+    SELECT *,
+           CASE WHEN json_valid(response)
+                THEN json_extract_string(response, '$.choices[0].message.content') END AS description,
+           CASE WHEN json_valid(response)
+                THEN TRY_CAST(json_extract(response, '$.usage.total_tokens') AS BIGINT) END AS tokens
+    FROM generation_log
+),
+latest AS (
+    SELECT period, domain, category, route, description, finished_at
+    FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY period, domain, category
+                                     ORDER BY finished_at DESC, description ASC) AS rn
+        FROM replies WHERE status = 'ok' AND description IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+EXTRACT_COMPLETION_SQL = "WITH " + REPLIES_CTE + """
+SELECT period, domain, category, request_hash, status, description FROM replies"""
+
+LATEST_DESCRIPTIONS_SQL = "WITH " + REPLIES_CTE + """
+SELECT * FROM latest"""
+
+UNION_DESCRIPTIONS_SQL = "WITH " + REPLIES_CTE + """
+SELECT period, domain, category, description FROM replies WHERE status = 'ok' AND description IS NOT NULL"""
+
+GENERATION_FAILURES_SQL = "WITH " + REPLIES_CTE + """,
+d AS (SELECT DISTINCT * FROM replies),
+last AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY period, domain, category ORDER BY finished_at DESC, run_id ASC) AS rn
+    FROM d
+),
+g AS (SELECT period, domain, category, CAST(COUNT(*) AS BIGINT) AS requests FROM d GROUP BY ALL)
+SELECT l.period, l.domain, l.category, l.route, g.requests, l.status AS last_status,
+       l.attempts AS last_attempts, l.error AS last_error
+FROM last l
+JOIN g ON l.period = g.period AND l.domain IS NOT DISTINCT FROM g.domain
+      AND l.category IS NOT DISTINCT FROM g.category
+WHERE l.rn = 1
+  AND NOT EXISTS (SELECT 1 FROM latest x WHERE x.period = l.period AND x.domain IS NOT DISTINCT FROM l.domain
+                  AND x.category IS NOT DISTINCT FROM l.category)"""
+
+GENERATION_USAGE_SQL = "WITH " + REPLIES_CTE + """,
+d AS (SELECT DISTINCT * FROM replies)
+SELECT period, route,
+       CAST(COUNT(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok_rows,
+       CAST(COUNT(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed_rows,
+       CAST(COUNT(*) FILTER (WHERE status = 'rejected') AS BIGINT) AS rejected_rows,
+       CAST(COALESCE(SUM(tokens) FILTER (WHERE status = 'ok'), 0) AS BIGINT) AS total_tokens
+FROM d GROUP BY period, route"""
+
+RUN_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM generation_log),
+g AS (
+    SELECT run_id, COUNT(*) AS n,
+           COUNT(*) FILTER (WHERE status = 'ok') AS ok_rows,
+           COUNT(*) FILTER (WHERE status = 'failed') AS failed_rows,
+           COUNT(*) FILTER (WHERE status = 'rejected') AS rejected_rows,
+           MAX(finished_at) AS last_finished_at
+    FROM d GROUP BY run_id
+)
+SELECT r.run_id, r.trigger, r.requested_at,
+       CAST(COALESCE(g.n, 0) AS BIGINT) AS rows,
+       CAST(COALESCE(g.ok_rows, 0) AS BIGINT) AS ok_rows,
+       CAST(COALESCE(g.failed_rows, 0) AS BIGINT) AS failed_rows,
+       CAST(COALESCE(g.rejected_rows, 0) AS BIGINT) AS rejected_rows,
+       g.last_finished_at
+FROM run_requests r LEFT JOIN g ON r.run_id = g.run_id"""
+
+RUN_SUMMARY_SQL = "WITH " + REPLIES_CTE + """,
+keys AS (SELECT DISTINCT period, domain, category FROM generation_log),
+m AS (
+    SELECT k.period,
+           COUNT(*) FILTER (WHERE x.period IS NOT NULL) AS written,
+           COUNT(*) FILTER (WHERE x.period IS NULL) AS failed
+    FROM keys k LEFT JOIN latest x ON x.period = k.period AND x.domain IS NOT DISTINCT FROM k.domain
+                                   AND x.category IS NOT DISTINCT FROM k.category
+    GROUP BY k.period
+),
+t AS (SELECT period, MAX(finished_at) AS last_finished_at FROM generation_log GROUP BY period)
+SELECT m.period, strftime(m.period, '%Y-%m') || '-descriptions.csv' AS export_name,
+       CAST(m.written AS BIGINT) AS written, CAST(m.failed AS BIGINT) AS failed, t.last_finished_at,
+       strftime(timezone('Europe/Berlin', t.last_finished_at), '%d/%m/%Y %H:%M') || ' - '
+           || strftime(m.period, '%Y-%m') || '-descriptions.csv upload complete' AS notice
+FROM m JOIN t ON m.period = t.period"""
+
+CHECK_DESCRIPTIONS_SQL = "WITH " + REPLIES_CTE + """
+SELECT period, route, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE length(description) <= 50) AS BIGINT) AS short,
+       CAST(COUNT(*) FILTER (WHERE (route = 'peer' AND NOT contains(description, 'category'))
+                              OR (route = 'standalone' AND contains(description, 'category'))) AS BIGINT)
+           AS mismatch,
+       COUNT(*) > 0
+           AND COUNT(*) FILTER (WHERE length(description) <= 50) = 0
+           AND COUNT(*) FILTER (WHERE (route = 'peer' AND NOT contains(description, 'category'))
+                                 OR (route = 'standalone' AND contains(description, 'category'))) = 0 AS passed
+FROM latest GROUP BY period, route"""
+
+STALE_EXPORTS_SQL = "WITH " + REPLIES_CTE + """,
+g AS (SELECT period, MAX(finished_at) AS last_generation FROM latest GROUP BY period),
+a AS (SELECT period, MAX(event_time) AS last_data_arrival FROM fact_deliveries
+      WHERE period IS NOT NULL GROUP BY period)
+SELECT g.period, a.last_data_arrival, g.last_generation,
+       COALESCE(a.last_data_arrival > g.last_generation, FALSE) AS stale
+FROM g LEFT JOIN a ON g.period = a.period"""
+
+RESUME_GENERATION_SQL = "WITH " + METRICS_CTE + "," + REPLIES_CTE + """
+SELECT :period AS period, m.domain, m.category,
+       CASE WHEN m.category IS NULL THEN 'standalone' ELSE 'peer' END AS route
+FROM metrics m
+WHERE NOT EXISTS (SELECT 1 FROM latest x WHERE x.period = :period AND x.domain IS NOT DISTINCT FROM m.domain
+                  AND x.category IS NOT DISTINCT FROM m.category)"""
+
+REPORTING_PERIOD_SQL = """
+SELECT run_id, run_date,
+       COALESCE(period_override, CAST(date_trunc('month', run_date - INTERVAL 1 MONTH) AS DATE)) AS period
+FROM run_requests"""
+
+EXPORT_NAME_SQL = """
+WITH p AS (
+    SELECT run_id,
+           COALESCE(period_override, CAST(date_trunc('month', run_date - INTERVAL 1 MONTH) AS DATE)) AS period
+    FROM run_requests
+)
+SELECT run_id, period, strftime(period, '%Y-%m') || '-descriptions.csv' AS export_name FROM p"""
