@@ -421,3 +421,104 @@ WITH p AS (
     FROM run_requests
 )
 SELECT run_id, period, strftime(period, '%Y-%m') || '-descriptions.csv' AS export_name FROM p"""
+
+# Metrics of every month with first-day facts.
+HISTORY_CTE = """
+totals AS (
+    SELECT domain, date AS period,
+           CAST(SUM(transactionrevenue) AS DECIMAL(28,2)) AS revenue,
+           CAST(SUM(transactions) AS BIGINT) AS transactions,
+           CAST(SUM(sessions) AS BIGINT) AS sessions
+    FROM domain_facts
+    WHERE day(date) = 1
+    GROUP BY domain, date
+),
+pairs AS (
+    SELECT DISTINCT domain, CASE WHEN category IN ('null', '') THEN NULL ELSE category END AS category
+    FROM domain_categories
+    WHERE category IS NOT NULL
+),
+history AS (
+    SELECT t.period, t.domain, p.category, CAST(COALESCE(t.revenue, 0) AS DECIMAL(28,2)) AS revenue
+    FROM pairs p RIGHT JOIN totals t ON p.domain = t.domain
+)"""
+
+CATEGORY_LEADER_HISTORY_SQL = "WITH " + HISTORY_CTE + """,
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY period, category ORDER BY revenue DESC, domain ASC NULLS FIRST) AS rn
+    FROM history
+)
+SELECT period, category, CAST(COUNT(*) AS BIGINT) AS members,
+       CAST(SUM(revenue) AS DECIMAL(28,2)) AS category_revenue,
+       MAX(CASE WHEN rn = 1 THEN domain END) AS top_domain,
+       CAST(MAX(CASE WHEN rn = 1 THEN revenue END) AS DECIMAL(28,2)) AS top_revenue
+FROM ranked GROUP BY period, category"""
+
+MONTHLY_GROWTH_SQL = "WITH " + HISTORY_CTE + """
+SELECT c.period, c.domain, c.category, c.revenue, p.revenue AS prev_revenue,
+       CAST(c.revenue - p.revenue AS DECIMAL(29,2)) AS change,
+       CAST(CAST(sign(CAST((c.revenue - p.revenue) * 100 AS HUGEINT)) * sign(CAST(p.revenue * 100 AS HUGEINT))
+                 * ((2 * abs(CAST((c.revenue - p.revenue) * 100 AS HUGEINT)) * 10000
+                     + abs(CAST(p.revenue * 100 AS HUGEINT)))
+                    // (2 * abs(CAST(NULLIF(p.revenue, 0) * 100 AS HUGEINT)))) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(12,2)) AS change_pct
+FROM history c
+JOIN history p ON c.domain = p.domain AND c.category IS NOT DISTINCT FROM p.category
+              AND c.period = CAST(p.period + INTERVAL 1 MONTH AS DATE)"""
+
+FACT_ANOMALIES_SQL = """
+WITH g AS (
+    SELECT domain, date, transactionrevenue, transactions, sessions, source_file, loaded_at, COUNT(*) AS k
+    FROM domain_facts GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+       CAST(SUM(k) AS BIGINT) AS rows,
+       CAST(SUM(k) - COUNT(*) AS BIGINT) AS repeated_rows,
+       CAST(SUM(k) FILTER (WHERE day(date) <> 1) AS BIGINT) AS off_day_rows,
+       CAST(COALESCE(SUM(k) FILTER (WHERE domain IS NULL), 0) AS BIGINT) AS null_domain_rows,
+       CAST(COALESCE(SUM(k) FILTER (WHERE transactionrevenue IS NULL OR transactions IS NULL OR sessions IS NULL), 0)
+            AS BIGINT) AS null_metric_rows,
+       CAST(COALESCE(SUM(k) FILTER (WHERE sessions = 0), 0) AS BIGINT) AS zero_session_rows,
+       CAST(COALESCE(SUM(k) FILTER (WHERE transactionrevenue < 0), 0) AS BIGINT) AS negative_revenue_rows
+FROM g GROUP BY 1"""
+
+PERIOD_ARRIVALS_SQL = """
+SELECT period, CAST(COUNT(DISTINCT file_key) AS BIGINT) AS data_files, CAST(COUNT(*) AS BIGINT) AS notices,
+       CAST(COUNT(*) - COUNT(DISTINCT sequencer) AS BIGINT) AS repeated_notices,
+       MIN(event_time) AS first_arrival, MAX(event_time) AS last_arrival,
+       CAST(COUNT(DISTINCT file_key) FILTER (WHERE event_time >= CAST(period + INTERVAL 2 MONTH AS TIMESTAMPTZ))
+            AS BIGINT) AS late_files
+FROM fact_deliveries WHERE period IS NOT NULL GROUP BY period"""
+
+SCAN_FACTS_SQL = """
+SELECT domain, date, transactionrevenue, transactions, sessions, source_file, loaded_at FROM domain_facts"""
+
+SCAN_CATEGORIES_SQL = """
+SELECT domain, category, country FROM domain_categories"""
+
+INGEST_FACTS_SQL = SCAN_FACTS_SQL + """
+WHERE domain IS NOT NULL AND date IS NOT NULL
+  AND NOT COALESCE(transactions < 0, FALSE) AND NOT COALESCE(sessions < 0, FALSE)"""
+
+INGEST_CATEGORIES_SQL = """
+SELECT DISTINCT domain, category, country FROM domain_categories"""
+
+EXPORT_CSV_SQL = "WITH " + REPLIES_CTE + """
+SELECT period, domain, category, description FROM latest"""
+
+PUBLISH_MONTH_SQL = "WITH " + REPLIES_CTE + """
+SELECT domain, description FROM latest WHERE period = :period"""
+
+PUBLISH_BACKFILL_SQL = "WITH " + REPLIES_CTE + """
+SELECT period, domain, description FROM latest"""
+
+MERGE_GENERATION_RESULTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM generation_log),
+r AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY period, domain, category, request_hash
+                                 ORDER BY CASE WHEN status = 'ok' THEN 0 ELSE 1 END, finished_at DESC, run_id ASC)
+              AS rn
+    FROM d
+)
+SELECT run_id, period, domain, category, route, request_hash, response, status, attempts, finished_at, error
+FROM r WHERE rn = 1"""

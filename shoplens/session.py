@@ -40,10 +40,31 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state write under it. It must be set by
-    the deployment; the library never invents a machine-local folder.
+    Jobs that cut lineage, keep streaming state or stage outputs write under it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    return ensure_checkpoint_dir(spark)
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+
+    On a local session (tests, a laptop) without ``spark.checkpoint.dir``, a new
+    temporary folder is created and registered as the checkpoint folder first; a
+    cluster session must name a shared folder itself.
+    """
+    import uuid
+
+    return f"{ensure_checkpoint_dir(spark)}/shoplens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path.rstrip("/")
+    import tempfile
+
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
