@@ -522,3 +522,34 @@ r AS (
 )
 SELECT run_id, period, domain, category, route, request_hash, response, status, attempts, finished_at, error
 FROM r WHERE rn = 1"""
+
+STREAMING_DOMAIN_TOTALS_SQL = """
+SELECT domain, date AS period,
+       CAST(SUM(transactionrevenue) AS DECIMAL(28,2)) AS revenue,
+       CAST(SUM(transactions) AS BIGINT) AS transactions,
+       CAST(SUM(sessions) AS BIGINT) AS sessions,
+       CAST(COUNT(*) AS BIGINT) AS rows
+FROM domain_facts WHERE day(date) = 1 GROUP BY domain, date"""
+
+DEDUPE_DELIVERIES_SQL = """
+SELECT DISTINCT file_key, period, event_time, event_name, size_bytes, sequencer FROM fact_deliveries"""
+
+PROMPT_FEATURES_SQL = "WITH " + METRICS_CTE + BENCH_CTE + ",\ntyped AS (" + TYPED_PROFILE_SELECT + """
+),
+display AS (
+SELECT domain, category,""" + ",".join(
+    f"\n       {_display(c, 0)} AS {c}" if c != "conv_rate" else "\n       conv_rate"
+    for c in METRICS
+) + ",\n       _merge," + ",".join(
+    f"\n       {_display(f'{p}_{m}', 2 if m == 'conv_rate' else 0)} AS {p}_{m}"
+    for m in METRICS for _, p in _PROFILE_PREFIX
+) + "," + ",".join(f"\n       top_cat_{m}_domain" for m in METRICS) + """,
+       binned_aov, binned_conv_rate
+FROM typed
+)
+SELECT :period AS period, CASE WHEN category IS NULL THEN 'standalone' ELSE 'peer' END AS route,
+       domain, category, revenue, binned_conv_rate, binned_aov, sessions, cat_median_revenue,
+       top_cat_revenue_domain, cat_high_revenue, cat_percentile_90_conv_rate, cat_percentile_10_conv_rate,
+       cat_percentile_90_aov, cat_percentile_10_aov, cat_high_sessions, top_cat_sessions_domain,
+       cat_median_sessions
+FROM display"""

@@ -82,7 +82,9 @@ def export_rows(spark: SparkSession, base_dir: str, periods: DataFrame | None =
     )
 
 
-EXPORT_ORDER = [F.col("_rev").desc(), F.col("domain").asc_nulls_first(), F.col("category").asc_nulls_first()]
+def export_order() -> list:
+    """Export order: the domain's month revenue, highest first, then domain, then category."""
+    return [F.col("_rev").desc(), F.col("domain").asc_nulls_first(), F.col("category").asc_nulls_first()]
 
 
 def publish_month(
@@ -97,7 +99,7 @@ def publish_month(
     out = out_dir or work_dir(spark, "exports")
     p = M.as_date(period)
     rows = export_rows(spark, base_dir).where(F.col("period") == F.lit(p))
-    rows = rows.orderBy(*EXPORT_ORDER).select("domain", "description").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.orderBy(*export_order()).select("domain", "description").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rows.isEmpty():
             raise RuntimeError(f"no usable descriptions for {p}; the earlier export is kept")
@@ -116,7 +118,7 @@ def publish_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = N
     export.
     """
     out = out_dir or work_dir(spark, "exports")
-    rows = export_rows(spark, base_dir).orderBy(F.col("export_name"), *EXPORT_ORDER)
+    rows = export_rows(spark, base_dir).orderBy(F.col("export_name"), *export_order())
     (
         rows.select("domain", "description", "export_name")
         .write.mode("overwrite")
