@@ -474,7 +474,7 @@ WITH g AS (
 SELECT CAST(date_trunc('month', date) AS DATE) AS month,
        CAST(SUM(k) AS BIGINT) AS rows,
        CAST(SUM(k) - COUNT(*) AS BIGINT) AS repeated_rows,
-       CAST(SUM(k) FILTER (WHERE day(date) <> 1) AS BIGINT) AS off_day_rows,
+       CAST(COALESCE(SUM(k) FILTER (WHERE day(date) <> 1), 0) AS BIGINT) AS off_day_rows,
        CAST(COALESCE(SUM(k) FILTER (WHERE domain IS NULL), 0) AS BIGINT) AS null_domain_rows,
        CAST(COALESCE(SUM(k) FILTER (WHERE transactionrevenue IS NULL OR transactions IS NULL OR sessions IS NULL), 0)
             AS BIGINT) AS null_metric_rows,
