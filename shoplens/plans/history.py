@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import benchmarks as B
 from shoplens.operators import facts as FQ
 from shoplens.operators import history as H
-from shoplens.session import work_dir
+from shoplens.session import materialized, work_dir
 from shoplens.sources.tables import read_categories, read_deliveries, read_facts
 
 
@@ -16,6 +16,11 @@ def history_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.metrics_history(read_facts(spark, base_dir), read_categories(spark, base_dir))
 
 
+def stored_history_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every month's metrics written once, for jobs that read them from several branches."""
+    return materialized(history_of(spark, base_dir))
+
+
 def profiles_history(metrics_history: DataFrame) -> DataFrame:
     """Display profiles of every month in ``metrics_history``, ``period`` first."""
     return B.display_profiles(B.typed_profiles(metrics_history, ["period", "category"]))
@@ -24,7 +29,7 @@ def profiles_history(metrics_history: DataFrame) -> DataFrame:
 def backfill_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profiles of every month in one job, stored partitioned by period and read back."""
     out = out_dir or work_dir(spark, "profiles")
-    profiles = profiles_history(history_of(spark, base_dir))
+    profiles = profiles_history(stored_history_of(spark, base_dir))
     write_profiles(profiles, out)
     return read_profiles(spark, out)
 
@@ -51,7 +56,7 @@ def category_leader_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-over-month revenue change of each shop and category."""
-    return H.monthly_growth(history_of(spark, base_dir))
+    return H.monthly_growth(stored_history_of(spark, base_dir))
 
 
 def approx_distinct_domains(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from shoplens.operators import metrics as M
 from shoplens.operators.quality import check_table as run_checks
 from shoplens.operators.quantiles import exact_percentiles, null_safe_on
 from shoplens.operators.ranking import global_positions
+from shoplens.session import materialized
 from shoplens.sources.schemas import METRIC_NAMES
 from shoplens.sources.tables import read_categories, read_facts
 
@@ -28,6 +29,11 @@ def metrics_of(spark: SparkSession, base_dir: str, period: str) -> DataFrame:
     return M.domain_metrics(read_facts(spark, base_dir), read_categories(spark, base_dir), period)
 
 
+def stored_metrics_of(spark: SparkSession, base_dir: str, period: str) -> DataFrame:
+    """The month's metrics written once, for jobs that read them from several branches."""
+    return materialized(metrics_of(spark, base_dir, period))
+
+
 def domain_metrics(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Extract stage: per-shop totals, ratios and categories of one month (8 columns)."""
     return metrics_of(spark, base_dir, period)
@@ -35,12 +41,12 @@ def domain_metrics(spark: SparkSession, base_dir: str, period: str = DEFAULT_PER
 
 def typed_profiles(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Profiles with numeric statistics, for storage and further analysis (40 columns)."""
-    return B.typed_profiles(metrics_of(spark, base_dir, period))
+    return B.typed_profiles(stored_metrics_of(spark, base_dir, period))
 
 
 def domain_profiles(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Transform stage: profiles with display strings, 40 columns in the tested order."""
-    return B.display_profiles(B.typed_profiles(metrics_of(spark, base_dir, period)))
+    return B.display_profiles(B.typed_profiles(stored_metrics_of(spark, base_dir, period)))
 
 
 def filter_period(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -101,12 +107,12 @@ def format_whole(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIO
 
 def category_benchmarks(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """One row per category: members and high, low, median, p10, p90 of each metric."""
-    return B.group_benchmarks(metrics_of(spark, base_dir, period), ["category"], with_leaders=False)
+    return B.group_benchmarks(stored_metrics_of(spark, base_dir, period), ["category"], with_leaders=False)
 
 
 def format_decimal(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Two-place display strings of each category's conversion-rate statistics."""
-    bench = B.group_benchmarks(metrics_of(spark, base_dir, period), ["category"], metrics=("conv_rate",),
+    bench = B.group_benchmarks(stored_metrics_of(spark, base_dir, period), ["category"], metrics=("conv_rate",),
                                with_leaders=False)
     return bench.select(
         "category",
@@ -135,7 +141,7 @@ def category_leader(
 
 def category_quantiles(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Exact p10, median and p90 of each metric per category, one row per statistic."""
-    m = metrics_of(spark, base_dir, period)
+    m = stored_metrics_of(spark, base_dir, period)
     q = exact_percentiles(B.metric_values(m, ["category"]), ["category", "metric"])
     return q.select("category", "metric", "p", "value", "members")
 
@@ -166,7 +172,7 @@ def revenue_share(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERI
 
 def revenue_vs_median(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Each shop's revenue next to its category's exact median revenue and leader."""
-    m = metrics_of(spark, base_dir, period)
+    m = stored_metrics_of(spark, base_dir, period)
     med = exact_percentiles(m.select("category", F.col("revenue").alias("value")), ["category"], probs=(0.5,))
     lead = m.groupBy("category").agg(B.leader("revenue").alias("top_cat_revenue_domain"))
     stats = med.join(lead, null_safe_on(med, lead, ["category"]), "inner").select(
@@ -203,7 +209,7 @@ def band_distribution(spark: SparkSession, base_dir: str, period: str = DEFAULT_
 
 def country_benchmarks(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Category benchmarks split by the country in which each shop is listed."""
-    m = metrics_of(spark, base_dir, period).where(F.col("category").isNotNull())
+    m = stored_metrics_of(spark, base_dir, period).where(F.col("category").isNotNull())
     listed = (
         read_categories(spark, base_dir)
         .where(F.col("country").isNotNull() & F.col("category").isNotNull() & F.col("domain").isNotNull())

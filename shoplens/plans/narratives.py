@@ -17,9 +17,9 @@ from shoplens.operators import descriptions as D
 from shoplens.operators import generation as G
 from shoplens.operators import history as H
 from shoplens.operators import metrics as M
-from shoplens.plans.monthly import DEFAULT_PERIOD, metrics_of, route_of
+from shoplens.plans.monthly import DEFAULT_PERIOD, route_of, stored_metrics_of
 from shoplens.plans.storage import EXPORT_SCHEMA, export_order
-from shoplens.session import work_dir
+from shoplens.session import materialized, work_dir
 from shoplens.sources.exports import read_csv, write_csv
 from shoplens.sources.tables import read_categories, read_facts, read_generation_log, read_run_requests
 
@@ -34,7 +34,7 @@ def features_of(profiles: DataFrame, period) -> DataFrame:
 
 def prompt_features(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The sixteen display fields a prompt uses, with the route of each row."""
-    profiles = B.display_profiles(B.typed_profiles(metrics_of(spark, base_dir, period)))
+    profiles = B.display_profiles(B.typed_profiles(stored_metrics_of(spark, base_dir, period)))
     return features_of(profiles, period)
 
 
@@ -210,7 +210,7 @@ def trial_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
         facts = facts.where(F.col("date").isin(periods))
     else:
         facts = facts.where(F.lit(False))
-    history = H.metrics_history(facts, read_categories(spark, base_dir))
+    history = materialized(H.metrics_history(facts, read_categories(spark, base_dir)))
     profiles = B.display_profiles(B.typed_profiles(history, ["period", "category"]))
     cols = [c for c in profiles.columns if c != "period"]
     return profiles.select(F.explode(matching_runs(patterns, True)).alias("run_id"), "period", *cols)

@@ -68,3 +68,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def materialized(df):
+    """Write an intermediate that several branches of a plan read, once, to the shared
+    checkpoint folder, and continue from the written copy.
+
+    Without it each branch would recompute it from the raw facts. The checkpoint is
+    reliable storage, so the copy survives the loss of the executors that wrote it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
