@@ -3,26 +3,26 @@
 A window without ``partitionBy`` moves every row into one task. Instead the rows are
 sorted with a range-partitioned sort (spread over all partitions), each row gets its
 index inside its partition, and a table with one count per partition (a few hundred
-rows at most) supplies each partition's offset. The sorted rows are persisted once so
-both uses see the same partitions; a lost partition is recomputed from the same range
-bounds and the same deterministic order, so positions survive executor loss as long
-as the order is total (ties broken by the caller's sort keys).
+rows at most) supplies each partition's offset. The sorted, tagged rows are written
+once to the shared checkpoint folder, so both uses read the same partitions and
+indexes, also after the loss of an executor. The order must be total (ties broken by
+the caller's sort keys) for positions to be repeatable.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shoplens.session import materialized
+
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    tagged = (
+    tagged = materialized(
         df.sort(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     # One row per partition: a running sum over it is tiny whatever the data size.

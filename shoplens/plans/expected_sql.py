@@ -553,3 +553,22 @@ SELECT :period AS period, CASE WHEN category IS NULL THEN 'standalone' ELSE 'pee
        cat_percentile_90_aov, cat_percentile_10_aov, cat_high_sessions, top_cat_sessions_domain,
        cat_median_sessions
 FROM display"""
+
+
+def _category_statistic_sql(stat: str, prefix: str) -> str:
+    return "WITH " + METRICS_CTE + BENCH_CTE + """
+SELECT category,""" + ",".join(f"\n       {stat}_{m} AS {prefix}_{m}" for m in METRICS) + """
+FROM bench"""
+
+
+CATEGORY_HIGH_SQL = _category_statistic_sql("high", "cat_high")
+CATEGORY_LOW_SQL = _category_statistic_sql("low", "cat_low")
+CATEGORY_MEDIAN_SQL = _category_statistic_sql("median", "cat_median")
+CATEGORY_P10_SQL = _category_statistic_sql("p10", "cat_percentile_10")
+CATEGORY_P90_SQL = _category_statistic_sql("p90", "cat_percentile_90")
+
+FILTER_CATEGORISED_SQL = """
+SELECT domain, category, country FROM domain_categories WHERE category IS NOT NULL"""
+
+JOIN_INDICATOR_SQL = "WITH " + METRICS_CTE + """
+SELECT _merge, CAST(COUNT(*) AS BIGINT) AS rows FROM metrics GROUP BY _merge"""

@@ -282,3 +282,44 @@ def check_table(
     """Quality report on the month's metrics table (four checks)."""
     return run_checks(metrics_of(spark, base_dir, period), min_rows=min_rows)
 
+
+
+def _category_statistic(spark: SparkSession, base_dir: str, period: str, stat: str) -> DataFrame:
+    bench = B.group_benchmarks(stored_metrics_of(spark, base_dir, period), ["category"], with_leaders=False)
+    return bench.select("category", *[F.col(f"{stat}_{m}").alias(f"{B.PROFILE_PREFIX[stat]}_{m}")
+                                      for m in METRIC_NAMES])
+
+
+def category_high(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Per category of the month: the highest value of each metric."""
+    return _category_statistic(spark, base_dir, period, "high")
+
+
+def category_low(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Per category of the month: the lowest value of each metric."""
+    return _category_statistic(spark, base_dir, period, "low")
+
+
+def category_median(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Per category of the month: the exact median of each metric."""
+    return _category_statistic(spark, base_dir, period, "median")
+
+
+def category_p10(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Per category of the month: the exact 10th percentile of each metric."""
+    return _category_statistic(spark, base_dir, period, "p10")
+
+
+def category_p90(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Per category of the month: the exact 90th percentile of each metric."""
+    return _category_statistic(spark, base_dir, period, "p90")
+
+
+def filter_categorised(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category rows that carry a category (SQL NULL dropped; the text 'null' kept)."""
+    return read_categories(spark, base_dir).where(F.col("category").isNotNull())
+
+
+def join_indicator(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """How many of the month's rows matched a category pair and how many did not."""
+    return metrics_of(spark, base_dir, period).groupBy("_merge").agg(F.count(F.lit(1)).alias("rows"))

@@ -143,7 +143,8 @@ def monthly_run(
     write_csv(ordered, export)
     written = read_csv(spark, export, EXPORT_SCHEMA)
     summary = D.run_summary(stored.where(F.col("period") == F.lit(period)))
-    return summary.crossJoin(written.agg(F.count(F.lit(1)).alias("exported_rows")))
+    exported = written.agg(F.count(F.lit(1)).alias("exported_rows")).withColumn("period", F.lit(period))
+    return summary.join(exported, "period", "left")
 
 
 def valid_pattern(pattern: str) -> bool:
