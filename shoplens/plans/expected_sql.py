@@ -572,3 +572,19 @@ SELECT domain, category, country FROM domain_categories WHERE category IS NOT NU
 
 JOIN_INDICATOR_SQL = "WITH " + METRICS_CTE + """
 SELECT _merge, CAST(COUNT(*) AS BIGINT) AS rows FROM metrics GROUP BY _merge"""
+
+FILL_MISSING_SQL = "WITH " + RATIOS_CTE + """,
+pairs AS (
+    SELECT DISTINCT domain, CASE WHEN category IN ('null', '') THEN NULL ELSE category END AS category
+    FROM domain_categories
+    WHERE category IS NOT NULL
+)
+SELECT r.domain, p.category,
+       CAST(COALESCE(r.revenue, 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(COALESCE(r.transactions, 0) AS BIGINT) AS transactions,
+       CAST(COALESCE(r.sessions, 0) AS BIGINT) AS sessions,
+       CAST(COALESCE(r.conv_rate, 0) AS DECIMAL(10,2)) AS conv_rate,
+       CAST(COALESCE(r.aov, 0) AS DECIMAL(20,2)) AS aov,
+       CASE WHEN p.domain IS NULL THEN 'right_only' ELSE 'both' END AS _merge
+FROM pairs p RIGHT JOIN ratios r ON p.domain = r.domain
+WHERE r.revenue IS NULL OR r.transactions IS NULL OR r.sessions IS NULL OR r.conv_rate IS NULL OR r.aov IS NULL"""

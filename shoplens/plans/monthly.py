@@ -323,3 +323,20 @@ def filter_categorised(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_indicator(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """How many of the month's rows matched a category pair and how many did not."""
     return metrics_of(spark, base_dir, period).groupBy("_merge").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def fill_missing(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The month's shop rows that had a missing metric before the zero fill, as filled.
+
+    Missing sums (all-NULL inputs) and ratios without a divisor become 0, so they
+    count in every category statistic.
+    """
+    measured = M.with_ratios(M.domain_totals(read_facts(spark, base_dir), period))
+    joined = M.attach_categories(M.usable_pairs(read_categories(spark, base_dir)), measured)
+    missing = None
+    for m in METRIC_NAMES:
+        c = F.col(m).isNull()
+        missing = c if missing is None else missing | c
+    return M.fill_metrics(joined.where(missing)).select(
+        "domain", "category", "revenue", "transactions", "sessions", "conv_rate", "aov", "_merge"
+    )
