@@ -8,7 +8,7 @@ outcome (``ok``, ``failed`` after the last attempt, or ``rejected``) is returned
 row and must be written to storage before anything else reads it, because Spark may
 evaluate an unstored plan more than once and would repeat the calls.
 
-Client contract: ``client_factory()`` returns an object with
+Client interface: ``client_factory()`` returns an object with
 ``complete(prompt: str, settings: dict) -> str`` that returns the raw JSON reply text.
 Exceptions with a true ``permanent`` attribute are not retried.
 """
