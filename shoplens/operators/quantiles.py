@@ -29,6 +29,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import broadcast_if_small, materialized
+
 DEFAULT_PROBS = (0.1, 0.5, 0.9)
 VALUE_TYPE = "decimal(30,2)"
 RESULT_TYPE = "decimal(30,3)"
@@ -73,6 +75,7 @@ def exact_percentiles(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", edges, accuracy).alias("_edges"),
     )
+    sketch = broadcast_if_small(sketch)
     s = sketch.alias("s")
     tagged = vals.alias("v").join(s, null_safe_on(vals, sketch, keys), "inner").select(
         *[F.col(f"v.{k}").alias(k) for k in keys], "_v", "_n", "_edges"
@@ -118,10 +121,14 @@ def exact_percentiles(
             )
         )
     fast = brackets.select(*keys, F.col("_n").alias("members"), F.explode(F.array(*rows)).alias("r"))
-    fast = fast.select(*keys, "members", "r.p", "r.value", "r.ok")
+    fast = materialized(fast.select(*keys, "members", "r.p", "r.value", "r.ok"))
+    result = fast.select(*keys, "p", "value", F.col("members").cast("long").alias("members"))
 
     # Groups whose bracket missed a rank: recompute exactly with the built-in aggregate.
     missed = fast.where(~F.col("ok")).select(*keys).distinct()
+    if missed.isEmpty():
+        return result
+    missed = broadcast_if_small(missed)
     retry_vals = vals.join(missed, null_safe_on(vals, missed, keys), "left_semi")
     exact = retry_vals.groupBy(*keys).agg(
         F.percentile("_v", [float(p) for p in probs]).alias("_exact")

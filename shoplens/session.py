@@ -79,3 +79,23 @@ def materialized(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest row count of a per-group table that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 20_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """Write a per-group side once, count it, and broadcast it only if the count
+    proves it small; otherwise return it for a shuffle join.
+
+    Adaptive execution declines to broadcast a side whose shuffle partitions are
+    mostly empty, which is always the case for a table with one row per category,
+    so the size is checked here instead.
+    """
+    from pyspark.sql import functions as F
+
+    stored = materialized(df)
+    if stored.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
