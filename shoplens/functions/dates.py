@@ -29,3 +29,22 @@ def month_label(period: Column) -> Column:
 
 def is_month_start(day: Column) -> Column:
     return F.dayofmonth(day) == 1
+
+
+def month_start_utc(day: Column, months_after: int = 0) -> Column:
+    """The instant 00:00 UTC on the first day of the month ``months_after`` months after
+    ``day``'s month, whatever the session time zone."""
+    first = F.add_months(F.trunc(day, "month"), months_after)
+    return F.make_timestamp(
+        F.year(first), F.month(first), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+
+
+def format_in_zone(ts: Column, zone: str, pattern: str, session_zone: str) -> Column:
+    """Wall-clock time of instant ``ts`` in ``zone``, formatted with ``pattern``.
+
+    ``date_format`` renders in the session time zone, so the instant is shifted to the
+    one whose session-zone wall clock equals ``zone``'s wall clock for ``ts``.
+    """
+    wall = F.to_utc_timestamp(F.from_utc_timestamp(ts, zone), session_zone)
+    return F.date_format(wall, pattern)

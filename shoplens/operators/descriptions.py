@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import export_name
+from shoplens.functions.dates import export_name, format_in_zone
 from shoplens.functions.replies import reply_text, reply_tokens
 
 REQUEST_KEY = ["period", "domain", "category"]
@@ -128,7 +128,7 @@ def run_outcomes(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(log: DataFrame) -> DataFrame:
+def run_summary(log: DataFrame, notice_zone: str = "Europe/Berlin") -> DataFrame:
     """Per month, the completion notice: export name, rows written and failed, and
     the finishing time in Berlin local time."""
     rows = with_description(log)
@@ -141,7 +141,8 @@ def run_summary(log: DataFrame) -> DataFrame:
         F.max("last").alias("last_finished_at"),
     )
     name = export_name(F.col("period"))
-    local = F.date_format(F.from_utc_timestamp(F.col("last_finished_at"), "Europe/Berlin"), "dd/MM/yyyy HH:mm")
+    session_zone = log.sparkSession.conf.get("spark.sql.session.timeZone")
+    local = format_in_zone(F.col("last_finished_at"), notice_zone, "dd/MM/yyyy HH:mm", session_zone)
     return per_month.select(
         "period",
         name.alias("export_name"),

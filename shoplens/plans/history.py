@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import month_start_utc
 from shoplens.operators import benchmarks as B
 from shoplens.operators import facts as FQ
 from shoplens.operators import history as H
@@ -72,7 +73,7 @@ def fact_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 def period_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reported month: data files, notices, repeats, arrival span and late files."""
     n = read_deliveries(spark, base_dir).where(F.col("period").isNotNull())
-    late_after = F.to_timestamp(F.add_months(F.col("period"), 2))
+    late_after = month_start_utc(F.col("period"), 2)
     return n.groupBy("period").agg(
         F.count_distinct("file_key").alias("data_files"),
         F.count(F.lit(1)).alias("notices"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time, adaptive execution (runtime
-# broadcast of small sides, skew-join splitting, partition coalescing), and no
-# speculative task copies, which would repeat model calls.
+# Settings the jobs are tuned for: UTC session time, adaptive execution (skew-join
+# splitting, partition coalescing), no speculative task copies (which would repeat
+# model calls), and streaming state kept in RocksDB on local disk rather than on the
+# executor heap, since the de-duplication and running-total streams keep every key.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,8 @@ JOB_CONF = {
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -71,3 +71,21 @@ def test_reply_text_reads_only_valid_replies(spark):
         replies.reply_text(F.col("r")).alias("t"), replies.reply_tokens(F.col("r")).alias("n")
     )
     assert [(r.t, r.n) for r in df.collect()] == [(c[1], c[2]) for c in cases]
+
+
+def test_zone_dependent_values_ignore_the_session_time_zone(spark):
+    ts = dt.datetime(2023, 2, 12, 19, 38, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = set()
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(ts, dt.date(2023, 9, 1))], "t timestamp, p date")
+            r = df.select(
+                dates.format_in_zone(F.col("t"), "Europe/Berlin", "dd/MM/yyyy HH:mm", zone).alias("berlin"),
+                F.unix_micros(dates.month_start_utc(F.col("p"), 2)).alias("late"),
+            ).first()
+            seen.add((r.berlin, r.late))
+        assert seen == {("12/02/2023 20:38", 1698796800 * 10**6)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
