@@ -6,6 +6,7 @@ import datetime as dt
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,16 @@ def pending_prompts(prompts: DataFrame, stored: DataFrame) -> DataFrame:
     return D.without_description(prompts, D.latest_descriptions(stored))
 
 
+def stored_results(spark: SparkSession, base_dir: str, results_dir: str) -> DataFrame:
+    """The results table plus any results an earlier run wrote to ``results_dir``."""
+    stored = read_generation_log(spark, base_dir).select(*D.LOG_COLUMNS)
+    try:
+        earlier = spark.read.schema(G.RESULT_SCHEMA).parquet(results_dir)
+    except AnalysisException:
+        return stored
+    return stored.unionByName(earlier.withColumn("run_id", F.lit(None).cast("long")).select(*D.LOG_COLUMNS))
+
+
 def run_generation(
     spark: SparkSession,
     prompts: DataFrame,
@@ -67,15 +78,23 @@ def run_generation(
     partitions: int = 8,
     max_attempts: int = G.MAX_ATTEMPTS,
     delay: float = G.RETRY_DELAY_SECONDS,
+    batches: int = 1,
 ) -> DataFrame:
     """Generate for ``prompts``, append every outcome to ``results_dir``, read it back.
 
-    The write happens before anything else reads the results, so each prompt is
-    sent once per run (task retries aside).
+    The prompts are written once, then sent in ``batches`` slices (by a hash of the
+    request key), each stored by its own committed write: a crash loses at most the
+    slice in flight, and a rerun into the same folder skips what already succeeded.
+    Each result is stored before anything reads it, so a prompt is sent once per run
+    (task retries aside).
     """
-    results = G.generate(prompts, client_factory, partitions=partitions, max_attempts=max_attempts, delay=delay)
-    results.write.mode("append").parquet(results_dir)
-    return spark.read.parquet(results_dir)
+    todo = materialized(prompts)
+    bucket = F.pmod(F.xxhash64("period", "domain", "category"), F.lit(batches))
+    for b in range(batches):
+        part = todo if batches == 1 else todo.where(bucket == b)
+        results = G.generate(part, client_factory, partitions=partitions, max_attempts=max_attempts, delay=delay)
+        results.write.mode("append").parquet(results_dir)
+    return spark.read.schema(G.RESULT_SCHEMA).parquet(results_dir)
 
 
 def domain_narratives(
@@ -87,16 +106,19 @@ def domain_narratives(
     partitions: int = 8,
     max_attempts: int = G.MAX_ATTEMPTS,
     delay: float = G.RETRY_DELAY_SECONDS,
+    batches: int = 1,
 ) -> DataFrame:
     """Generate stage for one month: a summary per profile row not yet described.
 
-    Rows that already have a usable stored description are skipped. Returns the
-    stored outcomes of this run with the reply text as ``description``.
+    Rows that already have a usable stored description (in the results table or in
+    ``out_dir`` from an interrupted earlier run) are skipped. Returns the outcomes
+    stored in ``out_dir`` with the reply text as ``description``.
     """
     out = out_dir or work_dir(spark, "narratives")
+    results_dir = f"{out}/results"
     features = prompt_features(spark, base_dir, period)
-    todo = pending_prompts(prompts_of(features), read_generation_log(spark, base_dir))
-    stored = run_generation(spark, todo, client_factory, f"{out}/results", partitions, max_attempts, delay)
+    todo = pending_prompts(prompts_of(features), stored_results(spark, base_dir, results_dir))
+    stored = run_generation(spark, todo, client_factory, results_dir, partitions, max_attempts, delay, batches)
     return stored.select(
         "period", "domain", "category", "route", "request_hash", "status", "attempts",
         reply_text(F.col("response")).alias("description"),
@@ -112,6 +134,7 @@ def monthly_run(
     partitions: int = 8,
     max_attempts: int = G.MAX_ATTEMPTS,
     delay: float = G.RETRY_DELAY_SECONDS,
+    batches: int = 1,
 ) -> DataFrame:
     """The whole monthly job for one run date.
 
@@ -120,14 +143,12 @@ def monthly_run(
     replaced only when it has rows, and the completion notice as the result.
     """
     out = out_dir or work_dir(spark, "monthly")
+    results_dir = f"{out}/results"
     period = (dt.date.fromisoformat(str(run_date)).replace(day=1) - dt.timedelta(days=1)).replace(day=1)
-    log = read_generation_log(spark, base_dir)
     features = prompt_features(spark, base_dir, period.isoformat())
-    todo = pending_prompts(prompts_of(features), log)
-    fresh = run_generation(spark, todo, client_factory, f"{out}/results", partitions, max_attempts, delay)
-    stored = log.select(*D.LOG_COLUMNS).unionByName(
-        fresh.withColumn("run_id", F.lit(None).cast("long")).select(*D.LOG_COLUMNS)
-    )
+    todo = pending_prompts(prompts_of(features), stored_results(spark, base_dir, results_dir))
+    run_generation(spark, todo, client_factory, results_dir, partitions, max_attempts, delay, batches)
+    stored = stored_results(spark, base_dir, results_dir)
     latest = D.latest_descriptions(stored).where(F.col("period") == F.lit(period))
     facts = read_facts(spark, base_dir)
     revenue = H.monthly_totals(M.filter_period(facts, period)).select(

@@ -80,3 +80,41 @@ def test_resume_sends_only_missing_requests(spark, tmp_path):
     stored = spark.read.parquet(out)
     todo = D.without_description(prompts(spark, ["a", "fail-b", "c"]), D.latest_descriptions(stored))
     assert sorted(r.domain for r in todo.collect()) == ["c", "fail-b"]
+
+
+class FailsOnStandalone:
+    """Rejects every standalone prompt; the replies are made up for the test."""
+
+    def complete(self, prompt, settings):
+        if "category" not in prompt:
+            err = RuntimeError("rejected")
+            err.permanent = True
+            raise err
+        return json.dumps({"choices": [{"message": {"content": "peer text " * 10}}]})
+
+
+class Answers:
+    """Answers every prompt; the replies are made up for the test."""
+
+    def complete(self, prompt, settings):
+        return json.dumps({"choices": [{"message": {"content": "text " * 20}}]})
+
+
+def test_rerun_into_the_same_folder_sends_only_missing_requests(spark, tmp_path):
+    from shoplens.plans import narratives
+    from tests.support import data_dir
+
+    base = data_dir("sf0.001")
+    out = str(tmp_path / "run")
+    first = narratives.domain_narratives(spark, base, FailsOnStandalone, out_dir=out, max_attempts=1, delay=0,
+                                         batches=3)
+    first_rows = first.collect()
+    failed = {(r.domain, r.category) for r in first_rows if r.status != "ok"}
+    assert failed and all(r.route == "standalone" for r in first_rows if r.status != "ok")
+    second = narratives.domain_narratives(spark, base, Answers, out_dir=out, max_attempts=1, delay=0)
+    rows = second.collect()
+    per_key = {}
+    for r in rows:
+        per_key.setdefault((r.domain, r.category), []).append(r.status)
+    assert {k for k, v in per_key.items() if len(v) == 2} == failed
+    assert all(v == ["ok"] for k, v in per_key.items() if k not in failed)
