@@ -168,6 +168,27 @@ def monthly_run(
     return summary.join(exported, "period", "left")
 
 
+def request_run_date(spark: SparkSession, base_dir: str, run_id: int) -> dt.date:
+    """Run date of one job request, as the date whose previous month is reported.
+
+    A backfill request's month override wins: the run date is then the first day of
+    the month after it.
+    """
+    r = read_run_requests(spark, base_dir).where(F.col("run_id") == F.lit(run_id))
+    period = reporting_period_of(F.col("run_date"), F.col("period_override"))
+    row = r.select(period.alias("period")).first()
+    if row is None or row.period is None:
+        raise ValueError(f"job request {run_id} has no reporting month")
+    return (row.period.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+
+
+def monthly_run_for_request(
+    spark: SparkSession, base_dir: str, client_factory: Callable[[], object], run_id: int, **options
+) -> DataFrame:
+    """The whole monthly job for one row of the job-request table."""
+    return monthly_run(spark, base_dir, client_factory, request_run_date(spark, base_dir, run_id), **options)
+
+
 def valid_pattern(pattern: str) -> bool:
     """Whether a domain pattern compiles; patterns that do not select nothing."""
     if "(?P" in pattern:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import history as H
 from shoplens.plans.history import profiles_history, read_profiles, write_profiles
-from shoplens.session import work_dir
+from shoplens.session import materialized, work_dir
 from shoplens.sources import schemas
 from shoplens.sources.tables import conform, read_categories, read_facts, table_path
 
@@ -123,7 +123,7 @@ def refresh_on_arrival(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         marked = batch.where(F.col("period").isNotNull()).select("period").distinct()
-        history = H.metrics_history(facts, categories, periods=marked)
+        history = materialized(H.metrics_history(facts, categories, periods=marked))
         write_profiles(profiles_history(history), table)
 
     for _ in range(1 + restarts):
