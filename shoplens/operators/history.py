@@ -85,3 +85,39 @@ def approx_distinct_domains(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+
+
+def leader_changes(leader_history: DataFrame) -> DataFrame:
+    """Months in which a category's revenue leader differs from the month before.
+
+    Compares each (period, category) of a leader history with the same category in
+    the calendar month before (NULL category equal to NULL); a month without a
+    previous month is not a change.
+    """
+    cur = leader_history.select("period", "category", F.col("top_domain").alias("new_leader"),
+                                F.col("top_revenue").alias("new_revenue"))
+    prev = leader_history.select(
+        F.add_months(F.col("period"), 1).alias("_p"), F.col("category").alias("_c"),
+        F.col("top_domain").alias("old_leader"), F.col("top_revenue").alias("old_revenue"),
+    )
+    j = cur.join(prev, (cur["period"] == prev["_p"]) & cur["category"].eqNullSafe(prev["_c"]), "inner")
+    return j.where(~F.col("new_leader").eqNullSafe(F.col("old_leader"))).select(
+        "period", "category", "old_leader", "old_revenue", "new_leader", "new_revenue"
+    )
+
+
+def category_share_shift(history: DataFrame) -> DataFrame:
+    """Each category's share of the month's total revenue, and its change in points
+    from the calendar month before (NULL when the category had no rows then)."""
+    per_cat = history.groupBy("period", "category").agg(F.sum("revenue").alias("category_revenue"))
+    per_month = history.groupBy("period").agg(F.sum("revenue").alias("_total"))
+    shares = per_cat.join(per_month, "period").select(
+        "period", "category", F.col("category_revenue").cast("decimal(28,2)").alias("category_revenue"),
+        F.when(F.col("_total") != 0, F.col("category_revenue").cast("double") / F.col("_total").cast("double"))
+        .alias("share"),
+    )
+    prev = shares.select(F.add_months(F.col("period"), 1).alias("_p"), F.col("category").alias("_c"),
+                         F.col("share").alias("prev_share"))
+    j = shares.join(prev, (shares["period"] == prev["_p"]) & shares["category"].eqNullSafe(prev["_c"]), "left")
+    return j.select("period", "category", "category_revenue", "share", "prev_share",
+                    ((F.col("share") - F.col("prev_share")) * 100).alias("change_points"))

@@ -588,3 +588,33 @@ SELECT r.domain, p.category,
        CASE WHEN p.domain IS NULL THEN 'right_only' ELSE 'both' END AS _merge
 FROM pairs p RIGHT JOIN ratios r ON p.domain = r.domain
 WHERE r.revenue IS NULL OR r.transactions IS NULL OR r.sessions IS NULL OR r.conv_rate IS NULL OR r.aov IS NULL"""
+
+LEADER_CHANGES_SQL = "WITH " + HISTORY_CTE + """,
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY period, category ORDER BY revenue DESC, domain ASC NULLS FIRST) AS rn
+    FROM history
+),
+leaders AS (
+    SELECT period, category, MAX(CASE WHEN rn = 1 THEN domain END) AS top_domain,
+           CAST(MAX(CASE WHEN rn = 1 THEN revenue END) AS DECIMAL(28,2)) AS top_revenue
+    FROM ranked GROUP BY period, category
+)
+SELECT c.period, c.category, p.top_domain AS old_leader, p.top_revenue AS old_revenue,
+       c.top_domain AS new_leader, c.top_revenue AS new_revenue
+FROM leaders c
+JOIN leaders p ON c.category IS NOT DISTINCT FROM p.category AND c.period = CAST(p.period + INTERVAL 1 MONTH AS DATE)
+WHERE c.top_domain IS DISTINCT FROM p.top_domain"""
+
+CATEGORY_SHARE_SHIFT_SQL = "WITH " + HISTORY_CTE + """,
+per_cat AS (SELECT period, category, SUM(revenue) AS category_revenue FROM history GROUP BY period, category),
+per_month AS (SELECT period, SUM(revenue) AS total FROM history GROUP BY period),
+shares AS (
+    SELECT c.period, c.category, CAST(c.category_revenue AS DECIMAL(28,2)) AS category_revenue,
+           CASE WHEN m.total <> 0 THEN CAST(c.category_revenue AS DOUBLE) / CAST(m.total AS DOUBLE) END AS share
+    FROM per_cat c JOIN per_month m ON c.period = m.period
+)
+SELECT s.period, s.category, s.category_revenue, s.share, p.share AS prev_share,
+       (s.share - p.share) * 100 AS change_points
+FROM shares s
+LEFT JOIN shares p ON s.category IS NOT DISTINCT FROM p.category
+                  AND s.period = CAST(p.period + INTERVAL 1 MONTH AS DATE)"""

@@ -82,3 +82,13 @@ def period_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("event_time").alias("last_arrival"),
         F.count_distinct(F.when(F.col("event_time") >= late_after, F.col("file_key"))).alias("late_files"),
     )
+
+
+def leader_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which a category's revenue leader changed, with both leaders."""
+    return H.leader_changes(H.category_leader_history(history_of(spark, base_dir)))
+
+
+def category_share_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's share of all revenue per month and its month-over-month change."""
+    return H.category_share_shift(history_of(spark, base_dir))

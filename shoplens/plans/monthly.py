@@ -17,7 +17,7 @@ from shoplens.operators import metrics as M
 from shoplens.operators.quality import check_table as run_checks
 from shoplens.operators.quantiles import exact_percentiles, null_safe_on
 from shoplens.operators.ranking import global_positions
-from shoplens.session import materialized
+from shoplens.session import broadcast_if_small, materialized
 from shoplens.sources.schemas import METRIC_NAMES
 from shoplens.sources.tables import read_categories, read_facts
 
@@ -148,10 +148,12 @@ def category_quantiles(spark: SparkSession, base_dir: str, period: str = DEFAULT
 
 def attach_leader(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Each shop row with its category's revenue and traffic leaders."""
-    m = metrics_of(spark, base_dir, period)
-    lead = m.groupBy("category").agg(
-        B.leader("revenue").alias("top_cat_revenue_domain"), B.leader("sessions").alias("top_cat_sessions_domain")
-    ).withColumnRenamed("category", "_g")
+    m = stored_metrics_of(spark, base_dir, period)
+    lead = broadcast_if_small(
+        m.groupBy("category").agg(
+            B.leader("revenue").alias("top_cat_revenue_domain"), B.leader("sessions").alias("top_cat_sessions_domain")
+        ).withColumnRenamed("category", "_g")
+    )
     joined = m.join(lead, m["category"].eqNullSafe(lead["_g"]), "left")
     return joined.select("domain", "category", "revenue", "sessions", "top_cat_revenue_domain",
                          "top_cat_sessions_domain")
@@ -159,9 +161,9 @@ def attach_leader(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERI
 
 def revenue_share(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Each shop's share of its category's revenue in the month."""
-    m = metrics_of(spark, base_dir, period)
+    m = stored_metrics_of(spark, base_dir, period)
     tot = m.groupBy("category").agg(F.sum("revenue").cast("decimal(28,2)").alias("category_revenue"))
-    tot = tot.withColumnRenamed("category", "_g")
+    tot = broadcast_if_small(tot.withColumnRenamed("category", "_g"))
     joined = m.join(tot, m["category"].eqNullSafe(tot["_g"]), "left")
     share = F.when(
         F.col("category_revenue") != 0,
@@ -175,9 +177,9 @@ def revenue_vs_median(spark: SparkSession, base_dir: str, period: str = DEFAULT_
     m = stored_metrics_of(spark, base_dir, period)
     med = exact_percentiles(m.select("category", F.col("revenue").alias("value")), ["category"], probs=(0.5,))
     lead = m.groupBy("category").agg(B.leader("revenue").alias("top_cat_revenue_domain"))
-    stats = med.join(lead, null_safe_on(med, lead, ["category"]), "inner").select(
+    stats = broadcast_if_small(med.join(lead, null_safe_on(med, lead, ["category"]), "inner").select(
         med["category"].alias("_g"), F.col("value").alias("cat_median_revenue"), "top_cat_revenue_domain"
-    )
+    ))
     joined = m.join(stats, m["category"].eqNullSafe(stats["_g"]), "left")
     return joined.select("domain", "category", "revenue", "cat_median_revenue", "top_cat_revenue_domain")
 
