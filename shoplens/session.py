@@ -74,14 +74,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialized(df):
-    """Write an intermediate that several branches of a plan read, once, to the shared
-    checkpoint folder, and continue from the written copy.
-
-    Without it each branch would recompute it from the raw facts. The checkpoint is
-    reliable storage, so the copy survives the loss of the executors that wrote it.
+    """Write an intermediate that several branches or jobs read, once, as Parquet under
+    the shared checkpoint folder, and continue from the written copy.
+
+    Without it each reader would recompute it from the raw facts. One write job is
+    needed (``checkpoint()`` would compute the plan twice, once to count and once to
+    save), and the copy is read back with its real size, column pruning and filter
+    pushdown. It lives on shared storage, so it survives the loss of the executors
+    that wrote it.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Largest row count of a per-group table that is broadcast to every executor.
