@@ -6,7 +6,8 @@ the definition of pandas ``quantile`` and of SQL ``percentile_cont``. Spark's ex
 breaks down when one category holds a large share of all shops. This operator keeps
 the result exact while bounding the per-group work:
 
-1. One aggregation per group computes ``n`` and a bounded quantile sketch
+1. One aggregation per group counts its values. Only if some group has more than
+   ``small_group`` values, a second aggregation computes a bounded quantile sketch
    (``percentile_approx``) of bracket edges a little below and above each wanted
    probability.
 2. A second aggregation keeps only the values that fall inside a bracket (a small
@@ -50,27 +51,10 @@ def _interpolate(cand: Column, idx: Column, frac: Column) -> Column:
     return F.when(frac == 0, a).otherwise(a + frac * (b - a)).cast(RESULT_TYPE)
 
 
-def exact_percentiles(
-    values: DataFrame,
-    keys: list[str],
-    value_col: str = "value",
-    probs: tuple[float, ...] = DEFAULT_PROBS,
-    small_group: int = 100_000,
-    accuracy: int = 5_000,
-) -> DataFrame:
-    """Exact interpolated percentiles of ``value_col`` per ``keys`` group.
-
-    Returns one row per group and probability: ``keys..., p (double), value
-    (decimal(30,3)), members (bigint)``. NULL values are ignored; key columns may be
-    NULL and a NULL key is one group.
-    """
-    v = F.col(value_col).cast(VALUE_TYPE)
-    vals = values.select(*keys, v.alias("_v"))
-    margin = 3.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - margin), min(1.0, p + margin)]
-
+def _bracket_values(vals: DataFrame, keys: list[str], probs, edges, small_group: int, accuracy: int) -> DataFrame:
+    """Per group: n, the sketch's bracket edges, the sorted values inside a bracket
+    (all values for a group of at most ``small_group``) and, per probability, the
+    count of values below its bracket."""
     sketch = vals.groupBy(*keys).agg(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", edges, accuracy).alias("_edges"),
@@ -87,16 +71,49 @@ def exact_percentiles(
         lo, hi = F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]
         inside = (F.col("_v") >= lo) & (F.col("_v") <= hi)
         in_bracket = inside if in_bracket is None else in_bracket | inside
-        below.append(F.count_if(~small & (F.col("_v") < lo)).alias(f"_below{i}"))
+        below.append(F.count_if(~small & (F.col("_v") < lo)).cast("long").alias(f"_below{i}"))
     kept = small | in_bracket
-
-    brackets = tagged.groupBy(*keys).agg(
+    return tagged.groupBy(*keys).agg(
         F.max("_n").alias("_n"),
         F.max("_edges").alias("_edges"),
         F.sort_array(F.collect_list(F.when(kept, F.col("_v")))).alias("_cand"),
         *below,
     )
 
+
+def exact_percentiles(
+    values: DataFrame,
+    keys: list[str],
+    value_col: str = "value",
+    probs: tuple[float, ...] = DEFAULT_PROBS,
+    small_group: int = 100_000,
+    accuracy: int = 5_000,
+) -> DataFrame:
+    """Exact interpolated percentiles of ``value_col`` per ``keys`` group.
+
+    Returns one row per group and probability: ``keys..., p (double), value
+    (decimal(30,3)), members (bigint)``. NULL values are ignored; key columns may be
+    NULL and a NULL key is one group.
+    """
+    v = F.col(value_col).cast(VALUE_TYPE)
+    vals = values.select(*keys, v.alias("_v"))
+    margin = 3.0 / accuracy
+    edges = []
+    for p in probs:
+        edges += [max(0.0, p - margin), min(1.0, p + margin)]
+
+    sizes = materialized(vals.groupBy(*keys).agg(F.count("_v").alias("_n")))
+    if sizes.where(F.col("_n") > small_group).isEmpty():
+        # No large group: every group keeps all its values, bounded by small_group.
+        brackets = vals.groupBy(*keys).agg(
+            F.count("_v").alias("_n"),
+            F.lit(None).cast(f"array<{VALUE_TYPE}>").alias("_edges"),
+            F.sort_array(F.collect_list("_v")).alias("_cand"),
+            *[F.lit(0).cast("long").alias(f"_below{i}") for i in range(len(probs))],
+        )
+    else:
+        brackets = _bracket_values(vals, keys, probs, edges, small_group, accuracy)
+
     rows = []
     for i, p in enumerate(probs):
         n = F.col("_n")
