@@ -102,9 +102,11 @@ def exact_percentiles(
     for p in probs:
         edges += [max(0.0, p - margin), min(1.0, p + margin)]
 
-    sizes = materialized(vals.groupBy(*keys).agg(F.count("_v").alias("_n")))
-    if sizes.where(F.col("_n") > small_group).isEmpty():
-        # No large group: every group keeps all its values, bounded by small_group.
+    sizes = vals.groupBy(*keys).agg(F.count("_v").alias("_n"))
+    all_small = sizes.where(F.col("_n") > small_group).isEmpty()
+    if all_small:
+        # No large group: every group keeps all its values (at most small_group), so
+        # every rank is present and no fallback is needed.
         brackets = vals.groupBy(*keys).agg(
             F.count("_v").alias("_n"),
             F.lit(None).cast(f"array<{VALUE_TYPE}>").alias("_edges"),
@@ -138,7 +140,10 @@ def exact_percentiles(
             )
         )
     fast = brackets.select(*keys, F.col("_n").alias("members"), F.explode(F.array(*rows)).alias("r"))
-    fast = materialized(fast.select(*keys, "members", "r.p", "r.value", "r.ok"))
+    fast = fast.select(*keys, "members", "r.p", "r.value", "r.ok")
+    if all_small:
+        return fast.select(*keys, "p", "value", F.col("members").cast("long").alias("members"))
+    fast = materialized(fast)
     result = fast.select(*keys, "p", "value", F.col("members").cast("long").alias("members"))
 
     # Groups whose bracket missed a rank: recompute exactly with the built-in aggregate.
