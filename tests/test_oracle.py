@@ -62,3 +62,13 @@ def test_approximate_percentiles_within_rank_bound(spark):
                 v = r[f"{name}_{metric}"]
                 ranks = [i + 1 for i, x in enumerate(vals) if x == v]
                 assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_approximate_distinct_shops_within_five_percent(spark):
+    base = data_dir("sf0.01")
+    approx = {(r.period, r.category): r.domains for r in history.approx_distinct_domains(spark, base).collect()}
+    _, exact = duck_rows(base, "WITH " + X.HISTORY_CTE + """
+        SELECT period, category, COUNT(DISTINCT domain) FROM history GROUP BY period, category""")
+    assert len(exact) == len(approx)
+    for period, category, n in exact:
+        assert abs(approx[(period, category)] - n) <= 0.05 * n
