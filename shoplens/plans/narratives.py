@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,13 +188,15 @@ def monthly_run_for_request(
     return monthly_run(spark, base_dir, client_factory, request_run_date(spark, base_dir, run_id), **options)
 
 
-def valid_pattern(pattern: str) -> bool:
-    """Whether a domain pattern compiles; patterns that do not select nothing."""
-    if "(?P" in pattern:
-        return False
+def valid_pattern(spark: SparkSession, pattern: str) -> bool:
+    """Whether a domain pattern compiles in Spark's (Java) regular-expression dialect.
+
+    A constant ``RLIKE`` is folded while the query is planned, so an invalid pattern
+    fails here without touching any data; patterns that fail select nothing.
+    """
     try:
-        re.compile(pattern)
-    except re.error:
+        spark.range(1).select(F.lit("").rlike(pattern)).collect()
+    except PySparkException:
         return False
     return True
 
@@ -216,7 +217,8 @@ def request_patterns(spark: SparkSession, base_dir: str, trial_only: bool) -> li
     rows = r.limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} domain patterns requested")
-    return [(x.run_id, x.period, x.domain_pattern) for x in rows if valid_pattern(x.domain_pattern)]
+    valid = {p: valid_pattern(spark, p) for p in {x.domain_pattern for x in rows}}
+    return [(x.run_id, x.period, x.domain_pattern) for x in rows if valid[x.domain_pattern]]
 
 
 def matching_runs(patterns: list[tuple], with_period: bool) -> F.Column:

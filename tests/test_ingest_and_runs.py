@@ -65,3 +65,10 @@ def test_trial_profiles_select_pattern_rows_of_their_month(spark):
         assert re.search(req.domain_pattern, r.domain)
         want = req.period_override or (req.run_date.replace(day=1) - __import__("datetime").timedelta(days=1)).replace(day=1)
         assert r.period == want
+
+
+def test_patterns_are_checked_in_the_java_dialect(spark):
+    assert not narratives.valid_pattern(spark, "([unclosed")
+    assert not narratives.valid_pattern(spark, "(?P<name>x)")
+    assert narratives.valid_pattern(spark, r"\p{L}+\.example$")
+    assert narratives.valid_pattern(spark, "")
