@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplens.functions.dates import is_month_start
 from shoplens.functions.ratios import round_half_away_quotient
@@ -121,3 +122,24 @@ def category_share_shift(history: DataFrame) -> DataFrame:
     j = shares.join(prev, (shares["period"] == prev["_p"]) & shares["category"].eqNullSafe(prev["_c"]), "left")
     return j.select("period", "category", "category_revenue", "share", "prev_share",
                     ((F.col("share") - F.col("prev_share")) * 100).alias("change_points"))
+
+
+def leader_tenure(leader_history: DataFrame) -> DataFrame:
+    """Runs of consecutive calendar months in which one shop led a category.
+
+    Months of the same (category, leader) are numbered in order; consecutive months
+    share ``month_index - row_number``, which keys each run. A window per (category,
+    leader) holds at most one row per month, so its size grows with calendar time,
+    not with the data.
+    """
+    led = leader_history.select(
+        "period", "category", F.col("top_domain").alias("leader"),
+        (F.year("period") * 12 + F.month("period")).alias("_m"),
+    )
+    w = Window.partitionBy("category", "leader").orderBy("period")
+    keyed = led.withColumn("_run", F.col("_m") - F.row_number().over(w))
+    return keyed.groupBy("category", "leader", "_run").agg(
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
+        F.count(F.lit(1)).alias("months"),
+    ).drop("_run")

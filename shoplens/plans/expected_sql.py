@@ -618,3 +618,21 @@ SELECT s.period, s.category, s.category_revenue, s.share, p.share AS prev_share,
 FROM shares s
 LEFT JOIN shares p ON s.category IS NOT DISTINCT FROM p.category
                   AND s.period = CAST(p.period + INTERVAL 1 MONTH AS DATE)"""
+
+LEADER_TENURE_SQL = "WITH " + HISTORY_CTE + """,
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY period, category ORDER BY revenue DESC, domain ASC NULLS FIRST) AS rn
+    FROM history
+),
+leaders AS (
+    SELECT period, category, MAX(CASE WHEN rn = 1 THEN domain END) AS leader
+    FROM ranked GROUP BY period, category
+),
+keyed AS (
+    SELECT *, year(period) * 12 + month(period)
+              - ROW_NUMBER() OVER (PARTITION BY category, leader ORDER BY period) AS run
+    FROM leaders
+)
+SELECT category, leader, MIN(period) AS first_period, MAX(period) AS last_period,
+       CAST(COUNT(*) AS BIGINT) AS months
+FROM keyed GROUP BY category, leader, run"""

@@ -92,3 +92,8 @@ def leader_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_share_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each category's share of all revenue per month and its month-over-month change."""
     return H.category_share_shift(history_of(spark, base_dir))
+
+
+def leader_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive months in which one shop led its category."""
+    return H.leader_tenure(H.category_leader_history(history_of(spark, base_dir)))
