@@ -143,3 +143,26 @@ def leader_tenure(leader_history: DataFrame) -> DataFrame:
         F.max("period").alias("last_period"),
         F.count(F.lit(1)).alias("months"),
     ).drop("_run")
+
+
+def category_churn(history: DataFrame) -> DataFrame:
+    """Per month with facts and category: shops that joined, left or stayed compared
+    with the calendar month before (domain and category compared null-safely)."""
+    cur = history.select("period", "domain", "category").distinct()
+    prev = cur.select(F.add_months(F.col("period"), 1).alias("_p"), F.col("domain").alias("_d"),
+                      F.col("category").alias("_c"))
+    cond = (cur["period"] == prev["_p"]) & cur["domain"].eqNullSafe(prev["_d"]) & cur["category"].eqNullSafe(prev["_c"])
+    both = cur.join(prev, cond, "full")
+    period = F.coalesce(F.col("period"), F.col("_p"))
+    category = F.when(F.col("period").isNotNull(), F.col("category")).otherwise(F.col("_c"))
+    now = F.col("period").isNotNull()
+    before = F.col("_p").isNotNull()
+    months = cur.select(F.col("period").alias("_m")).distinct()
+    events = both.select(period.alias("period"), category.alias("category"), now.alias("_now"),
+                         before.alias("_before"))
+    events = events.join(months, events["period"] == months["_m"], "left_semi")
+    return events.groupBy("period", "category").agg(
+        F.count_if(F.col("_now") & ~F.col("_before")).cast("long").alias("joined"),
+        F.count_if(~F.col("_now") & F.col("_before")).cast("long").alias("left"),
+        F.count_if(F.col("_now") & F.col("_before")).cast("long").alias("stayed"),
+    )

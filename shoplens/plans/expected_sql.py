@@ -636,3 +636,22 @@ keyed AS (
 SELECT category, leader, MIN(period) AS first_period, MAX(period) AS last_period,
        CAST(COUNT(*) AS BIGINT) AS months
 FROM keyed GROUP BY category, leader, run"""
+
+CATEGORY_CHURN_SQL = "WITH " + HISTORY_CTE + """,
+cur AS (SELECT DISTINCT period, domain, category FROM history),
+months AS (SELECT DISTINCT period FROM cur),
+ev AS (
+    SELECT COALESCE(c.period, CAST(p.period + INTERVAL 1 MONTH AS DATE)) AS period,
+           CASE WHEN c.period IS NOT NULL THEN c.category ELSE p.category END AS category,
+           c.period IS NOT NULL AS now, p.period IS NOT NULL AS before
+    FROM cur c
+    FULL OUTER JOIN cur p
+      ON c.period = CAST(p.period + INTERVAL 1 MONTH AS DATE)
+     AND c.domain IS NOT DISTINCT FROM p.domain AND c.category IS NOT DISTINCT FROM p.category
+)
+SELECT period, category,
+       CAST(COUNT(*) FILTER (WHERE now AND NOT before) AS BIGINT) AS joined,
+       CAST(COUNT(*) FILTER (WHERE before AND NOT now) AS BIGINT) AS "left",
+       CAST(COUNT(*) FILTER (WHERE now AND before) AS BIGINT) AS stayed
+FROM ev WHERE period IN (SELECT period FROM months)
+GROUP BY period, category"""

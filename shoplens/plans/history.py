@@ -97,3 +97,8 @@ def category_share_shift(spark: SparkSession, base_dir: str) -> DataFrame:
 def leader_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive months in which one shop led its category."""
     return H.leader_tenure(H.category_leader_history(history_of(spark, base_dir)))
+
+
+def category_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shops that joined, left or stayed in each category from one month to the next."""
+    return H.category_churn(history_of(spark, base_dir))
