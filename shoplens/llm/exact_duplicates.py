@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import materialized
+
 SALTS = 16
 
 
@@ -50,7 +52,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "digest", "copies",
         F.when(F.col("texts") == 1, F.col("first")).otherwise(F.raise_error(F.lit("two texts share a SHA-256 digest"))).alias("first"),
     )
-    found = rows.select("id", "row", "digest").join(groups, "digest", "left")
+    # Stored on their own, the groups leave Spark free to split the join at a very common text.
+    found = rows.select("id", "row", "digest").join(materialized(groups), "digest", "left")
     return found.select(
         F.col("id").alias(id_col),
         "row",
