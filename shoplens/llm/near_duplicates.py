@@ -242,6 +242,8 @@ def near_duplicates(
         sketches.where("n > 0 AND id IS NOT NULL").groupBy("key1", "key2", "n").agg(F.min("id").alias("class"), F.count("*").alias("copies"))
         .where("copies > 1").select("key1", "key2", "n", "class")
     )
+    # Stored on their own, the classes leave Spark free to split the join at a very common one.
+    same_set = materialized(same_set)
     documents = materialized(
         sketches.join(same_set, ["key1", "key2", "n"], "left").select(
             "id", "n", F.coalesce("class", "id").alias("class"),
