@@ -4,9 +4,8 @@ Every statistic is computed per group with a grouped aggregation that Spark comb
 partially before the shuffle (counts, extremes, sums, leaders), plus the exact
 percentile operator in :mod:`shoplens.operators.quantiles`. The per-group results are
 one row per group and are joined back to the member rows null-safely, so the NULL
-(uncategorised) group gets its statistics too. The per-group side is written once,
-counted, and broadcast only when the count proves it small (else a shuffle join is
-used); no window over a whole category is used, so a category holding a large share
+(uncategorised) group gets its statistics too. The per-group side is written once, so that
+Spark knows its size and broadcasts it only if it is small; no window over a whole category is used, so a category holding a large share
 of all shops never lands in a single task.
 
 Groups are given as a list of columns: ``["category"]`` for one month,
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.bands import band_aov, band_conversion_rate
 from shoplens.functions.display import format_decimal, format_whole
 from shoplens.operators.quantiles import DEFAULT_PROBS, VALUE_TYPE, exact_percentiles, null_safe_on
-from shoplens.session import broadcast_if_small
+from shoplens.session import materialized
 from shoplens.sources.schemas import METRIC_NAMES
 
 PROB_NAMES = {0.1: "p10", 0.5: "median", 0.9: "p90"}
@@ -110,7 +109,7 @@ def typed_profiles(metrics_rows: DataFrame, group_cols: list[str] | None = None)
     """
     group_cols = group_cols or ["category"]
     bench = group_benchmarks(metrics_rows, group_cols)
-    renamed = broadcast_if_small(bench.select(
+    renamed = materialized(bench.select(
         *[F.col(c).alias(f"_g_{c}") for c in group_cols],
         *[F.col(f"{s}_{m}").alias(f"{PROFILE_PREFIX[s]}_{m}") for m in METRIC_NAMES for s in STAT_ORDER],
         *[F.col(f"top_cat_{m}_domain") for m in METRIC_NAMES],

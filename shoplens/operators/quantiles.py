@@ -1,36 +1,26 @@
-"""Exact group percentiles that never hold a whole large group in one task.
+"""Exact group percentiles that never hold a whole group in one task.
 
-Percentiles use linear interpolation at position (n - 1) * p of the n sorted values,
-the definition of pandas ``quantile`` and of SQL ``percentile_cont``. Spark's exact
-``percentile`` aggregate keeps every distinct value of a group in one buffer, which
-breaks down when one category holds a large share of all shops. This operator keeps
-the result exact while bounding the per-group work:
+Percentiles use linear interpolation at position (n - 1) * p of the n sorted values, the
+definition of pandas ``quantile`` and of SQL ``percentile_cont``. Groups of every size take
+the same path:
 
-1. One aggregation per group counts its values. Only if some group has more than
-   ``small_group`` values, a second aggregation computes a bounded quantile sketch
-   (``percentile_approx``) of bracket edges a little below and above each wanted
-   probability.
-2. A second aggregation keeps only the values that fall inside a bracket (a small
-   fraction of a large group) plus, per probability, the count of values below its
-   bracket. The wanted ranks are then read off the sorted bracket values.
-3. Groups of at most ``small_group`` values skip the sketch and keep all values,
-   which is bounded by that threshold.
-4. A bracket that misses its rank (the sketch's error bound makes this practically
-   impossible) is detected, and only such groups are recomputed with Spark's exact
-   ``percentile`` aggregate, so the answer is exact in every case.
+1. Equal values of a group collapse to one row with a count, so ties cost nothing.
+2. These rows are sorted by group and value over all partitions and stored. A group may span
+   many partitions; the counts before each partition give every row its rank.
+3. Only the rows that hold a wanted rank are kept, two per percentile at most.
 
-Interpolation is done in decimal arithmetic: inputs with two places give results
-with at most three, returned as decimal(30,3) without rounding.
+Interpolation is done in decimal arithmetic: inputs with two places give results with at most
+three, returned as decimal(30,3) without rounding.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import broadcast_if_small, materialized
+from shoplens.session import materialized
 
 DEFAULT_PROBS = (0.1, 0.5, 0.9)
 VALUE_TYPE = "decimal(30,2)"
@@ -45,40 +35,25 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def _interpolate(cand: Column, idx: Column, frac: Column) -> Column:
-    a = F.try_element_at(cand, (idx + 1).cast("int"))
-    b = F.try_element_at(cand, (idx + 2).cast("int"))
-    return F.when(frac == 0, a).otherwise(a + frac * (b - a)).cast(RESULT_TYPE)
-
-
-def _bracket_values(vals: DataFrame, keys: list[str], probs, edges, small_group: int, accuracy: int) -> DataFrame:
-    """Per group: n, the sketch's bracket edges, the sorted values inside a bracket
-    (all values for a group of at most ``small_group``) and, per probability, the
-    count of values below its bracket."""
-    sketch = vals.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", edges, accuracy).alias("_edges"),
-    )
-    sketch = broadcast_if_small(sketch)
-    s = sketch.alias("s")
-    tagged = vals.alias("v").join(s, null_safe_on(vals, sketch, keys), "inner").select(
-        *[F.col(f"v.{k}").alias(k) for k in keys], "_v", "_n", "_edges"
-    )
-    small = F.col("_n") <= small_group
-    in_bracket = None
-    below = []
-    for i in range(len(probs)):
-        lo, hi = F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]
-        inside = (F.col("_v") >= lo) & (F.col("_v") <= hi)
-        in_bracket = inside if in_bracket is None else in_bracket | inside
-        below.append(F.count_if(~small & (F.col("_v") < lo)).cast("long").alias(f"_below{i}"))
-    kept = small | in_bracket
-    return tagged.groupBy(*keys).agg(
-        F.max("_n").alias("_n"),
-        F.max("_edges").alias("_edges"),
-        F.sort_array(F.collect_list(F.when(kept, F.col("_v")))).alias("_cand"),
-        *below,
+def _ranked(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
+    """Distinct values per group with the number of smaller ones (_before), their own number
+    (_count) and the group's (members). A group without values has one row with NULL."""
+    counts = values.groupBy(*keys, F.col(value_col).cast(VALUE_TYPE).alias("_v")).agg(F.count(value_col).alias("_count"))
+    rows = materialized(counts.sort(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+    # One row per group and partition it reaches.
+    parts = rows.groupBy(*keys, "_part").agg(F.sum("_count").alias("_sum"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *[F.col(k).alias(f"_g_{k}") for k in keys], F.col("_part").alias("_p"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_begin"), F.sum("_sum").over(group).alias("members"),
     )
+    same = F.col("_part") == F.col("_p")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+    inside = Window.partitionBy("_part", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_begin") + F.coalesce(F.sum("_count").over(inside), F.lit(0))
+    return rows.join(parts, same).select(*keys, "_v", "_count", "members", before.alias("_before"))
 
 
 def exact_percentiles(
@@ -86,92 +61,30 @@ def exact_percentiles(
     keys: list[str],
     value_col: str = "value",
     probs: tuple[float, ...] = DEFAULT_PROBS,
-    small_group: int = 100_000,
-    accuracy: int = 5_000,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value_col`` per ``keys`` group.
 
     Returns one row per group and probability: ``keys..., p (double), value
-    (decimal(30,3)), members (bigint)``. NULL values are ignored; key columns may be
-    NULL and a NULL key is one group.
+    (decimal(30,3)), members (bigint)``. NULL values are ignored; a group of only NULLs has
+    NULL percentiles. Key columns may be NULL and a NULL key is one group.
     """
-    v = F.col(value_col).cast(VALUE_TYPE)
-    vals = values.select(*keys, v.alias("_v"))
-    margin = 3.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - margin), min(1.0, p + margin)]
-
-    sizes = vals.groupBy(*keys).agg(F.count("_v").alias("_n"))
-    all_small = sizes.where(F.col("_n") > small_group).isEmpty()
-    if all_small:
-        # No large group: every group keeps all its values (at most small_group), so
-        # every rank is present and no fallback is needed.
-        brackets = vals.groupBy(*keys).agg(
-            F.count("_v").alias("_n"),
-            F.lit(None).cast(f"array<{VALUE_TYPE}>").alias("_edges"),
-            F.sort_array(F.collect_list("_v")).alias("_cand"),
-            *[F.lit(0).cast("long").alias(f"_below{i}") for i in range(len(probs))],
-        )
-    else:
-        brackets = _bracket_values(vals, keys, probs, edges, small_group, accuracy)
-
-    rows = []
+    rows = _ranked(values, keys, value_col)
+    found = []
     for i, p in enumerate(probs):
-        n = F.col("_n")
-        pos = (n - 1).cast("decimal(20,0)") * F.lit(Decimal(str(p)))
-        k = F.floor(pos)
-        frac = pos - k
-        lo, hi = F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]
-        is_small = n <= small_group
-        pre = F.when(is_small, F.lit(0)).otherwise(F.size(F.filter("_cand", lambda x: x < lo)))
-        cnt = F.when(is_small, F.size("_cand")).otherwise(
-            F.size(F.filter("_cand", lambda x: (x >= lo) & (x <= hi)))
-        )
-        base = F.when(is_small, F.lit(0)).otherwise(F.col(f"_below{i}") - pre)
-        idx = k - base
-        need = F.when(frac > 0, 1).otherwise(0)
-        ok = (n == 0) | ((idx >= pre) & (idx + need < pre + cnt))
-        rows.append(
-            F.struct(
-                F.lit(float(p)).alias("p"),
-                F.when(n > 0, _interpolate(F.col("_cand"), idx, frac)).alias("value"),
-                ok.alias("ok"),
-            )
+        position = (F.col("members") - 1).cast("decimal(20,0)") * F.lit(Decimal(str(p)))
+        rank = F.floor(position)
+        for name, wanted in (("low", rank), ("high", F.ceil(position))):
+            holds = (F.col("_before") <= wanted) & (wanted < F.col("_before") + F.col("_count"))
+            found.append(F.max(F.when(holds, F.col("_v"))).alias(f"_{name}{i}"))
+        found.append(F.max(position - rank).alias(f"_share{i}"))
+    groups = rows.groupBy(*keys).agg(F.max("members").alias("members"), *found)
+    each = [
+        F.struct(
+            F.lit(float(p)).alias("p"),
+            (F.col(f"_low{i}") + F.col(f"_share{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}"))).cast(RESULT_TYPE).alias("value"),
         )
-    fast = brackets.select(*keys, F.col("_n").alias("members"), F.explode(F.array(*rows)).alias("r"))
-    fast = fast.select(*keys, "members", "r.p", "r.value", "r.ok")
-    if all_small:
-        return fast.select(*keys, "p", "value", F.col("members").cast("long").alias("members"))
-    fast = materialized(fast)
-    result = fast.select(*keys, "p", "value", F.col("members").cast("long").alias("members"))
-
-    # Groups whose bracket missed a rank: recompute exactly with the built-in aggregate.
-    missed = fast.where(~F.col("ok")).select(*keys).distinct()
-    if missed.isEmpty():
-        return result
-    missed = broadcast_if_small(missed)
-    retry_vals = vals.join(missed, null_safe_on(vals, missed, keys), "left_semi")
-    exact = retry_vals.groupBy(*keys).agg(
-        F.percentile("_v", [float(p) for p in probs]).alias("_exact")
-    )
-    exact = exact.select(
-        *keys,
-        F.explode(
-            F.arrays_zip(
-                F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_exact").alias("x")
-            )
-        ).alias("z"),
-    ).select(*keys, F.col("z.p").alias("p"), F.col("z.x").alias("_x"))
-    e = exact.alias("e")
-    f = fast.alias("f")
-    cond = null_safe_on(fast, exact, keys) & (fast["p"] == exact["p"])
-    out = f.join(e, cond, "left").select(
-        *[F.col(f"f.{k}").alias(k) for k in keys],
-        F.col("f.p").alias("p"),
-        F.when(F.col("f.ok"), F.col("f.value"))
-        .otherwise(F.col("e._x").cast(RESULT_TYPE))
-        .alias("value"),
-        F.col("f.members").cast("long").alias("members"),
+        for i, p in enumerate(probs)
+    ]
+    return groups.select(*keys, F.col("members").cast("long").alias("members"), F.explode(F.array(*each)).alias("_r")).select(
+        *keys, "_r.p", "_r.value", "members"
     )
-    return out

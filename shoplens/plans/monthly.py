@@ -17,7 +17,7 @@ from shoplens.operators import metrics as M
 from shoplens.operators.quality import check_table as run_checks
 from shoplens.operators.quantiles import exact_percentiles, null_safe_on
 from shoplens.operators.ranking import global_positions
-from shoplens.session import broadcast_if_small, materialized
+from shoplens.session import materialized
 from shoplens.sources.schemas import METRIC_NAMES
 from shoplens.sources.tables import read_categories, read_facts
 
@@ -149,7 +149,7 @@ def category_quantiles(spark: SparkSession, base_dir: str, period: str = DEFAULT
 def attach_leader(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Each shop row with its category's revenue and traffic leaders."""
     m = stored_metrics_of(spark, base_dir, period)
-    lead = broadcast_if_small(
+    lead = materialized(
         m.groupBy("category").agg(
             B.leader("revenue").alias("top_cat_revenue_domain"), B.leader("sessions").alias("top_cat_sessions_domain")
         ).withColumnRenamed("category", "_g")
@@ -163,7 +163,7 @@ def revenue_share(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERI
     """Each shop's share of its category's revenue in the month."""
     m = stored_metrics_of(spark, base_dir, period)
     tot = m.groupBy("category").agg(F.sum("revenue").cast("decimal(28,2)").alias("category_revenue"))
-    tot = broadcast_if_small(tot.withColumnRenamed("category", "_g"))
+    tot = materialized(tot.withColumnRenamed("category", "_g"))
     joined = m.join(tot, m["category"].eqNullSafe(tot["_g"]), "left")
     share = F.when(
         F.col("category_revenue") != 0,
@@ -177,7 +177,7 @@ def revenue_vs_median(spark: SparkSession, base_dir: str, period: str = DEFAULT_
     m = stored_metrics_of(spark, base_dir, period)
     med = exact_percentiles(m.select("category", F.col("revenue").alias("value")), ["category"], probs=(0.5,))
     lead = m.groupBy("category").agg(B.leader("revenue").alias("top_cat_revenue_domain"))
-    stats = broadcast_if_small(med.join(lead, null_safe_on(med, lead, ["category"]), "inner").select(
+    stats = materialized(med.join(lead, null_safe_on(med, lead, ["category"]), "inner").select(
         med["category"].alias("_g"), F.col("value").alias("cat_median_revenue"), "top_cat_revenue_domain"
     ))
     joined = m.join(stats, m["category"].eqNullSafe(stats["_g"]), "left")
@@ -287,6 +287,11 @@ def check_table(
 
 
 def _category_statistic(spark: SparkSession, base_dir: str, period: str, stat: str) -> DataFrame:
+    if stat in ("high", "low"):
+        pick = F.max if stat == "high" else F.min
+        return metrics_of(spark, base_dir, period).groupBy("category").agg(
+            *[pick(m).alias(f"{B.PROFILE_PREFIX[stat]}_{m}") for m in METRIC_NAMES]
+        )
     bench = B.group_benchmarks(stored_metrics_of(spark, base_dir, period), ["category"], with_leaders=False)
     return bench.select("category", *[F.col(f"{stat}_{m}").alias(f"{B.PROFILE_PREFIX[stat]}_{m}")
                                       for m in METRIC_NAMES])

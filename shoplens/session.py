@@ -81,29 +81,10 @@ def materialized(df):
     needed (``checkpoint()`` would compute the plan twice, once to count and once to
     save), and the copy is read back with its real size, column pruning and filter
     pushdown. It lives on shared storage, so it survives the loss of the executors
-    that wrote it.
+    that wrote it. As Spark knows the size of the copy in bytes, it broadcasts a small one
+    in a join and shuffles a large one.
     """
     spark = df.sparkSession
     path = work_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-# Largest row count of a per-group table that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 20_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Write a per-group side once, count it, and broadcast it only if the count
-    proves it small; otherwise return it for a shuffle join.
-
-    Adaptive execution declines to broadcast a side whose shuffle partitions are
-    mostly empty, which is always the case for a table with one row per category,
-    so the size is checked here instead.
-    """
-    from pyspark.sql import functions as F
-
-    stored = materialized(df)
-    if stored.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(stored)
-    return stored

@@ -28,10 +28,9 @@ def make_groups(seed=7):
     return rows
 
 
-def check(spark, small_group, accuracy):
-    rows = make_groups()
+def check(spark, rows):
     df = spark.createDataFrame(rows, "g string, value decimal(30,2)").repartition(5)
-    got = exact_percentiles(df, ["g"], probs=PROBS, small_group=small_group, accuracy=accuracy).collect()
+    got = exact_percentiles(df, ["g"], probs=PROBS).collect()
     by_group = {}
     for g, v in rows:
         by_group.setdefault(g, []).append(v)
@@ -42,18 +41,28 @@ def check(spark, small_group, accuracy):
         assert r.members == len(by_group[r.g])
 
 
-def test_small_groups_keep_all_values(spark):
-    check(spark, small_group=100_000, accuracy=5000)
+def test_groups_of_all_sizes(spark):
+    check(spark, make_groups())
 
 
-def test_large_groups_use_brackets(spark):
-    # Every group above 50 values takes the sketch-and-bracket path.
-    check(spark, small_group=50, accuracy=5000)
+def test_a_group_of_mostly_zeros(spark):
+    rows = [("zeros", Decimal(0))] * 900 + [("zeros", Decimal(i)) for i in range(1, 301)]
+    check(spark, rows + [("negative", Decimal(-i)) for i in range(7)])
 
 
-def test_missed_brackets_fall_back_to_exact(spark):
-    # A tiny sketch accuracy makes brackets miss ranks; the result must stay exact.
-    check(spark, small_group=50, accuracy=10)
+def test_a_group_that_spans_partitions(spark):
+    # Distinct values of one group, sorted over all four shuffle partitions.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        check(spark, [("one", Decimal(i * 7 % 4001) / 100) for i in range(4000)] + [("two", Decimal(3))])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def test_a_group_without_values(spark):
+    df = spark.createDataFrame([("x", None), ("x", None)], "g string, value decimal(30,2)")
+    assert [tuple(r) for r in exact_percentiles(df, ["g"], probs=(0.5,)).collect()] == [("x", 0.5, None, 0)]
 
 
 def test_median_of_four(spark):
