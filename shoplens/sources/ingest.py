@@ -1,9 +1,8 @@
 """Ingestion of delivered files into stored tables.
 
-Facts are split into usable rows and a quarantine with a reason, and stored
-partitioned by month, so every monthly job prunes to its month's folder. Reruns
-overwrite only the months they carry (dynamic partition overwrite), which makes a
-rerun over the same delivery idempotent. Categories are stored without exact repeats.
+Facts are split into usable rows and a quarantine with a reason, and stored by month and
+delivered file, so a reader of one month opens only that month's folder and a rerun over the
+same delivery changes nothing. Categories are stored without exact repeats.
 """
 
 from __future__ import annotations
@@ -20,27 +19,29 @@ def split_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def store_facts(facts: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Write usable facts partitioned by month and the quarantine beside them.
-
-    Both writes replace only the months present in ``facts``.
-    """
-    good, bad = split_facts(facts)
-    month = F.trunc(F.col("date"), "month")
+def _store_deliveries(rows: DataFrame, table_dir: str) -> None:
+    month = F.coalesce(F.trunc(F.col("date"), "month"), F.lit("1900-01-01").cast("date"))
+    unnamed = F.concat(F.lit("unnamed-"), F.coalesce(F.date_format("loaded_at", "yyyyMMddHHmmssSSSSSS"), F.lit("undated")))
+    placed = rows.withColumn("month", month).withColumn("delivery", F.coalesce("source_file", unnamed))
     (
-        good.withColumn("month", month)
+        placed.hint("rebalance", "month", "delivery")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
+        .partitionBy("month", "delivery")
         .parquet(table_dir)
     )
-    (
-        bad.withColumn("month", F.coalesce(month, F.lit("1900-01-01").cast("date")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(quarantine_dir)
-    )
+
+
+def store_facts(facts: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+    """Write usable facts by month and delivered file, and the quarantine beside them.
+
+    Both writes replace only what the same file delivered for the same month before. A late
+    or restated file adds to its month, and storing a file again changes nothing. Rows that
+    name no file count as delivered together when they were loaded at the same time.
+    """
+    good, bad = split_facts(facts)
+    _store_deliveries(good, table_dir)
+    _store_deliveries(bad, quarantine_dir)
 
 
 def read_stored_facts(spark: SparkSession, table_dir: str) -> DataFrame:
