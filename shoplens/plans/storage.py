@@ -6,7 +6,6 @@ output folder is given.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from shoplens.operators.history import monthly_totals
 from shoplens.plans.monthly import DEFAULT_PERIOD
 from shoplens.session import work_dir
 from shoplens.sources import ingest
-from shoplens.sources.exports import CSV_OPTIONS, read_csv, write_csv
+from shoplens.sources.exports import publish, read_csv, write_csv
 from shoplens.sources.tables import read_categories, read_facts, read_generation_log
 
 EXPORT_SCHEMA = T.StructType([T.StructField("domain", T.StringType()), T.StructField("description", T.StringType())])
@@ -98,40 +97,26 @@ def publish_month(
     """
     out = out_dir or work_dir(spark, "exports")
     p = M.as_date(period)
-    rows = export_rows(spark, base_dir).where(F.col("period") == F.lit(p))
-    rows = rows.orderBy(*export_order()).select("domain", "description").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if rows.isEmpty():
-            raise RuntimeError(f"no usable descriptions for {p}; the earlier export is kept")
-        target = f"{out}/{p:%Y-%m}-descriptions.csv"
-        write_csv(rows, target)
-    finally:
-        rows.unpersist()
-    return read_csv(spark, target, EXPORT_SCHEMA)
+    rows = export_rows(spark, base_dir).where(F.col("period") == F.lit(p)).orderBy(*export_order())
+    paths = publish(spark, rows.select("domain", "description", "export_name"), out)
+    if not paths:
+        raise RuntimeError(f"no usable descriptions for {p}; the earlier export is kept")
+    return read_csv(spark, paths[0], EXPORT_SCHEMA)
 
 
 def publish_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every month that has descriptions, one export folder per month.
+    """Publish every month that has descriptions, each as ``<yyyy-MM>-descriptions.csv``.
 
-    Months are written in one job as ``export_name=<yyyy-MM>-descriptions.csv``
-    partitions with dynamic overwrite, so months without descriptions keep any earlier
-    export.
+    All months are written in one job. Months without descriptions keep any earlier export.
     """
     out = out_dir or work_dir(spark, "exports")
     rows = export_rows(spark, base_dir).orderBy(F.col("export_name"), *export_order())
-    (
-        rows.select("domain", "description", "export_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
-        .partitionBy("export_name")
-        .csv(out)
-    )
-    back = read_csv(
-        spark, out, T.StructType(EXPORT_SCHEMA.fields + [T.StructField("export_name", T.StringType())])
-    )
-    period = F.to_date(F.concat(F.substring("export_name", 1, 7), F.lit("-01")))
-    return back.select(period.alias("period"), "domain", "description")
+    paths = publish(spark, rows.select("domain", "description", "export_name"), out)
+    if not paths:
+        raise RuntimeError("no usable descriptions; earlier exports are kept")
+    month = F.regexp_extract("_metadata.file_path", r"(\d{4}-\d{2})-descriptions\.csv", 1)
+    back = read_csv(spark, paths, EXPORT_SCHEMA)
+    return back.select(F.to_date(F.concat(month, F.lit("-01"))).alias("period"), "domain", "description")
 
 
 def merge_generation_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,6 +40,42 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: l
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read an export written by :func:`write_csv` with its declared schema."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+
+def publish(spark: SparkSession, rows: DataFrame, out_dir: str) -> list[str]:
+    """Write rows as one CSV export per ``export_name`` under ``out_dir``; return their paths.
+
+    Everything is written to a staging folder beside ``out_dir`` first. Only when that has
+    succeeded does each export take its place, by a rename; the one it replaces moves to
+    ``<out_dir>.replaced``. A failed write thus leaves all earlier exports as they were.
+    """
+    base, run = out_dir.rstrip("/"), uuid.uuid4().hex[:12]
+    staging, replaced = f"{base}.staging-{run}", f"{base}.replaced/{run}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(base).getFileSystem(spark._jsc.hadoopConfiguration())
+    published = []
+    try:
+        write_csv(rows, staging, partition_by=["export_name"])
+        files.mkdirs(path(base))
+        for status in files.listStatus(path(staging)):
+            written = status.getPath()
+            if not written.getName().startswith("export_name="):
+                continue
+            name = written.getName().partition("=")[2]
+            target = path(f"{base}/{name}")
+            if files.exists(target):
+                files.mkdirs(path(replaced))
+                _rename(files, target, path(f"{replaced}/{name}"))
+            _rename(files, written, target)
+            published.append(f"{base}/{name}")
+    finally:
+        files.delete(path(staging), True)
+    return published
+
+
+def _rename(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
