@@ -7,7 +7,7 @@ month, and months never mix because every statistic groups by (period, category)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -62,21 +62,31 @@ def category_leader_history(history: DataFrame) -> DataFrame:
     )
 
 
+def _month_before(keys: list[str], column: str) -> Column:
+    """``column`` of the same keys in the calendar month before; NULL without such a row.
+
+    The window holds one row per month, so it grows with calendar time, not with the data.
+    """
+    w = Window.partitionBy(*keys).orderBy("period")
+    return F.when(F.lag("period").over(w) == F.add_months("period", -1), F.lag(column).over(w))
+
+
 def monthly_growth(history: DataFrame) -> DataFrame:
-    """Revenue change of each (domain, category) against the calendar month before."""
-    cur = history.select("period", "domain", "category", "revenue")
-    prev = history.select(
-        F.add_months(F.col("period"), 1).alias("_p"), F.col("domain").alias("_d"),
-        F.col("category").alias("_c"), F.col("revenue").alias("prev_revenue"),
-    )
-    cond = (cur["period"] == prev["_p"]) & (cur["domain"] == prev["_d"]) & cur["category"].eqNullSafe(prev["_c"])
-    j = cur.join(prev, cond, "inner")
+    """Revenue change of each (domain, category) against the calendar month before.
+
+    A NULL domain or category is a value like any other.
+    """
+    rows = history.select(
+        "period", "domain", "category", "revenue",
+        _month_before(["domain", "category"], "period").alias("before"),
+        _month_before(["domain", "category"], "revenue").alias("prev_revenue"),
+    ).where("before IS NOT NULL")
     change = (F.col("revenue") - F.col("prev_revenue")).cast("decimal(29,2)")
     hundredths = round_half_away_quotient((change * 100).cast("decimal(38,0)") * 10000,
                                           (F.col("prev_revenue") * 100).cast("decimal(38,0)"))
-    pct = (hundredths / F.lit(100)).try_cast("decimal(12,2)")
-    return j.select("period", "domain", "category", "revenue", "prev_revenue", change.alias("change"),
-                    pct.alias("change_pct"))
+    pct = (hundredths / F.lit(100)).cast("decimal(12,2)")
+    return rows.select("period", "domain", "category", "revenue", "prev_revenue", change.alias("change"),
+                       pct.alias("change_pct"))
 
 
 def approx_distinct_domains(history: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -86,8 +96,6 @@ def approx_distinct_domains(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-
-
 def leader_changes(leader_history: DataFrame) -> DataFrame:
     """Months in which a category's revenue leader differs from the month before.
 
@@ -95,33 +103,28 @@ def leader_changes(leader_history: DataFrame) -> DataFrame:
     the calendar month before (NULL category equal to NULL); a month without a
     previous month is not a change.
     """
-    cur = leader_history.select("period", "category", F.col("top_domain").alias("new_leader"),
-                                F.col("top_revenue").alias("new_revenue"))
-    prev = leader_history.select(
-        F.add_months(F.col("period"), 1).alias("_p"), F.col("category").alias("_c"),
-        F.col("top_domain").alias("old_leader"), F.col("top_revenue").alias("old_revenue"),
-    )
-    j = cur.join(prev, (cur["period"] == prev["_p"]) & cur["category"].eqNullSafe(prev["_c"]), "inner")
-    return j.where(~F.col("new_leader").eqNullSafe(F.col("old_leader"))).select(
-        "period", "category", "old_leader", "old_revenue", "new_leader", "new_revenue"
+    rows = leader_history.select(
+        "period", "category",
+        _month_before(["category"], "period").alias("before"),
+        _month_before(["category"], "top_domain").alias("old_leader"),
+        _month_before(["category"], "top_revenue").alias("old_revenue"),
+        F.col("top_domain").alias("new_leader"), F.col("top_revenue").alias("new_revenue"),
     )
+    return rows.where(F.col("before").isNotNull() & ~F.col("new_leader").eqNullSafe(F.col("old_leader"))).drop("before")
 
 
 def category_share_shift(history: DataFrame) -> DataFrame:
     """Each category's share of the month's total revenue, and its change in points
     from the calendar month before (NULL when the category had no rows then)."""
     per_cat = history.groupBy("period", "category").agg(F.sum("revenue").alias("category_revenue"))
-    per_month = history.groupBy("period").agg(F.sum("revenue").alias("_total"))
-    shares = per_cat.join(per_month, "period").select(
+    # Both windows run over one row per month and category.
+    total = F.sum("category_revenue").over(Window.partitionBy("period"))
+    shares = per_cat.select(
         "period", "category", F.col("category_revenue").cast("decimal(28,2)").alias("category_revenue"),
-        F.when(F.col("_total") != 0, F.col("category_revenue").cast("double") / F.col("_total").cast("double"))
-        .alias("share"),
+        F.when(total != 0, F.col("category_revenue").cast("double") / total.cast("double")).alias("share"),
     )
-    prev = shares.select(F.add_months(F.col("period"), 1).alias("_p"), F.col("category").alias("_c"),
-                         F.col("share").alias("prev_share"))
-    j = shares.join(prev, (shares["period"] == prev["_p"]) & shares["category"].eqNullSafe(prev["_c"]), "left")
-    return j.select("period", "category", "category_revenue", "share", "prev_share",
-                    ((F.col("share") - F.col("prev_share")) * 100).alias("change_points"))
+    shares = shares.withColumn("prev_share", _month_before(["category"], "share"))
+    return shares.withColumn("change_points", (F.col("share") - F.col("prev_share")) * 100)
 
 
 def leader_tenure(leader_history: DataFrame) -> DataFrame:
@@ -148,21 +151,18 @@ def leader_tenure(leader_history: DataFrame) -> DataFrame:
 def category_churn(history: DataFrame) -> DataFrame:
     """Per month with facts and category: shops that joined, left or stayed compared
     with the calendar month before (domain and category compared null-safely)."""
-    cur = history.select("period", "domain", "category").distinct()
-    prev = cur.select(F.add_months(F.col("period"), 1).alias("_p"), F.col("domain").alias("_d"),
-                      F.col("category").alias("_c"))
-    cond = (cur["period"] == prev["_p"]) & cur["domain"].eqNullSafe(prev["_d"]) & cur["category"].eqNullSafe(prev["_c"])
-    both = cur.join(prev, cond, "full")
-    period = F.coalesce(F.col("period"), F.col("_p"))
-    category = F.when(F.col("period").isNotNull(), F.col("category")).otherwise(F.col("_c"))
-    now = F.col("period").isNotNull()
-    before = F.col("_p").isNotNull()
-    months = cur.select(F.col("period").alias("_m")).distinct()
-    events = both.select(period.alias("period"), category.alias("category"), now.alias("_now"),
-                         before.alias("_before"))
-    events = events.join(months, events["period"] == months["_m"], "left_semi")
-    return events.groupBy("period", "category").agg(
-        F.count_if(F.col("_now") & ~F.col("_before")).cast("long").alias("joined"),
-        F.count_if(~F.col("_now") & F.col("_before")).cast("long").alias("left"),
-        F.count_if(F.col("_now") & F.col("_before")).cast("long").alias("stayed"),
+    rows = history.select("period", "domain", "category").distinct()
+    w = Window.partitionBy("domain", "category").orderBy("period")
+    next_month = F.add_months("period", 1)
+    stayed = F.coalesce(F.lag("period").over(w) == F.add_months("period", -1), F.lit(False))
+    goes_on = F.coalesce(F.lead("period").over(w) == next_month, F.lit(False))
+    rows = rows.select("period", "category", stayed.alias("stayed"), goes_on.alias("goes_on"))
+    now = F.struct("period", F.when(F.col("stayed"), F.lit("stayed")).otherwise(F.lit("joined")).alias("event"))
+    later = F.struct(next_month.alias("period"), F.when(~F.col("goes_on"), F.lit("left")).alias("event"))
+    events = rows.select("category", F.explode(F.array(now, later)).alias("e")).select("e.*", "category").where("event IS NOT NULL")
+    counts = events.groupBy("period", "category").agg(
+        *[F.count_if(F.col("event") == e).cast("long").alias(e) for e in ("joined", "left", "stayed")]
     )
+    # Nobody leaves in a month without facts, such as the one after the last.
+    present = F.sum(F.col("joined") + F.col("stayed")).over(Window.partitionBy("period"))
+    return counts.withColumn("present", present).where("present > 0").drop("present")

@@ -463,7 +463,7 @@ SELECT c.period, c.domain, c.category, c.revenue, p.revenue AS prev_revenue,
                     // (2 * abs(CAST(NULLIF(p.revenue, 0) * 100 AS HUGEINT)))) AS DECIMAL(18,0)) * 0.01
             AS DECIMAL(12,2)) AS change_pct
 FROM history c
-JOIN history p ON c.domain = p.domain AND c.category IS NOT DISTINCT FROM p.category
+JOIN history p ON c.domain IS NOT DISTINCT FROM p.domain AND c.category IS NOT DISTINCT FROM p.category
               AND c.period = CAST(p.period + INTERVAL 1 MONTH AS DATE)"""
 
 FACT_ANOMALIES_SQL = """
