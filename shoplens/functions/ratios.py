@@ -3,7 +3,8 @@
 Both ratios are rounded half away from zero to two places on the exact quotient.
 The quotient is formed in whole hundredths with integer arithmetic on wide decimals,
 so no intermediate rounding (and no binary float) can move a value across a .xx5
-edge, and a zero or missing divisor gives NULL instead of failing the query.
+edge, and a zero or missing divisor gives NULL instead of failing the query. A ratio
+too large for its column fails the query instead of being lost.
 """
 
 from __future__ import annotations
@@ -22,19 +23,22 @@ def round_half_away_quotient(numerator: Column, denominator: Column) -> Column:
     """
     n = numerator.cast(_WIDE)
     d = denominator.cast(_WIDE)
-    magnitude = F.floor(F.try_divide(F.abs(n) * 2 + F.abs(d), F.abs(d) * 2))
+    twice = F.nullif(F.abs(d) * 2, F.lit(0)).cast(_WIDE)
+    raised = (F.abs(n) * 2 + F.abs(d)).cast(_WIDE)
+    # Without its remainder the dividend is a multiple of the divisor, so the division is exact.
+    magnitude = ((raised - raised % twice).cast(_WIDE) / twice).cast(_WIDE)
     sign = F.signum(n) * F.signum(d)
-    return F.when(d != 0, (magnitude * sign.cast("decimal(1,0)")).cast(_WIDE))
+    return (magnitude * sign.cast("decimal(1,0)")).cast(_WIDE)
 
 
 def conversion_rate(transactions: Column, sessions: Column) -> Column:
     """100 x transactions / sessions in percent, decimal(10,2); NULL for no visits."""
     hundredths = round_half_away_quotient(transactions.cast(_WIDE) * 10000, sessions)
-    return (hundredths / F.lit(100)).try_cast("decimal(10,2)")
+    return (hundredths / F.lit(100)).cast("decimal(10,2)")
 
 
 def average_order_value(revenue: Column, transactions: Column) -> Column:
     """revenue / transactions, decimal(20,2); NULL for no orders or no revenue."""
     cents = (revenue * 100).cast(_WIDE)
     hundredths = round_half_away_quotient(cents, transactions)
-    return (hundredths / F.lit(100)).try_cast("decimal(20,2)")
+    return (hundredths / F.lit(100)).cast("decimal(20,2)")
