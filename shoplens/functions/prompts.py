@@ -24,29 +24,23 @@ PROMPT_FIELDS = (
     "cat_high_sessions", "top_cat_sessions_domain", "cat_median_sessions",
 )
 
-PEER_TEMPLATE = (
-    "In about 100 words, describe the performance of the online store %1$s in %2$s. "
-    "You do not need to use every figure below. "
-    "Write the answer as one single line of text, never as bullet points. "
-    "%1$s belongs to the %3$s category. "
-    "Revenue of %1$s: $%4$s; the median revenue in %3$s is $%5$s, and the largest store in %3$s, "
-    "%6$s, made $%7$s. "
-    "Conversion rate of %1$s: %8$s%%; a very high conversion rate in %3$s is %9$s%% and a very low one "
-    "is %10$s%%. "
-    "Average order value of %1$s: $%11$s; a very high average order value in %3$s is $%12$s and a very "
-    "low one is $%13$s. "
-    "Sessions of %1$s: %14$s; the store with the most sessions, %15$s, had %16$s, and the median in %3$s "
-    "is %17$s."
+TASK = (
+    "You write for shop owners who know their trade but not their numbers. "
+    "Sum up how %1$s did in %2$s in about 100 words. Pick the figures that say most and leave out the rest. "
+    "Answer in one single line of running text; no bullet points. "
 )
 
-STANDALONE_TEMPLATE = (
-    "In about 100 words, describe the performance of the online store %1$s in %2$s. "
-    "You do not need to use every figure below. "
-    "Write the answer as one single line of text, never as bullet points. "
-    "Revenue of %1$s: $%3$s. "
-    "Conversion rate of %1$s: %4$s%%. "
-    "Average order value of %1$s: $%5$s. "
-    "Sessions of %1$s: %6$s."
+PEER_TEMPLATE = TASK + (
+    "Peers are the shops of the category %3$s. "
+    "Visits: %14$s here, %17$s at the median shop, %16$s at the busiest one (%15$s). "
+    "Share of visits that end in an order: %8$s%% here; one shop in ten stays under %10$s%% and one in ten is above %9$s%%. "
+    "Spent per order: $%11$s here; the lowest tenth of peers is under $%13$s, the highest tenth above $%12$s. "
+    "Turnover: $%4$s here against $%5$s at the median shop and $%7$s at the leader, %6$s."
+)
+
+STANDALONE_TEMPLATE = TASK + (
+    "There are no peers to compare it with, so judge the figures by themselves. "
+    "Visits: %6$s. Share of visits that end in an order: %4$s%%. Spent per order: $%5$s. Turnover: $%3$s."
 )
 
 
