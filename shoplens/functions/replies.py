@@ -19,7 +19,11 @@ REPLY_SCHEMA = (
 
 
 def parse_reply(response: Column) -> Column:
-    return F.from_json(response, REPLY_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of an array, a reply followed by more text is invalid as a whole.
+    whole = F.concat(F.lit("["), response, F.lit("]"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    found = F.from_json(whole, f"array<{REPLY_SCHEMA}>", options)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def reply_text(response: Column) -> Column:

@@ -1,8 +1,7 @@
 """Typed reads of the input tables.
 
-Every reader declares its schema up front, so Spark neither infers types nor lists
-footers of every file, and casts to the agreed types so a source that stores, say,
-counts as decimals still yields the declared columns. Parquet readers keep predicate
+Every reader selects the declared columns and casts them to the agreed types, so a source
+that stores, say, counts as decimals still yields the declared table. Parquet readers keep predicate
 pushdown and column pruning: callers filter and select after the read and Catalyst
 pushes both into the scan.
 """
@@ -31,7 +30,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if schema is None:
         return reader.parquet(table_path(base_dir, name))
-    return conform(reader.schema(schema).parquet(table_path(base_dir, name)), schema)
+    # The files' own schema comes from one footer; a declared one would fail on other types.
+    return conform(reader.parquet(table_path(base_dir, name)), schema)
 
 
 def read_facts(spark: SparkSession, base_dir: str) -> DataFrame:
