@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import export_name as export_name_of
 from shoplens.functions.dates import reporting_period as reporting_period_of
 from shoplens.functions.prompts import PROMPT_FIELDS, peer_prompt, prompt_for_route, standalone_prompt
 from shoplens.functions.replies import reply_text
@@ -20,11 +21,11 @@ from shoplens.operators import metrics as M
 from shoplens.plans.monthly import DEFAULT_PERIOD, route_of, stored_metrics_of
 from shoplens.plans.storage import EXPORT_SCHEMA, export_order
 from shoplens.session import materialized, work_dir
-from shoplens.sources.exports import read_csv, write_csv
+from shoplens.sources.exports import publish, read_csv
 from shoplens.sources.tables import read_categories, read_facts, read_generation_log, read_run_requests
 
-# Largest number of job requests whose patterns are applied as literal expressions.
-MAX_PATTERNS = 10_000
+# Parts of a run that are stored one after the other; a crash loses the replies of one part.
+BATCHES = 8
 
 
 def features_of(profiles: DataFrame, period) -> DataFrame:
@@ -62,10 +63,10 @@ def pending_prompts(prompts: DataFrame, stored: DataFrame) -> DataFrame:
 def stored_results(spark: SparkSession, base_dir: str, results_dir: str) -> DataFrame:
     """The results table plus any results an earlier run wrote to ``results_dir``."""
     stored = read_generation_log(spark, base_dir).select(*D.LOG_COLUMNS)
-    try:
-        earlier = spark.read.schema(G.RESULT_SCHEMA).parquet(results_dir)
-    except AnalysisException:
+    path = spark._jvm.org.apache.hadoop.fs.Path(results_dir)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return stored
+    earlier = spark.read.schema(G.RESULT_SCHEMA).parquet(results_dir)
     return stored.unionByName(earlier.withColumn("run_id", F.lit(None).cast("long")).select(*D.LOG_COLUMNS))
 
 
@@ -77,7 +78,7 @@ def run_generation(
     partitions: int = 8,
     max_attempts: int = G.MAX_ATTEMPTS,
     delay: float = G.RETRY_DELAY_SECONDS,
-    batches: int = 1,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Generate for ``prompts``, append every outcome to ``results_dir``, read it back.
 
@@ -105,7 +106,7 @@ def domain_narratives(
     partitions: int = 8,
     max_attempts: int = G.MAX_ATTEMPTS,
     delay: float = G.RETRY_DELAY_SECONDS,
-    batches: int = 1,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Generate stage for one month: a summary per profile row not yet described.
 
@@ -133,7 +134,7 @@ def monthly_run(
     partitions: int = 8,
     max_attempts: int = G.MAX_ATTEMPTS,
     delay: float = G.RETRY_DELAY_SECONDS,
-    batches: int = 1,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """The whole monthly job for one run date.
 
@@ -156,12 +157,11 @@ def monthly_run(
     rows = latest.join(revenue, latest["domain"] == revenue["_d"], "left").withColumn(
         "_rev", F.coalesce(F.col("_rev"), F.lit(0))
     )
-    export = f"{out}/exports/{period:%Y-%m}-descriptions.csv"
-    ordered = rows.orderBy(*export_order()).select("domain", "description")
-    if ordered.isEmpty():
+    ordered = rows.orderBy(*export_order()).select("domain", "description", export_name_of(F.lit(period)).alias("export_name"))
+    paths = publish(spark, ordered, f"{out}/exports")
+    if not paths:
         raise RuntimeError(f"no usable descriptions for {period}; the earlier export is kept")
-    write_csv(ordered, export)
-    written = read_csv(spark, export, EXPORT_SCHEMA)
+    written = read_csv(spark, paths[0], EXPORT_SCHEMA)
     summary = D.run_summary(stored.where(F.col("period") == F.lit(period)))
     exported = written.agg(F.count(F.lit(1)).alias("exported_rows")).withColumn("period", F.lit(period))
     return summary.join(exported, "period", "left")
@@ -205,7 +205,7 @@ def request_patterns(spark: SparkSession, base_dir: str, trial_only: bool) -> li
     """(run_id, period, pattern) of the job requests that carry a domain pattern.
 
     The request table is a small control table; its patterns are read once on the
-    driver (bounded by MAX_PATTERNS) and applied as literal expressions, so each
+    driver and applied as literal expressions, so each
     regular expression is compiled once per task instead of once per row.
     """
     r = read_run_requests(spark, base_dir).where(F.col("domain_pattern").isNotNull())
@@ -214,9 +214,7 @@ def request_patterns(spark: SparkSession, base_dir: str, trial_only: bool) -> li
     r = r.select(
         "run_id", reporting_period_of(F.col("run_date"), F.col("period_override")).alias("period"), "domain_pattern"
     )
-    rows = r.limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} domain patterns requested")
+    rows = r.collect()
     valid = {p: valid_pattern(spark, p) for p in {x.domain_pattern for x in rows}}
     return [(x.run_id, x.period, x.domain_pattern) for x in rows if valid[x.domain_pattern]]
 
