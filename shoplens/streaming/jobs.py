@@ -112,7 +112,7 @@ def refresh_on_arrival(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Recompute and replace the profiles of every month a data-file notice marks.
 
     Each batch of notices yields the set of marked months (manifests mark none); the
-    facts of those months are selected with a semi-join, profiled together, and
+    facts of those months alone are read, profiled together, and
     written with dynamic partition overwrite, so exactly those months are replaced.
     Repeated or replayed notices rewrite the same months with the same rows.
     """
@@ -122,8 +122,11 @@ def refresh_on_arrival(spark: SparkSession, base_dir: str, out_dir: str | None =
     categories = read_categories(spark, base_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.where(F.col("period").isNotNull()).select("period").distinct()
-        history = materialized(H.metrics_history(facts, categories, periods=marked))
+        # There are as many months as the calendar has; as literals they reach the scan.
+        marked = [r["period"] for r in batch.where(F.col("period").isNotNull()).select("period").distinct().collect()]
+        if not marked:
+            return
+        history = materialized(H.metrics_history(facts.where(F.col("date").isin(marked)), categories))
         write_profiles(profiles_history(history), table)
 
     for _ in range(1 + restarts):
