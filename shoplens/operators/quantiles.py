@@ -35,8 +35,8 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def _ranked(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
-    """Distinct values per group with the number of smaller ones (_before), their own number
+def ranked_values(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
+    """Distinct values (_v) per group with the number of smaller ones (_before), their own number
     (_count) and the group's (members). A group without values has one row with NULL."""
     counts = values.groupBy(*keys, F.col(value_col).cast(VALUE_TYPE).alias("_v")).agg(F.count(value_col).alias("_count"))
     rows = materialized(counts.sort(*keys, "_v").withColumn("_part", F.spark_partition_id()))
@@ -68,7 +68,7 @@ def exact_percentiles(
     (decimal(30,3)), members (bigint)``. NULL values are ignored; a group of only NULLs has
     NULL percentiles. Key columns may be NULL and a NULL key is one group.
     """
-    rows = _ranked(values, keys, value_col)
+    rows = ranked_values(values, keys, value_col)
     found = []
     for i, p in enumerate(probs):
         position = (F.col("members") - 1).cast("decimal(20,0)") * F.lit(Decimal(str(p)))

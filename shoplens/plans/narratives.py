@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import PySparkException
@@ -20,7 +21,7 @@ from shoplens.operators import history as H
 from shoplens.operators import metrics as M
 from shoplens.plans.monthly import DEFAULT_PERIOD, route_of, stored_metrics_of
 from shoplens.plans.storage import EXPORT_SCHEMA, export_order
-from shoplens.session import materialized, work_dir
+from shoplens.session import checkpoint_dir, materialized, work_dir
 from shoplens.sources.exports import publish, read_csv
 from shoplens.sources.tables import read_categories, read_facts, read_generation_log, read_run_requests
 
@@ -188,6 +189,30 @@ def monthly_run_for_request(
     return monthly_run(spark, base_dir, client_factory, request_run_date(spark, base_dir, run_id), **options)
 
 
+def finish_run(
+    spark: SparkSession, base_dir: str, client_factory: Callable[[], object], run_id: int, out_dir: str | None = None, **options
+) -> DataFrame:
+    """Finish the monthly run of one job request, also after it stopped halfway.
+
+    Only texts that no stored result has are requested. Each outcome is stored under the
+    run's id in the run's own folder, so starting the run again sends only what is missing,
+    without naming a folder. The completed month is published there as well. Returns the
+    month's descriptions with the run each stems from; ``fresh`` marks those of this run.
+    """
+    tables = hashlib.sha256(base_dir.encode()).hexdigest()[:12]
+    out = out_dir or f"{checkpoint_dir(spark)}/shoplens/run-{run_id}-{tables}"
+    run_date = request_run_date(spark, base_dir, run_id)
+    monthly_run(spark, base_dir, client_factory, run_date, out_dir=out, **options)
+    period = (run_date - dt.timedelta(days=1)).replace(day=1)
+    log = read_generation_log(spark, base_dir).select(*D.LOG_COLUMNS).withColumn("fresh", F.lit(False))
+    new = spark.read.schema(G.RESULT_SCHEMA).parquet(f"{out}/results").withColumn("run_id", F.lit(run_id).cast("long"))
+    stored = log.unionByName(new.select(*D.LOG_COLUMNS).withColumn("fresh", F.lit(True))).where(F.col("period") == F.lit(period))
+    texts = D.with_description(stored).where(D.usable(stored))
+    order = F.struct(D.newest_first().alias("t"), F.col("description").alias("d"), F.col("run_id").alias("r"))
+    best = F.min_by(F.struct("run_id", "fresh", "description"), order)
+    return texts.groupBy(*D.REQUEST_KEY).agg(best.alias("b")).select(*D.REQUEST_KEY, "b.run_id", "b.fresh", "b.description")
+
+
 def valid_pattern(spark: SparkSession, pattern: str) -> bool:
     """Whether a domain pattern compiles in Spark's (Java) regular-expression dialect.
 

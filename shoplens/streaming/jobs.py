@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import history as H
 from shoplens.plans.history import profiles_history, read_profiles, write_profiles
 from shoplens.session import materialized, work_dir
-from shoplens.sources import schemas
+from shoplens.sources import ingest, schemas
 from shoplens.sources.tables import conform, read_categories, read_facts, table_path
 
 
@@ -134,3 +134,23 @@ def refresh_on_arrival(spark: SparkSession, base_dir: str, out_dir: str | None =
         writer = notices.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{out}/_checkpoint")
         run_available(writer)
     return read_profiles(spark, table)
+
+
+def ingest_arrivals(spark: SparkSession, base_dir: str, out_dir: str | None = None, restarts: int = 1) -> DataFrame:
+    """Store the facts of each file when a notice announces it; return the stored facts.
+
+    A late file adds to its month. A file announced again replaces only its own rows, so
+    neither repeated notices nor a restart change the stored table.
+    """
+    out = out_dir or work_dir(spark, "arrivals")
+    facts = read_facts(spark, base_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        announced = batch.select(F.col("file_key").alias("source_file")).distinct()
+        rows = facts.join(announced, "source_file", "left_semi").select(*facts.columns)
+        ingest.store_facts(rows, f"{out}/facts", f"{out}/quarantine")
+
+    for _ in range(1 + restarts):
+        notices = stream_table(spark, base_dir, "fact_deliveries")
+        run_available(notices.writeStream.foreachBatch(store).option("checkpointLocation", f"{out}/_checkpoint"))
+    return ingest.read_stored_facts(spark, f"{out}/facts")
