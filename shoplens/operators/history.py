@@ -74,7 +74,8 @@ def _month_before(keys: list[str], column: str) -> Column:
 def monthly_growth(history: DataFrame) -> DataFrame:
     """Revenue change of each (domain, category) against the calendar month before.
 
-    A NULL domain or category is a value like any other.
+    A NULL domain or category is a value like any other. ``change_pct`` is NULL when the
+    revenue before is 0, or so small that the percentage has more than ten digits.
     """
     rows = history.select(
         "period", "domain", "category", "revenue",
@@ -84,7 +85,7 @@ def monthly_growth(history: DataFrame) -> DataFrame:
     change = (F.col("revenue") - F.col("prev_revenue")).cast("decimal(29,2)")
     hundredths = round_half_away_quotient((change * 100).cast("decimal(38,0)") * 10000,
                                           (F.col("prev_revenue") * 100).cast("decimal(38,0)"))
-    pct = (hundredths / F.lit(100)).cast("decimal(12,2)")
+    pct = (hundredths / F.lit(100)).try_cast("decimal(12,2)")
     return rows.select("period", "domain", "category", "revenue", "prev_revenue", change.alias("change"),
                        pct.alias("change_pct"))
 
