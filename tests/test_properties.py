@@ -6,8 +6,10 @@ in one Spark query, so the check stays fast.
 
 from decimal import ROUND_CEILING, ROUND_FLOOR, ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from shoplens.functions import bands, display, ratios
@@ -21,7 +23,7 @@ def half_away(q: Decimal, places: str) -> Decimal:
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(cents, counts, counts), min_size=1, max_size=60))
+@given(st.lists(st.tuples(cents, counts, counts).filter(lambda x: x[1] < 999_999 * max(1, x[2])), min_size=1, max_size=60))
 def test_ratios_match_exact_rounding(spark, rows):
     df = spark.createDataFrame([(str(r), t, s) for r, t, s in rows], "r string, t long, s long")
     got = df.select(
@@ -30,13 +32,17 @@ def test_ratios_match_exact_rounding(spark, rows):
     ).collect()
     for (r, t, s), g in zip(rows, got):
         want_cr = half_away(Decimal(100 * t) / Decimal(s), "0.01") if s else None
-        if want_cr is not None and abs(want_cr) >= Decimal("1e8"):
-            want_cr = None
         want_aov = half_away(r / Decimal(t), "0.01") if t else None
         assert g.cr == want_cr, (t, s)
         assert g.aov == want_aov, (r, t)
 
 
+def test_a_ratio_too_large_for_its_column_is_an_error(spark):
+    df = spark.createDataFrame([(10**6, 1)], "t long, s long")
+    with pytest.raises(ArithmeticException, match="100000000"):
+        df.select(ratios.conversion_rate(F.col("t"), F.col("s"))).collect()
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.integers(min_value=-10**9, max_value=10**9).map(lambda c: Decimal(c) / 100), min_size=1,
                 max_size=60))
