@@ -7,8 +7,12 @@ in the one with the smallest id; elsewhere, all sentences that such a run covers
 A run that recurs within a document stays where it occurs first.
 
 Sentences end at a full stop, question or exclamation mark before white space, and at line
-ends. One of more than ``PIECE_WORDS`` words counts as several, so that text without marks,
-lists and tables are covered too. Case (A-Z) and white space don't count.
+ends. One of more than ``SENTENCE_WORDS`` words counts as several, so that text without marks,
+lists and tables are covered too. It is divided before each word whose hash, taken with the
+next word, is the smallest within ``REACH`` words. That doesn't depend on where the sentence
+begins, so a passage is divided in the same places wherever it stands. Where words repeat and
+none is the smallest, every ``PIECE_WORDS`` words are a piece. Case (A-Z) and white space
+don't count.
 """
 
 from __future__ import annotations
@@ -24,12 +28,30 @@ from shoplens.llm.words import SPACED, Words, find_words, hash_ranges, mix, text
 
 RUN_SENTENCES = 3
 RUN_WORDS = 25
-PIECE_WORDS = 12
+SENTENCE_WORDS = 12
+REACH = 4
+PIECE_WORDS = 24
 
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[list(b".!?")] = True
 
 
+def _places(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, its place in its sentence and the length of that."""
+    begins = np.flatnonzero(opens)
+    lengths = np.diff(np.append(begins, len(opens)))
+    return np.arange(len(opens)) - np.repeat(begins, lengths), np.repeat(lengths, lengths)
+
+
+def _lows(hashes: np.ndarray) -> np.ndarray:
+    """Which words begin the smallest pair within ``REACH`` words, the first one of equals."""
+    top = np.iinfo(np.uint64).max
+    pairs = mix(hashes + np.uint64(31) * np.append(hashes[1:], np.uint64(0)))
+    padded = np.concatenate([np.full(REACH, top), pairs, np.full(REACH, top)])
+    near = np.lib.stride_tricks.sliding_window_view(padded, len(pairs))
+    return (pairs < near[:REACH].min(axis=0)) & (pairs <= near[REACH + 1:].min(axis=0))
+
+
 class Runs:
     """Sentences and runs of a block of texts."""
 
@@ -41,10 +63,11 @@ class Runs:
         opens = np.ones(n, dtype=bool)
         opens[1:] = _ENDS[words.data[words.end[:-1] - 1]] | (lines[words.start[1:]] > lines[words.end[:-1]])
         opens[words.first[:-1][words.counts > 0]] = True
-        begins = np.flatnonzero(opens)
-        place = np.arange(n) - np.repeat(begins, np.diff(np.append(begins, n)))
+        if n:
+            place, length = _places(opens)
+            opens |= _lows(words.hashes) & (place >= REACH) & (length > SENTENCE_WORDS)
         self.words = words
-        self.at = np.flatnonzero(place % PIECE_WORDS == 0)  # first word of each sentence
+        self.at = np.flatnonzero(_places(opens)[0] % PIECE_WORDS == 0)  # first word of each sentence
         self.first = np.searchsorted(self.at, words.first)  # first sentence of each text
         sums = np.append(self.at, n)  # words before each sentence
         text = np.repeat(np.arange(texts), np.diff(self.first))

@@ -103,6 +103,22 @@ def test_a_passage_repeated_within_a_document_stays_once(spark):
     assert found["text"] == f"{passage} Something else comes between the two."
 
 
+@pytest.mark.parametrize("marks", [True, False])
+def test_passages_are_found_within_any_text(spark, marks):
+    # Each passage of 55 words stands in two documents, at different distances from a full stop.
+    def words(seed, n):
+        text = prose(seed, n)
+        return text if marks else text.replace(".", "")
+
+    texts = []
+    for i in range(0, 120, 3):
+        passage = words(i, 55)
+        texts += [f"{words(i + 1, 20 + i)} {passage} {words(1000 + i, 30)}", f"{words(i + 2, 90 - i // 2)} {passage} {words(2000 + i, 40)}"]
+    found = {r["doc_id"]: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert all(found[i]["text"] == texts[i] for i in range(0, 80, 2))
+    assert all(25 <= found[i]["words_removed"] <= 55 for i in range(1, 80, 2))
+
+
 @pytest.mark.parametrize("job", [exact_duplicates, near_duplicates, remove_repeated_passages, drop_exact_duplicates, drop_near_duplicates])
 def test_empty_tables_and_odd_rows(spark, job):
     assert job(documents(spark).limit(0)).count() == 0
