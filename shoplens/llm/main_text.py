@@ -49,11 +49,25 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.hidden = ["html"], [0], [False]
+        self.in_main = [False]
         self.pieces: list[tuple[int, str | None]] = []  # element and text; None between blocks
         self.stack = [0]
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` like a browser, whatever it says."""
+        return self.parse_bogus_comment(i, report)
+
+    def parse_bogus_comment(self, i: int, report: int = 1) -> int:
+        end = super().parse_bogus_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment without an end hides the rest of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             ends, scope = CLOSES.get(tag, ({"p"}, SCOPE))
@@ -72,13 +86,14 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        inside_main = any(self.tags[i] in MAIN for i in self.stack)
+        inside_main = self.in_main[self.stack[-1]]
         marks = HIDDEN_NAMES.intersection(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body", *MAIN) else set()
         hidden = tag in HIDDEN or bool(marks)
         # The heading of an article may stand in a header of its own.
         if inside_main and (tag == "header" or tag not in HIDDEN) and marks <= {"header"}:
             hidden = False
         self.tags.append(tag)
+        self.in_main.append(inside_main or tag in MAIN)
         self.parents.append(self.stack[-1])
         self.hidden.append(hidden or any(k == "hidden" for k, _ in attrs))
         self.stack.append(len(self.tags) - 1)
@@ -136,11 +151,11 @@ def main_text(html: str | None) -> str:
         if page.parents[i] in children:
             children[page.parents[i]].append(i)
     chosen = path.pop()
+    with_text = {i for i, text in page.pieces if text and text.strip()}
     threshold = next((density[i] for i in reversed(path) if page.tags[i] == "body"), density[0])
     while path and page.tags[chosen] not in MAIN:
         aside = [i for i in children[chosen] if i != path[-1] and chars[i]]
-        own = any(i == chosen and text and text.strip() for i, text in page.pieces)
-        if own or any(density[i] >= threshold or page.tags[i] in ("h1", "h2", "h3") for i in aside):
+        if chosen in with_text or any(density[i] >= threshold or page.tags[i] in ("h1", "h2", "h3") for i in aside):
             break
         chosen = path.pop()
 

@@ -64,6 +64,13 @@ def test_main_text_without_an_article_element():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
 
 
+def test_broken_markup_is_left_out():
+    # Sections and comments that no browser shows, made up for the test.
+    page = "<p>One<![ x ]><p>Two<![if !IE]> and<![endif]><!-- more --> three<![other[ y ]]><p>Four<!-- never closed <p>Five"
+    assert main_text(page) == "One\nTwo and three\nFour"
+    assert main_text("<p>a<![") == main_text("<p>a<!--") == "a"
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a", "old"), (None, None, None, None)], "page_id long, url string, html string, text string")
     found = extract_main_text(pages)
