@@ -108,7 +108,7 @@ def find_leaks(
     words; a benchmark without words hits nothing; items that share an id count as one.
     """
     keep = [c for c in keep if c not in ("leak_items", "leak_spans", "n_words", "n_hit")]
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")).where("text != ''")
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")).where("text != ''").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)

@@ -81,17 +81,19 @@ def _clusters(rows: np.ndarray, k: int) -> np.ndarray:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Fit the centroids on about ``sample`` texts of each language, chosen by their hash.
 
-    Rows without text or language are left out. The sample bounds what reaches the Spark
-    driver: a vector of ``FEATURES`` numbers for each text. Languages are ordered by
+    Rows without text or language are left out, and copies of a text count once, however many
+    there are. So the sample bounds what reaches the Spark driver: a vector of ``FEATURES``
+    numbers for each text. Languages are ordered by
     frequency, so that a text without any feature has the most common one.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("text != '' AND lang IS NOT NULL")
-    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counted = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")).collect()
+    totals = {r["lang"]: r["rows"] for r in counted}
     if not totals:
         return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32))
-    # A share of the hashes, a little more than needed so that small languages keep enough.
-    share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, sample / n))])
+    # The same share of the hashes is the same share of the distinct texts.
+    share = F.create_map(*[F.lit(x) for r in counted for x in (r["lang"], min(1.0, sample / r["texts"]))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1_000_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +102,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                 packed = pa.array([c.tobytes() for c in np.log1p(counts).astype(np.float16)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch["lang"].slice(row, len(counts)), packed], names=["lang", "counts"])
 
-    chosen = rows.where(place < share[F.col("lang")]).mapInArrow(run, "lang string, counts binary").toArrow()
+    chosen = rows.where(place < share[F.col("lang")]).distinct().mapInArrow(run, "lang string, counts binary").toArrow()
     langs = np.array(chosen["lang"].to_pylist(), dtype=object)
     counts = np.frombuffer(b"".join(chosen["counts"].to_pylist()), dtype=np.float16).reshape(-1, FEATURES).astype(np.float32)
     order = np.lexsort((counts @ np.arange(FEATURES, dtype=np.float32), langs.astype(str)))
