@@ -123,6 +123,23 @@ def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
+def _star_jobs(stars: DataFrame) -> DataFrame:
+    """Deal the pairs (id, first) to jobs of about ``PAIRS_PER_TASK`` pairs.
+
+    Jobs are the cells of a grid over both ids, so that a set is needed by few jobs. A first
+    member with so many partners that it would overfill its cells has them split further.
+    """
+    side = max(1, round((stars.count() / PAIRS_PER_TASK) ** 0.5))
+    row, column = F.pmod(F.xxhash64("id"), F.lit(side)), F.pmod(F.xxhash64("first"), F.lit(side))
+    full = side * PAIRS_PER_TASK
+    # At most ``side`` first members are that common.
+    common = stars.groupBy("first").count().where(F.col("count") > full)
+    common = materialized(common.select("first", F.ceil(F.col("count") / full).alias("splits")))
+    part = F.pmod(F.xxhash64("id", F.lit(1)), F.coalesce("splits", F.lit(1)))
+    dealt = stars.join(common, "first", "left").select("id", "first", F.xxhash64(row, column, part).alias("job"))
+    return dealt.groupBy("job").agg(F.collect_list("id").alias("left"), F.collect_list("first").alias("right"))
+
+
 def _confirm(percent: int):
     """Keep the pairs of a job whose full sets are similar enough."""
 
@@ -262,10 +279,7 @@ def near_duplicates(
         texts.join(candidates, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, set binary")
     )
     stars = materialized(members.where("id != first").select("id", "first").distinct())
-    side = max(1, round((stars.count() / PAIRS_PER_TASK) ** 0.5))
-    cell = F.pmod(F.xxhash64("id"), F.lit(side)) * side + F.pmod(F.xxhash64("first"), F.lit(side))
-    jobs = stars.groupBy(cell.alias("job")).agg(F.collect_list("id").alias("left"), F.collect_list("first").alias("right"))
-    links = materialized(confirmed(jobs, sets, percent))
+    links = materialized(confirmed(_star_jobs(stars), sets, percent))
     components = materialized(connected_components(links))
 
     jobs = materialized(_apart(members, components, classes, percent))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shoplens.llm import near_duplicates as near_duplicates_module
 from shoplens.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from shoplens.llm.graph import connected_components
 from shoplens.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -123,3 +124,11 @@ def test_passages_are_found_within_any_text(spark, marks):
 def test_empty_tables_and_odd_rows(spark, job):
     assert job(documents(spark).limit(0)).count() == 0
     assert job(documents(spark)).count() <= len(odd_texts())
+
+
+def test_a_common_first_member_is_dealt_to_many_jobs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "PAIRS_PER_TASK", 20)
+    pairs = [(i, 0) for i in range(1, 3001)] + [(i, i - 1) for i in range(5001, 6001, 2)]
+    jobs = near_duplicates_module._star_jobs(spark.createDataFrame(pairs, "id long, first long")).collect()
+    assert sorted(p for j in jobs for p in zip(j["left"], j["right"])) == sorted(pairs)
+    assert max(len(j["left"]) for j in jobs) < 100
