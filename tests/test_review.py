@@ -1,13 +1,15 @@
 """Findings for reviewers on small made-up tables, with expected values worked out by hand."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from shoplens.operators import descriptions as D
 from shoplens.operators import review as R
 from shoplens.plans import narratives, results, review
-from shoplens.sources.tables import read_deliveries, read_facts
+from shoplens.sources.tables import read_deliveries, read_facts, read_generation_log
 from shoplens.streaming.jobs import ingest_arrivals
 from tests.support import data_dir
 
@@ -91,3 +93,35 @@ def test_a_finished_run_sends_nothing_again(spark, tmp_path):
     again = narratives.finish_run(spark, base, client, run, out_dir=str(tmp_path / "run"), delay=0.0)
     assert sorted(map(repr, again.collect())) == rows and len(open(log).readlines()) == calls
     assert review.check_quoted_figures(spark, base).columns[-1] == "supported"
+
+
+def test_texts_that_say_nearly_the_same(spark):
+    sep, oct_ = dt.date(2023, 9, 1), dt.date(2023, 10, 1)
+    rows = [
+        (sep, "a.example", "x", "One two three four five."), (sep, "a.example", None, "one TWO, three - four five"),
+        (sep, "b.example", "x", "One two b.example three four six"), (sep, "c.example", "x", "one two three other words here"),
+        (sep, None, "x", "one two"), (sep, "d.example", "x", ""), (oct_, "a.example", "x", "One two three four five"),
+    ]
+    texts = spark.createDataFrame(rows, "period date, domain string, category string, description string")
+    found = sorted((tuple(r)[1:] for r in R.similar_texts(texts).where(F.col("period") == sep).collect()), key=str)
+    # "one two three" and "two three four" are two of four phrases.
+    assert found == [("a.example", "x", "b.example", "x", 0.5), ("a.example", None, "a.example", "x", 1.0), ("a.example", None, "b.example", "x", 0.5)]
+    assert R.similar_texts(texts).count() == 3
+    assert R.similar_texts(texts.limit(0)).isEmpty()
+
+
+def test_similar_texts_match_brute_force(spark):
+    rows = D.latest_descriptions(read_generation_log(spark, data_dir("sf0.001"))).collect()
+    own = {}
+    for r in rows:
+        words = re.findall(r"[^\W_]+", r.description.replace(r.domain or "\0", " "))
+        words = [w.lower() for w in words]
+        own[r.period, r.domain, r.category] = {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+    expected = {}
+    keys = sorted(own, key=lambda k: (k[0], k[1] or "", k[2] is not None, k[2] or ""))
+    for i, a in enumerate(keys):
+        for b in keys[i + 1:]:
+            if a[0] == b[0] and own[a] and 2 * len(own[a] & own[b]) >= len(own[a] | own[b]):
+                expected[*a, *b[1:]] = len(own[a] & own[b]) / len(own[a] | own[b])
+    found = review.near_duplicate_descriptions(spark, data_dir("sf0.001")).collect()
+    assert len(found) == len(expected) and {tuple(r)[:5]: r.similarity for r in found} == expected
