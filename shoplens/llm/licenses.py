@@ -8,6 +8,10 @@ they agree in any bin that the template uses. A shingle of the template loses it
 of the window's n others with a chance of n / 256 at most, so a template of three shingles
 escapes a window of 16 words once in 4,000 times, and a longer one more rarely. The shingles
 of window and candidate are then compared one by one.
+
+Licenses of a family differ in a word or two. So a passage must also hold what tells the
+template from each similar one of another name, and where a longer template goes on, as in
+"version 3 or later", the passage is only the longer one's.
 """
 
 from __future__ import annotations
@@ -25,24 +29,42 @@ SHINGLE = 3
 BINS = 128
 STEP = 8  # shingles in half of the shortest window
 CONTAINED = 0.8
+SIMILAR = 0.5  # share of a template's shingles that a similar one has
 
 # SPDX identifier and a text by which a work is put under that license.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    # The opening words are the same in both; in the shorter one, the disclaimer follows the second clause.
+    ("BSD-2-Clause", "in the documentation and/or other materials provided with the distribution. This software is provided by"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 ]
+for _name, _title, _versions in [
+    ("GPL-2.0", "GNU General Public License", ["2", "2.0"]),
+    ("GPL-3.0", "GNU General Public License", ["3", "3.0"]),
+    ("LGPL-2.1", "GNU Lesser General Public License", ["2.1"]),
+    ("LGPL-3.0", "GNU Lesser General Public License", ["3", "3.0"]),
+    ("AGPL-3.0", "GNU Affero General Public License", ["3", "3.0"]),
+]:
+    _published = f"under the terms of the {_title} as published by the Free Software Foundation"
+    TEMPLATES += [
+        (_name, f"licensed under the {_title}, version {_versions[0]}"),
+        (_name, f"{_published}, version {_versions[0]} of the License"),
+        (f"{_name}-or-later", f"{_published}, either version {_versions[0]} of the License, or (at your option) any later version"),
+    ]
+    for _later in ("or later", "or any later version", "or (at your option) any later version"):
+        TEMPLATES += [(f"{_name}-or-later", f"licensed under the {_title}, version {v} {_later}") for v in _versions]
+for _short, _long in [
+    ("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"),
+    ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives"),
+]:
+    TEMPLATES += [
+        (f"CC-{_short}-4.0", f"Licensed under CC {_short} 4.0."),
+        (f"CC-{_short}-4.0", f"This work is licensed under a Creative Commons Attribution{_long} 4.0 International License."),
+    ]
 
 
 def _shingles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -56,14 +78,48 @@ class Matcher:
 
     def __init__(self, templates: list[tuple[str, str]]) -> None:
         self.names = [name for name, _ in templates]
-        self.sets: list[np.ndarray] = []
+        runs: list[np.ndarray] = []
         for _, n, text, hashes in _shingles(pa.array([t for _, t in templates])):
-            self.sets += [np.unique(hashes[text == i]) for i in range(n)]
+            runs += [hashes[text == i] for i in range(n)]
+        self.sets = [np.unique(r) for r in runs]
+        self.last = [r[-1:] for r in runs]
+        # For each template, what similar ones lack, and how longer ones go on after it.
+        self.telling: list[list[np.ndarray]] = [[] for _ in runs]
+        self.longer: list[list[np.ndarray]] = [[] for _ in runs]
+        for t, own in enumerate(self.sets):
+            for other, run in enumerate(runs):
+                shared = np.isin(own, run)
+                if self.names[other] == self.names[t] or not len(own) or shared.mean() < SIMILAR:
+                    continue
+                if not shared.all():
+                    self.telling[t].append(own[~shared])
+                elif len(rest := run[np.flatnonzero(run == self.last[t])[0] + 1:]):
+                    self.longer[t].append(rest)
         self.spans = np.array([len(s) for s in self.sets])
         self.bins = np.full((len(templates), BINS), np.iinfo(np.uint64).max, dtype=np.uint64)
         for i, s in enumerate(self.sets):
             np.minimum.at(self.bins[i], s & np.uint64(BINS - 1), s)
 
+    def share(self, t: int, hashes: np.ndarray, start: int, end: int, stop: int) -> float:
+        """The largest share of template t in a passage about as long, from start to end; 0 if it is another's.
+
+        The text ends at ``stop``.
+        """
+        best = 0.0
+        length = self.spans[t] + max(SHINGLE, self.spans[t] // 2)
+        for a in start + np.flatnonzero(np.isin(hashes[start:end], self.sets[t])):
+            passage = hashes[a:min(a + length, stop)]
+            share = float(np.isin(self.sets[t], passage).mean())
+            if share < CONTAINED or share <= best or any(np.isin(x, passage).mean() < CONTAINED for x in self.telling[t]):
+                continue
+            after = a + 1 + np.flatnonzero(passage == self.last[t])[:1]
+            if len(after) and any(np.array_equal(hashes[after[0]:min(after[0] + len(x), stop)], x) for x in self.longer[t]):
+                continue
+            best = share
+            if best == 1:
+                break
+        return best
+
     def find(self, n: int, text: np.ndarray, hashes: np.ndarray) -> dict[tuple[int, str], float]:
         """(text, license) of every match, with the largest share of a template's shingles."""
         found: dict[tuple[int, str], float] = {}
@@ -88,11 +144,11 @@ class Matcher:
             for t in sized:
                 used = np.flatnonzero(self.bins[t] != none)
                 for w in np.flatnonzero((window[:, used] == self.bins[t, used]).any(axis=1)):
-                    end = min(start[w] + 2 * half, first[of[w]] + counts[of[w]])
-                    share = np.isin(self.sets[t], hashes[start[w]:end]).mean()
-                    if share >= CONTAINED:
+                    stop = first[of[w]] + counts[of[w]]
+                    end = min(start[w] + 2 * half, stop)
+                    if np.isin(self.sets[t], hashes[start[w]:end]).mean() >= CONTAINED and (share := self.share(t, hashes, start[w], end, stop)):
                         key = (int(of[w]), self.names[t])
-                        found[key] = max(found.get(key, 0.0), float(share))
+                        found[key] = max(found.get(key, 0.0), share)
             if half >= self.spans.max():
                 return found
             # Two steps make one of the next level.
@@ -104,7 +160,7 @@ class Matcher:
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per document: id, licenses (names, sorted) and coverage.
 
-    ``coverage`` holds, for each license, the largest share of a template that one window
+    ``coverage`` holds, for each license, the largest share of a template that one passage
     contains, ``CONTAINED`` at least. A document without license texts, or with a NULL or empty
     text, has two empty lists. Other columns are ignored.
     """

@@ -91,6 +91,34 @@ def test_every_license_template_is_found_anywhere_in_a_text(spark):
     assert find_licenses(documents(spark).limit(0)).isEmpty()
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    commons = "This work is licensed under a Creative Commons Attribution{} International License."
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+    in the documentation and/or other materials provided with the distribution.{}
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+    third = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+    derived from this software without specific prior written permission."""
+    short = "It is licensed under the GNU General Public License, version "
+    expected = [
+        (short + "3.", ["GPL-3.0"]), (short + "2.", ["GPL-2.0"]), (short + "1.", []),
+        (short + "3 or later.", ["GPL-3.0-or-later"]), (short + "2.0 or later.", ["GPL-2.0-or-later"]),
+        (f"{short}3 or later. {short}3.", ["GPL-3.0", "GPL-3.0-or-later"]), (short + "3 or the MIT License.", ["GPL-3.0"]),
+        (gnu.format("General", 2), ["GPL-2.0-or-later"]), (gnu.format("General", 3), ["GPL-3.0-or-later"]),
+        (gnu.format("Lesser General", 2.1), ["LGPL-2.1-or-later"]), (gnu.format("Affero General", 3), ["AGPL-3.0-or-later"]),
+        (gnu.format("General", 2) + " " + gnu.format("Lesser General", 3), ["GPL-2.0-or-later", "LGPL-3.0-or-later"]),
+        (commons.format(" 4.0"), ["CC-BY-4.0"]), (commons.format("-ShareAlike 4.0"), ["CC-BY-SA-4.0"]),
+        (commons.format("-NonCommercial-NoDerivatives 4.0"), ["CC-BY-NC-ND-4.0"]), (commons.format(" 3.0"), []),
+        (bsd.format(""), ["BSD-2-Clause"]), (bsd.format(third), ["BSD-3-Clause"]),
+    ]
+    texts = [f"{prose(i, 5 * i)} {text} {prose(i + 50, 40)}" for i, (text, _) in enumerate(expected)]
+    texts += [text for text, _ in expected]
+    found = {r["doc_id"]: r["licenses"] for r in find_licenses(documents(spark, texts)).collect()}
+    assert found == dict(enumerate([names for _, names in expected] * 2))
+
+
 def test_languages_of_held_out_texts(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
