@@ -5,12 +5,16 @@ TF-IDF and scaled to length 1; letters count in lower case, anything but letters
 The labelled texts of each language are grouped into ``CENTROIDS`` clusters, as one language
 can have several kinds of text. A text has the language of the centroid with the largest
 cosine, and is rejected when even that is far away.
+
+How far is learned as well: the labelled texts of each language are halved, and each half is
+compared with centroids of the other. The more different features a text has, the larger is
+the cosine of a text in a known language, so there is a limit for each range of that number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +26,13 @@ from shoplens.llm.words import text_blocks
 FEATURES = 4096
 CENTROIDS = 3
 SAMPLE = 500  # labelled texts per language from which the centroids are fitted
-REJECT_BELOW = 0.03
+REJECT_BELOW = 0.03  # for texts shorter than those from which limits are learned
+LIMIT_TEXTS = 20  # labelled texts from which a limit is learned, at least
+LIMIT_SHARE = 0.5  # of the cosine that 19 of 20 of them reach in every language
 UNKNOWN = "und"
 
+_RANGES = FEATURES.bit_length() + 1
+
 _LETTERS = np.full(256, ord(" "), dtype=np.uint32)
 _LETTERS[ord("a"):ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _LETTERS[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -50,11 +58,16 @@ def vectors(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 @dataclass
 class LanguageModel:
-    """Centroids of unit length, the language of each, and the weight of each feature."""
+    """Centroids of unit length, the language of each, the weight of each feature, and limits.
+
+    A text with 2^(i-1) to 2^i - 1 different features is of no known language if its cosine is
+    below ``limits[i]``.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
+    limits: np.ndarray = field(default_factory=lambda: np.full(_RANGES, REJECT_BELOW))
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the index of the nearest centroid and its cosine."""
@@ -78,6 +91,38 @@ def _clusters(rows: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
+def _range(counts: np.ndarray) -> np.ndarray:
+    """For each text, the bits of its number of different features."""
+    return np.frexp((counts > 0).sum(axis=1).astype(np.float64))[1]
+
+
+def _limits(rows: np.ndarray, langs: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """The limit for each range, from the cosines of texts to centroids that were fitted without them."""
+    half = np.zeros(len(rows), dtype=int)
+    known = np.zeros(len(rows), dtype=bool)
+    for lang in set(langs):
+        own = np.flatnonzero(langs == lang)
+        half[own] = np.arange(len(own)) % 2
+        known[own] = len(own) > 1
+    cosines = np.zeros(len(rows))
+    for i in (0, 1):
+        if (known & (half == i)).any():
+            centres = np.vstack([_clusters(rows[(langs == lang) & (half != i)], CENTROIDS) for lang in sorted(set(langs[known]))])
+            cosines[half == i] = (rows[half == i] @ centres.T).max(axis=1)
+    limits = np.full(_RANGES, REJECT_BELOW)
+    # From the longest texts on, each limit holds for as many ranges as it takes to have enough
+    # texts; a shorter text never has a higher one.
+    top, lowest = _RANGES, 1.0
+    for i in range(_RANGES - 1, -1, -1):
+        near = known & (ranges >= i) & (ranges < top)
+        if near.sum() >= LIMIT_TEXTS:
+            reached = [np.quantile(cosines[near & (langs == lang)], 0.05, method="lower") for lang in set(langs[near])]
+            lowest = min(lowest, LIMIT_SHARE * float(min(reached)))
+            limits[i:top] = max(lowest, REJECT_BELOW)
+            top = i
+    return limits
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Fit the centroids on about ``sample`` texts of each language, chosen by their hash.
 
@@ -115,15 +160,15 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
             found = _clusters(rows_of[langs == lang], CENTROIDS)
             names += [lang] * len(found)
             centres.append(found)
-    return LanguageModel(names, np.vstack(centres).astype(np.float32), weights)
+    return LanguageModel(names, np.vstack(centres).astype(np.float32), weights, _limits(rows_of, langs, _range(counts)))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", reject_below: float = REJECT_BELOW) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", reject_below: float | None = None) -> DataFrame:
     """The columns of ``docs`` but the text, with lang_pred, score and rejected added.
 
     ``score`` is the cosine to the nearest centroid, 0 to 1. ``rejected`` marks texts of no known
-    language: those below ``reject_below``, and those that are NULL or have no letter, whose
-    language is ``und`` and whose score is 0. A column with an added name is replaced.
+    language: those below the model's limit, or ``reject_below`` if given, and those that are NULL or
+    have no letter, whose language is ``und`` and whose score is 0. A column with an added name is replaced.
     """
     added = ["lang_pred", "score", "rejected"]
     row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in (text_col, *added)]).alias("row")
@@ -140,8 +185,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 best, score = model.nearest(counts) if model.languages else (np.zeros(len(counts), int), np.zeros(len(counts)))
                 names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
                 score = np.where(known, score, 0.0)
+                limit = model.limits[_range(counts)] if reject_below is None else reject_below
                 yield pa.RecordBatch.from_arrays(
-                    [part["row"], pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(~known | (score < reject_below))],
+                    [part["row"], pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(~known | (score < limit))],
                     names=["row", *added],
                 )
 

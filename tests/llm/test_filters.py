@@ -127,6 +127,24 @@ def test_languages_of_held_out_texts(spark):
     assert right > 0.97
 
 
+def test_texts_in_an_unseen_language_are_rejected(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    foreign = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。",
+        prose(4, 600),
+    ]
+    assert drop_unknown_languages(documents(spark, foreign), model).isEmpty()
+    known = identify_languages(docs.where(held_out).where("lang IS NOT NULL"), model)
+    assert known.where("rejected").count() <= 0.005 * known.count()
+    short = documents(spark, ["The.", "Und der.", "De la."])
+    assert drop_unknown_languages(short, model).count() == 3
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = documents(spark)
     model = fit_languages(docs)
