@@ -6,7 +6,9 @@ children have the largest sum of densities lies in the main text. From the page'
 path towards it is followed as long as all that is left aside is sparser than the body as a
 whole, so that text in several sections stays together.
 
-Elements that are no main text by their tag, class or id are left out beforehand.
+Elements that are no main text by their tag, class or id are left out beforehand. A name alone
+doesn't hide an element with a large part of the page's text, nor a section about what the name
+says, such as "share-prices".
 """
 
 from __future__ import annotations
@@ -33,6 +35,16 @@ HIDDEN_NAMES = frozenset(
     "pagination popup promo promoted related replies respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+# Names that can also be what a section is about, when joined to a word that is no part of a page.
+TOPICS = frozenset("header menu related search share sharing skip social".split())
+PARTS = frozenset(
+    "area article articles bar bottom box block button buttons container content field form group icon icons inner input item items left "
+    "link links list main media news outer page pages panel post posts primary products right row section site stories story "
+    "this to top topics wrap wrapper".split()
+)
+STATES = frozenset("has hide no show with without".split())  # "has-sidebar" is said of what is beside a sidebar
+REMARKS = frozenset("comment comments disqus replies respond".split())  # can be longer than the article
+LARGE, LARGE_REMARKS = 0.5, 0.9  # share of the page's text outside links
 MAIN = frozenset(["article", "main"])
 # An element of the key ends an open one of the value, up to an element of the second set.
 CLOSES = {
@@ -43,12 +55,24 @@ CLOSES = {
 SCOPE = frozenset(["body", "html", "div", "section", "article", "main", "td", "th", "li", "table", "button", "blockquote", "aside", "header", "footer", "nav", "form"])
 
 
+def hiding_names(names: str) -> set[str]:
+    """The words of classes, ids and roles that mark an element as no main text."""
+    found: set[str] = set()
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        marks = HIDDEN_NAMES.intersection(words)
+        if marks and words[0] not in STATES and not (marks <= TOPICS and set(words) - marks - PARTS):
+            found |= marks
+    return found
+
+
 class Page(HTMLParser):
     """The elements of a page in order, each with its parent, and its pieces of text."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.hidden = ["html"], [0], [False]
+        self.named = [0.0]  # share of the page's text from which on a name doesn't hide the element; 0 without such a name
         self.in_main = [False]
         self.pieces: list[tuple[int, str | None]] = []  # element and text; None between blocks
         self.stack = [0]
@@ -87,15 +111,16 @@ class Page(HTMLParser):
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         inside_main = self.in_main[self.stack[-1]]
-        marks = HIDDEN_NAMES.intersection(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body", *MAIN) else set()
-        hidden = tag in HIDDEN or bool(marks)
+        marks = hiding_names(names) if names and tag not in ("html", "body", *MAIN) else set()
+        hidden = tag in HIDDEN
         # The heading of an article may stand in a header of its own.
         if inside_main and (tag == "header" or tag not in HIDDEN) and marks <= {"header"}:
-            hidden = False
+            hidden, marks = False, set()
         self.tags.append(tag)
         self.in_main.append(inside_main or tag in MAIN)
         self.parents.append(self.stack[-1])
         self.hidden.append(hidden or any(k == "hidden" for k, _ in attrs))
+        self.named.append((LARGE_REMARKS if marks & REMARKS else LARGE) if marks else 0.0)
         self.stack.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -113,6 +138,17 @@ class Page(HTMLParser):
         self.pieces.append((self.stack[-1], data))
 
 
+def visible_chars(page: Page, link: list[bool], in_links: bool) -> list[int]:
+    """For each element, the characters it contains in links or outside them."""
+    chars = [0] * len(page.tags)
+    for i, text in page.pieces:
+        if text and not page.hidden[i] and link[i] == in_links:
+            chars[i] += len(text.strip())
+    for i in range(len(chars) - 1, 0, -1):
+        chars[page.parents[i]] += chars[i]
+    return chars
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, a line for each block; empty if there is none."""
     if not html:
@@ -124,18 +160,19 @@ def main_text(html: str | None) -> str:
         if page.tags[i] in MAIN:
             up = page.parents[i]
             while up:
-                page.hidden[up] = False
+                page.hidden[up], page.named[up] = False, 0.0
                 up = page.parents[up]
     link = [False] * n
     for i in range(1, n):
         page.hidden[i] |= page.hidden[page.parents[i]]
         link[i] = page.tags[i] == "a" or link[page.parents[i]]
-    chars, tags = [0] * n, [0 if h else 1 for h in page.hidden]
-    for i, text in page.pieces:
-        if text and not page.hidden[i] and not link[i]:
-            chars[i] += len(text.strip())
+    if any(page.named):
+        chars = visible_chars(page, link, False)
+        for i in range(1, n):
+            page.hidden[i] |= page.hidden[page.parents[i]] or 0 < page.named[i] and chars[i] <= page.named[i] * chars[0]
+    chars = visible_chars(page, link, False)
+    tags = [0 if h else 1 for h in page.hidden]
     for i in range(n - 1, 0, -1):
-        chars[page.parents[i]] += chars[i]
         tags[page.parents[i]] += tags[i]
     density = [c / t if t else 0.0 for c, t in zip(chars, tags)]
     sums = [0.0] * n

@@ -64,6 +64,18 @@ def test_main_text_without_an_article_element():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
 
 
+def test_a_name_does_not_hide_the_text_of_a_page():
+    a, b = "A long text about the matter of this page. " * 5, "More of the same text, in a section of its own. " * 3
+    lines = f"{a.strip()}\n{b.strip()}"
+    for name in ("content has-sidebar", "content sidebar-layout", "page no-comments", "banner"):
+        assert main_text(f"<body><div class='{name}'><p>{a}</p><p>{b}</p></div><div class=ad>Buy now</div></body>") == lines
+    for name in ("related-work", "share-prices", "social-history"):
+        assert main_text(f"<article><p>{a}</p><section id={name}><p>{b}</p></section></article>") == lines
+    for name in ("related-posts", "share-buttons", "social", "comments", "skip-link", "newsletter-box"):
+        assert main_text(f"<article><p>{a}</p><section id={name}><p>{b}</p></section></article>") == a.strip()
+    assert main_text(f"<article><p>{b}</p><div class=comments><p>{a}</p></div></article>") == b.strip()
+
+
 def test_broken_markup_is_left_out():
     # Sections and comments that no browser shows, made up for the test.
     page = "<p>One<![ x ]><p>Two<![if !IE]> and<![endif]><!-- more --> three<![other[ y ]]><p>Four<!-- never closed <p>Five"
