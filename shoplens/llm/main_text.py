@@ -3,8 +3,9 @@
 Menus, link lists and notices have few characters outside links for each tag, running text
 has many. Each element's density is that ratio over all it contains. The element whose
 children have the largest sum of densities lies in the main text. From the page's body, the
-path towards it is followed as long as all that is left aside is sparser than the body as a
-whole, so that text in several sections stays together.
+path towards it is followed as long as all that is left aside is mostly links, so that a short
+introduction, a list and text in several sections stay together. Where the path ends, link
+lists before the first text are left out.
 
 Elements that are no main text by their tag, class or id are left out beforehand. A name alone
 doesn't hide an element with a large part of the page's text, nor a section about what the name
@@ -189,12 +190,19 @@ def main_text(html: str | None) -> str:
             children[page.parents[i]].append(i)
     chosen = path.pop()
     with_text = {i for i, text in page.pieces if text and text.strip()}
-    threshold = next((density[i] for i in reversed(path) if page.tags[i] == "body"), density[0])
+    in_links = visible_chars(page, link, True)
     while path and page.tags[chosen] not in MAIN:
         aside = [i for i in children[chosen] if i != path[-1] and chars[i]]
-        if chosen in with_text or any(density[i] >= threshold or page.tags[i] in ("h1", "h2", "h3") for i in aside):
+        if chosen in with_text or any(chars[i] >= in_links[i] or page.tags[i] in ("h1", "h2", "h3") for i in aside):
             break
         chosen = path.pop()
+    if path and page.tags[chosen] not in MAIN and chosen not in with_text:
+        for i in children[chosen]:
+            if i == path[-1] or chars[i] and chars[i] >= in_links[i] or page.tags[i] in ("h1", "h2", "h3"):
+                break
+            page.hidden[i] = True
+        for i in range(1, n):
+            page.hidden[i] |= page.hidden[page.parents[i]]
 
     inside = [i == chosen for i in range(n)]
     for i in range(1, n):

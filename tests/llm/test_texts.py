@@ -76,6 +76,16 @@ def test_a_name_does_not_hide_the_text_of_a_page():
     assert main_text(f"<article><p>{b}</p><div class=comments><p>{a}</p></div></article>") == b.strip()
 
 
+def test_short_text_beside_the_longest_section_stays():
+    long = "A long paragraph with the most of what this page says. " * 8
+    menu = "<ul><li><a href=1>First page</a><li><a href=2>Second page</a></ul>"
+    body = f"<p>Short intro.</p><div><p>{long}</p><p>{long}</p></div><ul><li>One<li>Two</ul>"
+    lines = "\n".join(["Short intro.", long.strip(), long.strip(), "One", "Two"])
+    assert main_text(f"<div>{body}</div>") == lines
+    assert main_text(f"<body><div>{menu}</div><div>{body}</div><div>{menu}</div></body>") == lines
+    assert main_text(f"<body>{menu}{body}</body>") == lines
+
+
 def test_broken_markup_is_left_out():
     # Sections and comments that no browser shows, made up for the test.
     page = "<p>One<![ x ]><p>Two<![if !IE]> and<![endif]><!-- more --> three<![other[ y ]]><p>Four<!-- never closed <p>Five"
