@@ -29,7 +29,7 @@ from shoplens.llm.words import SPACED, Words, find_words, hash_ranges, mix, text
 RUN_SENTENCES = 3
 RUN_WORDS = 25
 SENTENCE_WORDS = 12
-REACH = 4
+REACH = 2  # with more, pieces get so long that some passages of 50 words hold no whole run
 PIECE_WORDS = 24
 
 _ENDS = np.zeros(256, dtype=bool)

@@ -120,6 +120,20 @@ def test_passages_are_found_within_any_text(spark, marks):
     assert all(25 <= found[i]["words_removed"] <= 55 for i in range(1, 80, 2))
 
 
+def test_no_passage_of_51_words_without_full_stops_is_missed(spark):
+    r = random.Random(5)
+
+    def words(n):
+        return " ".join(f"w{r.randrange(5000)}" for _ in range(n))
+
+    texts = []
+    for _ in range(1000):
+        passage = words(51)
+        texts += [f"{words(r.randrange(20, 60))} {passage} {words(r.randrange(20, 60))}" for _ in range(2)]
+    found = remove_repeated_passages(documents(spark, texts))
+    assert found.where("doc_id % 2 = 1 AND words_removed BETWEEN 25 AND 51").count() == 1000
+
+
 @pytest.mark.parametrize("job", [exact_duplicates, near_duplicates, remove_repeated_passages, drop_exact_duplicates, drop_near_duplicates])
 def test_empty_tables_and_odd_rows(spark, job):
     assert job(documents(spark).limit(0)).count() == 0
