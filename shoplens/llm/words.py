@@ -114,8 +114,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED
     return Words(data, offsets, start, end, first, hash_ranges(data, start, end))
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut an Arrow string column into blocks: (row of the first text, bytes, offsets).
+def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut an Arrow string column into blocks of ``size`` bytes: (row of the first text, bytes, offsets).
 
     A NULL is an empty text.
     """
@@ -129,7 +129,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     body = np.frombuffer(body, dtype=np.uint8) if body else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
-        stop = int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(ends, ends[row] + size, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield row, body[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
         row = stop
