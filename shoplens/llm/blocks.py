@@ -42,6 +42,6 @@ def placed(found: pa.ListScalar, name: str, size: int) -> np.ndarray:
     return numbers
 
 
-def lists(values: np.ndarray, sizes: list[int] | np.ndarray) -> pa.ListArray:
-    """An Arrow list column whose rows take ``sizes`` values each."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+def one_list(values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    """An Arrow column with one row, the list of all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))

@@ -13,7 +13,7 @@ from shoplens.llm.main_text import extract_main_text
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.passages import remove_repeated_passages
-from shoplens.llm.token_alignment import align_tokens, rate_links, tokenizer_file
+from shoplens.llm.token_alignment import rate_links, tokenizer_file
 from shoplens.llm.url_rules import judge_addresses
 from shoplens.sources.tables import read_table
 
@@ -87,7 +87,5 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how the tokens of two vocabularies align, and how common the links are."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    docs = align_tokens(read_table(spark, sf_dir, "documents").select("doc_id", "text"), *files)
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    rated = rate_links(docs.withColumn("groups_sha256", digest).drop("groups"), *files)
+    rated = rate_links(read_table(spark, sf_dir, "documents").select("doc_id", "text"), *files)
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -1,6 +1,8 @@
+import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -62,12 +64,14 @@ def test_alignment_and_links_match_brute_force(spark):
     docs = documents(spark, TEXTS).withColumnRenamed("lang", "groups").withColumnRenamed("source", "n_links").repartition(3)
     lines = {r["doc_id"]: r for r in align_tokens(docs, *FILES).collect()}
     rated = rate_links(docs, *FILES)
-    assert rated.columns == ["doc_id", "groups", "row", "id", "n_links", "n_best", "count_sum"]
+    assert rated.columns == ["doc_id", "groups", "row", "id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "n_best", "count_sum"]
     rows = {r["doc_id"]: r for r in rated.collect()}
     assert len(rows) == len(lines) == len(TEXTS)
     for i, own in enumerate(groups):
         assert lines[i]["groups"] == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in own)
         assert (lines[i]["n_a"], lines[i]["n_b"], lines[i]["n_groups"]) == (sum(len(x) for x, _ in own), sum(len(y) for _, y in own), len(own))
+        assert (rows[i]["n_a"], rows[i]["n_b"], rows[i]["n_groups"]) == (lines[i]["n_a"], lines[i]["n_b"], len(own))
+        assert rows[i]["groups_sha256"] == (hashlib.sha256(lines[i]["groups"].encode()).hexdigest() if own else "")
         assert rows[i]["n_links"] == sum(links[i].values())
         assert rows[i]["count_sum"] == sum(n * count[p] for p, n in links[i].items())
         assert rows[i]["n_best"] == sum(n for p, n in links[i].items() if count[p] == top[p[0]])
@@ -82,4 +86,5 @@ def test_alignment_of_nothing(spark):
 @given(st.sets(st.integers(0, 300)), st.sets(st.integers(0, 300)))
 def test_common_ends_are_all_found(a, b):
     a, b = sorted(a), sorted(b)
-    assert common_ends(a, b) == [(a.index(x), b.index(x)) for x in sorted({*a} & {*b})]
+    found = common_ends(np.array(a, dtype=np.int64), np.array(b, dtype=np.int64))
+    assert found.tolist() == [[a.index(x), b.index(x)] for x in sorted({*a} & {*b})]
