@@ -13,6 +13,7 @@ from shoplens.llm.main_text import extract_main_text
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.passages import remove_repeated_passages
+from shoplens.llm.phrases import find_phrases
 from shoplens.llm.token_alignment import rate_links, tokenizer_file
 from shoplens.llm.url_rules import judge_addresses
 from shoplens.sources.tables import read_table
@@ -89,3 +90,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     rated = rate_links(read_table(spark, sf_dir, "documents").select("doc_id", "text"), *files)
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_phrases(read_table(spark, sf_dir, "documents").select("text", "lang"))
