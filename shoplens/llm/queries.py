@@ -14,6 +14,7 @@ from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.passages import remove_repeated_passages
 from shoplens.llm.phrases import find_phrases
+from shoplens.llm.recurrent import score_texts
 from shoplens.llm.token_alignment import rate_links, tokenizer_file
 from shoplens.llm.url_rules import judge_addresses
 from shoplens.sources.tables import read_table
@@ -95,3 +96,12 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return find_phrases(read_table(spark, sf_dir, "documents").select("text", "lang"))
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable a language model finds every document; a seventh is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return score_texts(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
