@@ -53,6 +53,14 @@ def latest_descriptions(log: DataFrame) -> DataFrame:
     )
 
 
+def described_runs(log: DataFrame) -> DataFrame:
+    """The usable description per (period, domain, category) with the run it stems from; of
+    several runs with the same text at the same time, the smallest one."""
+    cand = with_description(log).where(usable(log))
+    order = F.struct(newest_first().alias("t"), F.col("description").alias("d"), F.col("run_id").alias("r"))
+    return cand.groupBy(*REQUEST_KEY).agg(F.min_by(F.struct("run_id", "description"), order).alias("b")).select(*REQUEST_KEY, "b.*")
+
+
 def union_descriptions(log: DataFrame) -> DataFrame:
     """All successful readable descriptions, repeats kept."""
     return with_description(log).where(usable(log)).select("period", "domain", "category", "description")

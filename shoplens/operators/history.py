@@ -45,6 +45,29 @@ def metrics_history(facts: DataFrame, categories: DataFrame, periods: DataFrame
     )
 
 
+def metrics_as_of(facts: DataFrame, categories: DataFrame, moments: DataFrame) -> DataFrame:
+    """The metrics of months as the facts stood at several moments, all in one job.
+
+    ``moments`` has a row (period, as_of) for each month and moment; a NULL ``as_of`` means all
+    facts. Added to the columns of ``metrics_history`` is ``as_of``. Rows of one file share the time
+    they were loaded, so they are summed before the sums are repeated for each moment.
+    """
+    files = (
+        facts.join(moments.select(F.col("period").alias("date")).distinct(), "date", "left_semi").where(is_month_start(F.col("date")))
+        .groupBy("domain", F.col("date").alias("period"), "loaded_at")
+        .agg(*[F.sum(c).alias(c) for c in ("transactionrevenue", "transactions", "sessions")])
+    )
+    seen = files.join(moments, "period").where("as_of IS NULL OR loaded_at <= as_of")
+    totals = seen.groupBy("domain", "period", "as_of").agg(
+        F.sum("transactionrevenue").cast("decimal(28,2)").alias("revenue"), F.sum("transactions").alias("transactions"),
+        F.sum("sessions").alias("sessions"),
+    )
+    joined = M.attach_categories(M.usable_pairs(categories), M.with_ratios(totals))
+    return M.fill_metrics(joined).select(
+        "period", "as_of", "domain", "category", "revenue", "transactions", "sessions", "conv_rate", "aov", "_merge"
+    )
+
+
 def category_leader_history(history: DataFrame) -> DataFrame:
     """Per (period, category): members, revenue total and the revenue leader."""
     best = F.min_by(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -213,6 +215,37 @@ def finish_run(
     return texts.groupBy(*D.REQUEST_KEY).agg(best.alias("b")).select(*D.REQUEST_KEY, "b.run_id", "b.fresh", "b.description")
 
 
+def outdated_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which published texts rest on figures that have changed since their run was requested.
+
+    The figures of each text's prompt are computed twice, from all facts and from those that had
+    arrived when the run was requested, for all months and runs in one job. ``state`` is 'same',
+    'changed', 'new' (there were no figures yet), 'gone' (there are none any more) or 'unknown' (the
+    run isn't in the request table). ``changed_fields`` counts the prompt's fields that differ.
+    """
+    requested = read_run_requests(spark, base_dir).groupBy("run_id").agg(F.min("requested_at").alias("requested_at"))
+    texts = D.described_runs(read_generation_log(spark, base_dir)).join(requested, "run_id", "left")
+    texts = materialized(texts.select(*D.REQUEST_KEY, "run_id", "requested_at"))
+    moments = texts.select("period", F.col("requested_at").alias("as_of")).union(texts.select("period", F.lit(None).cast("timestamp"))).distinct()
+    history = H.metrics_as_of(read_facts(spark, base_dir), read_categories(spark, base_dir), materialized(moments))
+    profiles = B.display_profiles(B.typed_profiles(materialized(history), ["period", "as_of", "category"]))
+    figures = materialized(profiles.select("period", "as_of", "domain", "category", F.struct(*PROMPT_FIELDS).alias("figures")))
+
+    joined = texts
+    for name, moment in (("now", F.col("_as_of").isNull()), ("then", F.col("_as_of") == F.col("requested_at"))):
+        found = figures.select(*[F.col(c).alias(f"_{c}") for c in ("as_of", *D.REQUEST_KEY)], F.col("figures").alias(name))
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in D.REQUEST_KEY], moment)
+        joined = joined.join(found, same, "left").select(*joined.columns, name)
+    differ = sum(((~F.col(f"now.{c}").eqNullSafe(F.col(f"then.{c}"))).cast("long") for c in PROMPT_FIELDS), F.lit(0).cast("long"))
+    state = (
+        F.when(F.col("requested_at").isNull(), "unknown").when(F.col("now").isNull(), "gone").when(F.col("then").isNull(), "new")
+        .when(differ > 0, "changed").otherwise("same")
+    )
+    return joined.select(*D.REQUEST_KEY, "run_id", state.alias("state"), differ.alias("differ")).select(
+        *D.REQUEST_KEY, "run_id", "state", F.when(F.col("state").isin("same", "changed"), F.col("differ")).alias("changed_fields")
+    )
+
+
 def valid_pattern(spark: SparkSession, pattern: str) -> bool:
     """Whether a domain pattern compiles in Spark's (Java) regular-expression dialect.
 
