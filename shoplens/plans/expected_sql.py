@@ -655,3 +655,70 @@ SELECT period, category,
        CAST(COUNT(*) FILTER (WHERE now AND before) AS BIGINT) AS stayed
 FROM ev WHERE period IN (SELECT period FROM months)
 GROUP BY period, category"""
+
+MARKET_REPORT_SQL = """
+WITH totals AS (
+    SELECT domain, date AS period, SUM(transactionrevenue) AS revenue, SUM(transactions) AS transactions, SUM(sessions) AS sessions
+    FROM domain_facts WHERE day(date) = 1 GROUP BY ALL
+),
+listed AS (
+    SELECT DISTINCT domain, country, category FROM domain_categories c
+    WHERE category IS NOT NULL OR NOT EXISTS (SELECT 1 FROM domain_categories d WHERE d.domain = c.domain AND d.category IS NOT NULL)
+),
+spread AS (
+    SELECT t.*, l.country, CASE WHEN l.category NOT IN ('null', '') THEN l.category END AS category
+    FROM totals t LEFT JOIN listed l ON t.domain = l.domain
+),
+once AS (
+    SELECT DISTINCT s.span, CAST(date_trunc(s.span, r.period) AS DATE) AS period, b.by_country, b.by_category,
+           CASE WHEN b.by_country THEN r.country END AS country, CASE WHEN b.by_category THEN r.category END AS category,
+           r.domain, r.period AS month, r.revenue, r.transactions, r.sessions
+    FROM spread r, (VALUES ('month'), ('quarter'), ('year')) s(span),
+         (VALUES (true, true), (true, false), (false, true), (false, false)) b(by_country, by_category)
+)
+SELECT span, period, by_country, by_category, country, category,
+       COUNT(DISTINCT domain) + MAX(CASE WHEN domain IS NULL THEN 1 ELSE 0 END) AS shops,
+       CAST(SUM(COALESCE(revenue, 0)) AS DECIMAL(38,2)) AS revenue,
+       CAST(SUM(COALESCE(transactions, 0)) AS BIGINT) AS transactions, CAST(SUM(COALESCE(sessions, 0)) AS BIGINT) AS sessions
+FROM once GROUP BY ALL"""
+
+REVENUE_SHIFTS_SQL = """
+WITH totals AS (
+    SELECT domain, date AS period, SUM(transactionrevenue) AS revenue
+    FROM domain_facts WHERE day(date) = 1 AND domain IS NOT NULL GROUP BY ALL HAVING SUM(transactionrevenue) IS NOT NULL
+),
+compared AS (
+    SELECT t.domain, t.period,
+           (SELECT CASE WHEN COUNT(*) = 6 THEN list_sort(list(b.revenue)) END FROM totals b
+            WHERE b.domain = t.domain AND b.period >= t.period - INTERVAL 6 MONTH AND b.period < t.period) AS earlier,
+           (SELECT CASE WHEN COUNT(*) = 6 THEN list_sort(list(b.revenue)) END FROM totals b
+            WHERE b.domain = t.domain AND b.period >= t.period AND b.period < t.period + INTERVAL 6 MONTH) AS later
+    FROM totals t
+),
+medians AS (
+    SELECT domain, period, CAST((earlier[3] + earlier[4]) * 0.5 AS DECIMAL(30,3)) AS before, CAST((later[3] + later[4]) * 0.5 AS DECIMAL(30,3)) AS after
+    FROM compared WHERE earlier IS NOT NULL AND later IS NOT NULL
+),
+shifted AS (
+    SELECT *, after > before AS rising, CAST(greatest(before, after) AS DOUBLE) / CAST(least(before, after) AS DOUBLE) AS ratio
+    FROM medians WHERE least(before, after) > 0 AND greatest(before, after) >= 2 * least(before, after)
+),
+runs AS (
+    SELECT *, period - to_months(CAST(ROW_NUMBER() OVER (PARTITION BY domain, rising ORDER BY period) AS INTEGER)) AS run FROM shifted
+)
+SELECT domain, period, before, after
+FROM runs QUALIFY ROW_NUMBER() OVER (PARTITION BY domain, rising, run ORDER BY ratio DESC, period) = 1"""
+
+# A month's data are due on day 15 of the next month.
+OVERDUE_DELIVERIES_SQL = """
+WITH arrivals AS (
+    SELECT date_trunc('month', period) AS month, MIN(event_time) AS first FROM fact_deliveries WHERE period IS NOT NULL GROUP BY 1
+),
+months AS (
+    SELECT unnest(generate_series((SELECT MIN(month) FROM arrivals)::TIMESTAMP,
+                                  (SELECT MAX(event_time) FROM fact_deliveries)::TIMESTAMP, INTERVAL 1 MONTH)) AS month
+),
+due AS (SELECT month, month + INTERVAL 1 MONTH + INTERVAL 14 DAY AS due_at FROM months)
+SELECT CAST(d.month AS DATE) AS period, d.due_at, a.first AS arrived_at
+FROM due d LEFT JOIN arrivals a ON a.month = d.month
+WHERE d.due_at <= (SELECT MAX(event_time) FROM fact_deliveries) AND (a.first IS NULL OR a.first >= d.due_at)"""

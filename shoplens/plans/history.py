@@ -9,6 +9,7 @@ from shoplens.functions.dates import month_start_utc
 from shoplens.operators import benchmarks as B
 from shoplens.operators import facts as FQ
 from shoplens.operators import history as H
+from shoplens.operators import market as MK
 from shoplens.session import materialized, work_dir
 from shoplens.sources.tables import read_categories, read_deliveries, read_facts
 
@@ -102,3 +103,13 @@ def leader_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shops that joined, left or stayed in each category from one month to the next."""
     return H.category_churn(history_of(spark, base_dir))
+
+
+def market_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shops, revenue, orders and visits by country and category, with all subtotals."""
+    return MK.market_report(H.monthly_totals(read_facts(spark, base_dir)), read_categories(spark, base_dir))
+
+
+def revenue_shifts(spark: SparkSession, base_dir: str, factor: float = 2) -> DataFrame:
+    """Months in which a shop's revenue moved lastingly to another level."""
+    return MK.revenue_shifts(H.monthly_totals(read_facts(spark, base_dir)), factor)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import month_start_utc
 from shoplens.operators import history as H
 from shoplens.plans.history import profiles_history, read_profiles, write_profiles
 from shoplens.session import materialized, work_dir
@@ -58,6 +59,8 @@ def dedupe_deliveries(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/notices").select(*[f.name for f in schemas.DELIVERIES.fields])
 
 
+DAY_MICROS = 86_400_000_000
+
 TOTAL_KEYS = ["domain", "period"]
 
 
@@ -154,3 +157,59 @@ def ingest_arrivals(spark: SparkSession, base_dir: str, out_dir: str | None = No
         notices = stream_table(spark, base_dir, "fact_deliveries")
         run_available(notices.writeStream.foreachBatch(store).option("checkpointLocation", f"{out}/_checkpoint"))
     return ingest.read_stored_facts(spark, f"{out}/facts")
+
+
+def overdue_deliveries(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, due_day: int = 15, restarts: int = 1, max_files: int | None = None
+) -> DataFrame:
+    """Months whose data hadn't arrived when they were due: period, due_at, arrived_at.
+
+    A month's data are due at 00:00 UTC on ``due_day`` of the next month. The stream keeps each month's
+    first notice and the latest time of any notice, in its checkpoint. After each batch the alerts
+    are drawn up anew from the calendar's months, so a month without any notice has one too,
+    ``arrived_at`` is filled in when late data come, and an alert goes when an earlier notice is
+    read. What changed is stored by batch in ``<out>/news`` as 'raised', 'arrived' or
+    'withdrawn'. A batch that is repeated after a stop replaces its own news.
+    """
+    out = out_dir or work_dir(spark, "overdue")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/arrivals/batch={batch_id}")
+        alerts = _alerts(spark.read.parquet(f"{out}/arrivals").where(F.col("batch") <= batch_id), due_day)
+        alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+        stored = spark.read.parquet(f"{out}/alerts")
+        _news(stored.where(F.col("batch") == batch_id - 1), stored.where(F.col("batch") == batch_id)).write.mode("overwrite").parquet(
+            f"{out}/news/batch={batch_id}"
+        )
+
+    for _ in range(1 + restarts):
+        notices = stream_table(spark, base_dir, "fact_deliveries", max_files)
+        first = notices.groupBy(F.trunc("period", "month").alias("period")).agg(
+            F.min("event_time").alias("first"), F.max("event_time").alias("last")
+        )
+        run_available(first.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{out}/_checkpoint"))
+    last = spark.read.parquet(f"{out}/alerts")
+    return last.join(last.agg(F.max("batch").alias("batch")), "batch").select("period", "due_at", "arrived_at")
+
+
+def _alerts(arrivals: DataFrame, due_day: int) -> DataFrame:
+    """The months that were due by the latest notice and had none before; one row per calendar month is read."""
+    months = arrivals.groupBy("period").agg(F.min("first").alias("arrived_at"))
+    span = arrivals.agg(F.min("period").alias("begin"), F.max("last").alias("latest")).where("begin IS NOT NULL")
+    day_after = F.date_add(F.to_date(F.timestamp_micros(F.unix_micros("latest"))), 1)
+    calendar = span.select("latest", F.explode(F.sequence("begin", F.greatest("begin", day_after), F.expr("INTERVAL 1 MONTH"))).alias("period"))
+    due = F.timestamp_micros(F.unix_micros(month_start_utc(F.col("period"), 1)) + (due_day - 1) * DAY_MICROS)
+    return calendar.withColumn("due_at", due).where("due_at <= latest").join(months, "period", "left").where(
+        "arrived_at IS NULL OR arrived_at >= due_at"
+    ).select("period", "due_at", "arrived_at")
+
+
+def _news(before: DataFrame, now: DataFrame) -> DataFrame:
+    """What a batch changed in the alerts."""
+    old = before.select("period", F.col("arrived_at").alias("old"), F.lit(True).alias("known"))
+    new = now.select("period", "due_at", "arrived_at", F.lit(True).alias("alert"))
+    change = (
+        F.when(F.col("known").isNull(), "raised").when(F.col("alert").isNull(), "withdrawn")
+        .when(F.col("old").isNull() & F.col("arrived_at").isNotNull(), "arrived")
+    )
+    return old.join(new, "period", "full").select("period", change.alias("change"), "arrived_at").where("change IS NOT NULL")
