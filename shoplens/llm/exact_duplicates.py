@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.places import with_places
 from shoplens.session import materialized
 
 SALTS = 16
@@ -22,10 +23,8 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _digested(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = docs.select(
-        F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("content"), F.monotonically_increasing_id().alias("row")
-    )
+def _digested(docs: DataFrame, place: Column, id_col: str, text_col: str) -> DataFrame:
+    text = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("content"), place.alias("row"))
     return text.withColumn("digest", F.unhex(F.sha2("content", 256)))
 
 
@@ -33,12 +32,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per document: id, row, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the document with the smallest id stays, a NULL id last; among rows that
-    share that id too, the first one in the table. ``row`` is the row's
-    ``monotonically_increasing_id`` in ``docs``, which must be a stored table so that it has
-    the same order each time it is read. Other columns are ignored.
+    share that id too, the first one in the table. ``row`` says where the row is stored, so the
+    same one stays however the table is divided among tasks. Other columns are ignored; an empty
+    table gives an empty one.
     """
+    docs, place = with_places(docs)
+    return _copies(docs, place, id_col, text_col, salts)
+
+
+def _copies(docs: DataFrame, place: Column, id_col: str, text_col: str, salts: int = SALTS) -> DataFrame:
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
-    rows = _digested(docs, id_col, text_col)
+    rows = _digested(docs, place, id_col, text_col)
     parts = rows.select(
         "digest", "content", order.alias("first"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt")
     )
@@ -66,6 +70,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with their own columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept").select("row")
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    docs, place = with_places(docs)
+    dropped = _copies(docs, place, id_col, text_col).where("NOT kept").select("row")
+    rows = docs.select(F.struct("*").alias("doc"), place.alias("row"))
     return rows.join(dropped, "row", "left_anti").select("doc.*")

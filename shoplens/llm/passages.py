@@ -24,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.places import with_places
 from shoplens.llm.words import SPACED, Words, find_words, hash_ranges, mix, text_blocks
+from shoplens.session import materialized
 
 RUN_SENTENCES = 3
 RUN_WORDS = 25
@@ -146,13 +148,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     added = ["n_sentences", "n_removed", "words_removed"]
     others = [c for c in docs.columns if c != text_col and c not in added]
     row = F.struct(*[F.col(f"`{c}`") for c in others])
-    last = F.lit(1 << 62) + F.monotonically_increasing_id()
+    docs, place = with_places(docs)
+    last = F.lit(1 << 62) + F.pmod(F.xxhash64(place), F.lit(1 << 61))
     texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).cast("string").alias("text"), row.alias("row")
     )
     runs = texts.select("id", "text").mapInArrow(_runs, "run long, id long")
     repeated = runs.groupBy("run").agg(F.min("id").alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = runs.join(repeated, "run").where("id != first").groupBy("id").agg(F.collect_set("run").alias("runs"))
+    # Stored on their own, they leave Spark free to split the join at a very common passage.
+    later = runs.join(materialized(repeated.select("run", "first")), "run").where("id != first").groupBy("id").agg(F.collect_set("run").alias("runs"))
     kind = docs.select(row.alias("row")).schema["row"].dataType.simpleString()
     cleaned = texts.join(later, "id", "left").mapInArrow(
         _without, f"row {kind}, n_sentences long, n_removed long, words_removed long, text string"

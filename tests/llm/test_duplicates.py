@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from shoplens.llm import exact_duplicates as exact_duplicates_module
 from shoplens.llm import near_duplicates as near_duplicates_module
 from shoplens.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from shoplens.llm.graph import connected_components
 from shoplens.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from shoplens.llm.passages import remove_repeated_passages
+from shoplens.session import materialized
 from tests.llm.rows import DOCS, documents, odd_texts, prose
 
 
@@ -134,6 +136,19 @@ def test_no_passage_of_51_words_without_full_stops_is_missed(spark):
     assert found.where("doc_id % 2 = 1 AND words_removed BETWEEN 25 AND 51").count() == 1000
 
 
+def test_the_same_copies_stay_however_the_table_is_divided(spark, tmp_path, monkeypatch):
+    # Repeated and missing ids, so that only the rows' places tell the copies apart.
+    rows = [([None, 5, i][i % 3], f"text {i % 50}", "en", "s", str(i), "x") for i in range(3000)]
+    spark.createDataFrame(rows, DOCS).repartition(6).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    expected = sorted(r["row"] for r in drop_exact_duplicates(docs).collect())
+    assert len(expected) == 50
+    for size in ("2k", "64m"):
+        monkeypatch.setattr(exact_duplicates_module, "materialized", lambda df, size=size: (materialized(df), spark.conf.set("spark.sql.files.maxPartitionBytes", size))[0])
+        assert sorted(r["row"] for r in drop_exact_duplicates(docs).collect()) == expected
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize("job", [exact_duplicates, near_duplicates, remove_repeated_passages, drop_exact_duplicates, drop_near_duplicates])
 def test_empty_tables_and_odd_rows(spark, job):
     assert job(documents(spark).limit(0)).count() == 0
@@ -143,6 +158,6 @@ def test_empty_tables_and_odd_rows(spark, job):
 def test_a_common_first_member_is_dealt_to_many_jobs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates_module, "PAIRS_PER_TASK", 20)
     pairs = [(i, 0) for i in range(1, 3001)] + [(i, i - 1) for i in range(5001, 6001, 2)]
-    jobs = near_duplicates_module._star_jobs(spark.createDataFrame(pairs, "id long, first long")).collect()
+    jobs = near_duplicates_module._star_jobs(spark.createDataFrame(pairs, "id long, first long"), 0).collect()
     assert sorted(p for j in jobs for p in zip(j["left"], j["right"])) == sorted(pairs)
     assert max(len(j["left"]) for j in jobs) < 100
