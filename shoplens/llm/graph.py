@@ -35,7 +35,8 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _to_smallest(edges: DataFrame, only_smaller: bool) -> DataFrame:
     """Connect the neighbours of every node to the smallest among them and the node."""
     sides = edges if only_smaller else edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = sides.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    # Stored on their own, the smallest ones leave Spark free to split the join at a node with very many neighbours.
+    least = materialized(sides.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
     joined = sides.join(least, "a")
     if only_smaller:
         moved = joined.select("b", "least").union(least.select("a", "least"))

@@ -38,6 +38,7 @@ BANDS = 24
 ROWS = 4
 BLOCK = 256  # members of a bucket that are compared in one piece
 PAIRS_PER_TASK = 4000
+SHINGLES_PER_TASK = 16_000_000  # of 8 bytes each
 
 # A signature's share of equal slots differs from the similarity by 0.035 at most, once in
 # three cases. Pairs are dropped before the exact check only at five times that distance.
@@ -109,7 +110,8 @@ def _sets(size: int):
             for row, n, text, hashes in shingle_sets(batch["text"], size):
                 cuts = np.searchsorted(text, np.arange(n + 1))
                 packed = [hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pa.RecordBatch.from_arrays([batch["id"].slice(row, n), pa.array(packed, pa.binary())], names=["id", "set"])
+                sizes = pa.array(np.diff(cuts), pa.int64())
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(row, n), sizes, pa.array(packed, pa.binary())], names=["id", "n", "set"])
 
     return run
 
@@ -123,13 +125,14 @@ def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
-def _star_jobs(stars: DataFrame) -> DataFrame:
-    """Deal the pairs (id, first) to jobs of about ``PAIRS_PER_TASK`` pairs.
+def _star_jobs(stars: DataFrame, shingles: int) -> DataFrame:
+    """Deal the pairs (id, first) to jobs of about ``PAIRS_PER_TASK`` pairs and ``SHINGLES_PER_TASK`` shingles.
 
-    Jobs are the cells of a grid over both ids, so that a set is needed by few jobs. A first
+    Jobs are the cells of a grid over both ids, so that a set is needed by few jobs. ``shingles`` counts
+    those of all sets; a cell needs the sets of one row and one column at most. A first
     member with so many partners that it would overfill its cells has them split further.
     """
-    side = max(1, round((stars.count() / PAIRS_PER_TASK) ** 0.5))
+    side = max(1, round((stars.count() / PAIRS_PER_TASK) ** 0.5), -(-2 * shingles // SHINGLES_PER_TASK))
     row, column = F.pmod(F.xxhash64("id"), F.lit(side)), F.pmod(F.xxhash64("first"), F.lit(side))
     full = side * PAIRS_PER_TASK
     # At most ``side`` first members are that common.
@@ -272,20 +275,20 @@ def near_duplicates(
     banded = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
     first = F.min(F.struct(F.xxhash64("id").alias("order"), "id")).alias("first")
     shared = banded.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1")
-    members = materialized(banded.join(shared, "bucket").select("bucket", "band", "id", F.col("first.id").alias("first")))
+    members = materialized(banded.join(materialized(shared), "bucket").select("bucket", "band", "id", F.col("first.id").alias("first")))
 
     candidates = members.select("id").distinct()
     sets = materialized(
-        texts.join(candidates, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, set binary")
+        texts.join(candidates, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, n long, set binary")
     )
     stars = materialized(members.where("id != first").select("id", "first").distinct())
-    links = materialized(confirmed(_star_jobs(stars), sets, percent))
+    links = materialized(confirmed(_star_jobs(stars, sets.agg(F.sum("n")).first()[0] or 0), sets, percent))
     components = materialized(connected_components(links))
 
     jobs = materialized(_apart(members, components, classes, percent))
     more = materialized(confirmed(jobs, sets, percent))
     if not more.isEmpty():
-        components = materialized(connected_components(links.union(more)))
+        components = materialized(connected_components(components.toDF("a", "b").union(more)))
     found = components.select(F.col("id").alias("class"), "component")
     component = F.coalesce("component", "class")
     return documents.join(found, "class", "left").select(
