@@ -3,8 +3,9 @@
 Each source's documents are put into a shuffled order and cut into blocks of equally many
 words. A schedule then says which source fills each slot of the mix: slot i takes the point
 frac(i * golden ratio), and the points are spread so evenly that every stretch of the mix
-holds each source close to its weight. The k-th slot of a source takes its k-th block; a
-source whose target exceeds its size begins anew after its last block.
+holds each source close to its weight. The k-th slot of a source takes its k-th block, until the
+source has reached its target, where its last block is cut. A source whose target exceeds its size
+begins anew after its last block.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     """Which source fills which slot of the mix: (number, turn, slot), turns counted from 0.
 
     ``targets`` has the number and the target of each source. The point of a slot is looked
-    up in cells of the unit interval, each of which knows the sources that overlap it.
+    up in cells of the unit interval, each of which knows the sources that overlap it. There are
+    slots for three times the targets: by then, even a source with a single block has had its turn.
     """
     ordered = Window.orderBy("number")
     everything = Window.partitionBy()
@@ -82,7 +84,7 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     )
     cell = F.sequence(F.floor(F.col("lower") * CELLS), F.floor(F.col("upper") * CELLS))
     cells = bounds.select("number", "lower", "upper", F.explode(cell).alias("cell"))
-    n = 1 + int((targets.agg(F.sum("target")).first()[0] or 0) / block_words)
+    n = 3 * (targets.count() + int((targets.agg(F.sum("target")).first()[0] or 0) / block_words))
     slots = targets.sparkSession.range(n).select(F.col("id").alias("slot"), F.expr(f"(id * {GOLDEN}D) % 1").alias("point"))
     slots = slots.withColumn("cell", F.floor(F.col("point") * CELLS)).join(cells, "cell").where("point >= lower AND point < upper")
     slots = slots.select("number", "slot", F.expr(f"slot DIV {4 * SHUFFLE_ROWS}").alias("part"), F.lit(1).alias("one"))
@@ -96,7 +98,8 @@ def mix_sources(
     """What the mix takes of every document, and the mix itself.
 
     The first table has a row for each document: row, id, source, size (words), source_size,
-    target and taken (words, repeats counted). ``row`` is the row's
+    target, taken (words, repeats counted) and slot (the first one in which the mix takes from it,
+    NULL if none does; sorted by slot, the documents are in the order of the mix). ``row`` is the row's
     ``monotonically_increasing_id`` in ``docs``, a stored table. The second is the order of
     the mix, a row for each stretch of a document: slot, number (of the source), start (in the
     source's words), row, words. Taken words of a source add up to its target, to the word.
@@ -126,11 +129,10 @@ def mix_sources(
         "number", "turn", "row", F.greatest("begin", F.col("turn") * block_words).alias("start"),
         (F.least("end", (F.col("turn") + 1) * block_words) - F.greatest("begin", F.col("turn") * block_words)).alias("words"),
     )
-    # The last few turns of a source can lie beyond the schedule; they end the mix.
-    mix = pieces.join(schedule(targets, block_words), ["number", "turn"], "left").select("slot", "number", "start", "row", "words")
+    mix = pieces.join(schedule(targets, block_words), ["number", "turn"]).select("slot", "number", "start", "row", "words")
     mix = materialized(mix)
-    sums = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    sums = mix.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
     report = rows.join(sums, "row", "left").select(
-        "row", F.col("id").alias(id_col), "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+        "row", F.col("id").alias(id_col), "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slot"
     )
     return report, mix

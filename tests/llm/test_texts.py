@@ -128,6 +128,17 @@ def test_a_mix_meets_its_targets_and_repeats_no_document_more_than_twice(spark,
     assert all(abs(r["n"] - 60 * shares[r["number"] - 1]) < 4 for r in first)
 
 
+def test_the_schedule_decides_what_is_taken(spark, monkeypatch):
+    docs = documents(spark, [prose(i, 40) for i in range(60)])
+    report, mix = mix_sources(docs, block_words=16)
+    order = [r["slot"] for r in report.where("taken > 0").orderBy("slot").collect()]
+    assert order == sorted(order) and report.where("slot IS NULL AND taken > 0").isEmpty()
+    whole = mixing.schedule
+    monkeypatch.setattr(mixing, "schedule", lambda *args: whole(*args).where("number != 2 OR turn < 3"))
+    less = {r["source"]: r["taken"] for r in mix_sources(docs, block_words=16)[0].groupBy("source").sum("taken").toDF("source", "taken").collect()}
+    assert less["a"] == 3 * 16 and less[None] > 300
+
+
 def test_mix_of_nothing(spark):
     assert mix_sources(documents(spark).limit(0))[0].isEmpty()
     assert {r["taken"] for r in mix_sources(documents(spark, [None, ""]))[0].collect()} == {0}
