@@ -23,7 +23,7 @@ from shoplens.llm.words import ALPHANUMERIC, Words, find_words, text_blocks, win
 from shoplens.session import materialized
 
 WINDOW = 10
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 400_000  # about 100 MB of n-grams in each Python process
 HITS = "leak_items array<string>, leak_spans array<struct<start: long, end: long>>, n_words long, n_hit long"
 
 
