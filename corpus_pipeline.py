@@ -38,7 +38,7 @@ def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
+    """How many words of each document the training mix takes, and in which slot it first does."""
     report, _ = mix_sources(docs)
     return report.drop("row")
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,12 +249,11 @@ def outdated_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 def valid_pattern(spark: SparkSession, pattern: str) -> bool:
     """Whether a domain pattern compiles in Spark's (Java) regular-expression dialect.
 
-    A constant ``RLIKE`` is folded while the query is planned, so an invalid pattern
-    fails here without touching any data; patterns that fail select nothing.
+    The pattern is compiled on the driver, without a query; patterns that fail select nothing.
     """
     try:
-        spark.range(1).select(F.lit("").rlike(pattern)).collect()
-    except PySparkException:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+    except Py4JJavaError:
         return False
     return True
 
