@@ -13,6 +13,7 @@ the cosine of a text in a known language, so there is a limit for each range of
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,6 +27,8 @@ from shoplens.llm.words import text_blocks
 FEATURES = 4096
 CENTROIDS = 3
 SAMPLE = 500  # labelled texts per language from which the centroids are fitted
+SAMPLE_TEXTS = 10_000  # labelled texts of all languages together, at most; each is a vector of 16 kB
+LANGUAGES = 200  # languages that are learned, at most
 REJECT_BELOW = 0.03  # for texts shorter than those from which limits are learned
 LIMIT_TEXTS = 20  # labelled texts from which a limit is learned, at least
 LIMIT_SHARE = 0.5  # of the cosine that 19 of 20 of them reach in every language
@@ -123,44 +126,59 @@ def _limits(rows: np.ndarray, langs: np.ndarray, ranges: np.ndarray) -> np.ndarr
     return limits
 
 
+def _model(langs: np.ndarray, counts: np.ndarray, order: list[str]) -> LanguageModel:
+    """Fit the model on the logarithms of feature counts; languages in the given order."""
+    ranks = np.lexsort((counts @ np.arange(FEATURES, dtype=np.float32), langs.astype(str)))
+    langs, counts = langs[ranks], counts[ranks]
+    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    rows = _unit(counts * weights)
+    names, centres = [], []
+    for lang in order:
+        if (langs == lang).any():
+            found = _clusters(rows[langs == lang], CENTROIDS)
+            names += [lang] * len(found)
+            centres.append(found)
+    return LanguageModel(names, np.vstack(centres).astype(np.float32), weights, _limits(rows, langs, _range(counts)))
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Fit the centroids on about ``sample`` texts of each language, chosen by their hash.
 
     Rows without text or language are left out, and copies of a text count once, however many
-    there are. So the sample bounds what reaches the Spark driver: a vector of ``FEATURES``
-    numbers for each text. Languages are ordered by
-    frequency, so that a text without any feature has the most common one.
+    there are. The ``LANGUAGES`` most frequent languages are learned, from ``SAMPLE_TEXTS`` texts in
+    all at most, in one task; only the model reaches the driver. Languages are ordered by
+    frequency, so that a text without any feature has the most common one. Without any labelled text,
+    the model knows no language.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("text != '' AND lang IS NOT NULL")
-    counted = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")).collect()
-    totals = {r["lang"]: r["rows"] for r in counted}
-    if not totals:
-        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32))
+    counted = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts"))
+    counted = counted.orderBy(F.desc("rows"), "lang").limit(LANGUAGES).collect()
+    unknown = LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32))
+    if not counted:
+        return unknown
+    order = [r["lang"] for r in counted]
+    each = min(sample, SAMPLE_TEXTS // len(order))
     # The same share of the hashes is the same share of the distinct texts.
-    share = F.create_map(*[F.lit(x) for r in counted for x in (r["lang"], min(1.0, sample / r["texts"]))])
+    share = F.create_map(*[F.lit(x) for r in counted for x in (r["lang"], min(1.0, each / r["texts"]))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1_000_000)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, counts in vectors(batch["text"]):
                 packed = pa.array([c.tobytes() for c in np.log1p(counts).astype(np.float16)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch["lang"].slice(row, len(counts)), packed], names=["lang", "counts"])
 
-    chosen = rows.where(place < share[F.col("lang")]).distinct().mapInArrow(run, "lang string, counts binary").toArrow()
-    langs = np.array(chosen["lang"].to_pylist(), dtype=object)
-    counts = np.frombuffer(b"".join(chosen["counts"].to_pylist()), dtype=np.float16).reshape(-1, FEATURES).astype(np.float32)
-    order = np.lexsort((counts @ np.arange(FEATURES, dtype=np.float32), langs.astype(str)))
-    langs, counts = langs[order], counts[order]
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    rows_of = _unit(counts * weights)
-    names, centres = [], []
-    for lang in sorted(totals, key=lambda x: (-totals[x], x)):
-        if (langs == lang).any():
-            found = _clusters(rows_of[langs == lang], CENTROIDS)
-            names += [lang] * len(found)
-            centres.append(found)
-    return LanguageModel(names, np.vstack(centres).astype(np.float32), weights, _limits(rows_of, langs, _range(counts)))
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = [(lang, counts) for batch in batches for lang, counts in zip(batch["lang"].to_pylist(), batch["counts"].to_pylist())]
+        if texts:
+            counts = np.frombuffer(b"".join(c for _, c in texts), dtype=np.float16).reshape(-1, FEATURES).astype(np.float32)
+            model = _model(np.array([lang for lang, _ in texts], dtype=object), counts, order)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    chosen = rows.where(place < F.try_element_at(share, F.col("lang"))).distinct().mapInArrow(count, "lang string, counts binary")
+    found = chosen.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(found["model"]) if found else unknown
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", reject_below: float | None = None) -> DataFrame:

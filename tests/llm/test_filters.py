@@ -6,7 +6,7 @@ from shoplens.llm.decontaminate import find_leaks, remove_leaks
 from shoplens.llm.language import UNKNOWN, drop_unknown_languages, fit_languages, identify_languages
 from shoplens.llm.licenses import TEMPLATES, find_licenses
 from shoplens.llm.url_rules import judge_addresses
-from shoplens.llm import decontaminate
+from shoplens.llm import decontaminate, language
 from tests.llm.rows import documents, odd_texts, prose
 from tests.support import data_dir
 
@@ -145,6 +145,16 @@ def test_texts_in_an_unseen_language_are_rejected(spark):
     assert drop_unknown_languages(short, model).count() == 3
 
 
+def test_labels_with_very_many_values_are_bounded(spark, monkeypatch):
+    # Made-up labels: two languages and, as in a dirty column, hundreds of values with one text each.
+    monkeypatch.setattr(language, "LANGUAGES", 5)
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 60)
+    rows = [(prose(i, 30), "x") for i in range(80)] + [(f"der die das {prose(i, 3)} und", "y") for i in range(70)]
+    rows += [(prose(1000 + i, 9), f"value {i}") for i in range(300)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model.languages) <= {"x", "y", "value 0", "value 1", "value 10"} and {"x", "y"} <= set(model.languages)
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = documents(spark)
     model = fit_languages(docs)
