@@ -5,16 +5,19 @@ has many. Each element's density is that ratio over all it contains. The element
 children have the largest sum of densities lies in the main text. From the page's body, the
 path towards it is followed as long as all that is left aside is mostly links, so that a short
 introduction, a list and text in several sections stay together. Where the path ends, link
-lists before the first text are left out.
+lists before the first text are left out. The lowest density on the way is the threshold for plain
+containers beside it: a sparser one without a heading, such as a copyright line or an advert in a
+``div``, is no main text.
 
 Elements that are no main text by their tag, class or id are left out beforehand. A name alone
 doesn't hide an element with a large part of the page's text, nor a section about what the name
-says, such as "share-prices".
+says, such as "share-prices". Nor does a form that holds most of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -28,7 +31,7 @@ INLINE = frozenset(
     "time tt u var wbr".split()
 )
 HIDDEN = frozenset(
-    "head script style noscript template iframe object svg canvas nav menu aside form button select textarea dialog footer header".split()
+    "head script style noscript template iframe object svg canvas nav menu aside button select textarea dialog footer header".split()
 )
 HIDDEN_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -47,6 +50,8 @@ STATES = frozenset("has hide no show with without".split())  # "has-sidebar" is
 REMARKS = frozenset("comment comments disqus replies respond".split())  # can be longer than the article
 LARGE, LARGE_REMARKS = 0.5, 0.9  # share of the page's text outside links
 MAIN = frozenset(["article", "main"])
+PLAIN = frozenset("center div form section span table".split())  # containers that say nothing of what they hold
+HEADINGS = frozenset(["h1", "h2", "h3"])
 # An element of the key ends an open one of the value, up to an element of the second set.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -77,6 +82,7 @@ class Page(HTMLParser):
         self.in_main = [False]
         self.pieces: list[tuple[int, str | None]] = []  # element and text; None between blocks
         self.stack = [0]
+        self.open = Counter()  # elements on the stack by tag
         self.feed(html)
         self.close()
 
@@ -96,13 +102,14 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             ends, scope = CLOSES.get(tag, ({"p"}, SCOPE))
-            for depth in range(len(self.stack) - 1, 0, -1):
-                open_tag = self.tags[self.stack[depth]]
-                if open_tag in ends:
-                    del self.stack[depth:]
-                    break
-                if open_tag in scope:
-                    break
+            if any(self.open[t] for t in ends):
+                for depth in range(len(self.stack) - 1, 0, -1):
+                    open_tag = self.tags[self.stack[depth]]
+                    if open_tag in ends:
+                        self.end_from(depth)
+                        break
+                    if open_tag in scope:
+                        break
             self.pieces.append((self.stack[-1], None))
         elif tag in ("br", "img", "wbr"):
             if tag == "br":
@@ -121,17 +128,24 @@ class Page(HTMLParser):
         self.in_main.append(inside_main or tag in MAIN)
         self.parents.append(self.stack[-1])
         self.hidden.append(hidden or any(k == "hidden" for k, _ in attrs))
-        self.named.append((LARGE_REMARKS if marks & REMARKS else LARGE) if marks else 0.0)
+        self.named.append(LARGE_REMARKS if marks & REMARKS else LARGE if marks or tag == "form" else 0.0)
         self.stack.append(len(self.tags) - 1)
+        self.open[tag] += 1
+
+    def end_from(self, depth: int) -> None:
+        """End the innermost open elements, down to the given depth."""
+        self.open.subtract(self.tags[i] for i in self.stack[depth:])
+        del self.stack[depth:]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.tags[self.stack[depth]] == tag:
-                del self.stack[depth:]
-                break
+        if self.open[tag]:  # an end without a start costs nothing
+            depth = len(self.stack) - 1
+            while self.tags[self.stack[depth]] != tag:
+                depth -= 1
+            self.end_from(depth)
         if tag not in INLINE:
             self.pieces.append((self.stack[-1], None))
 
@@ -190,15 +204,26 @@ def main_text(html: str | None) -> str:
             children[page.parents[i]].append(i)
     chosen = path.pop()
     with_text = {i for i, text in page.pieces if text and text.strip()}
+    headed = [t in HEADINGS for t in page.tags]
+    for i in range(n - 1, 0, -1):
+        headed[page.parents[i]] |= headed[i]
+    threshold = min((density[i] for i in (chosen, *path)), default=0.0)
+    for up, below in zip([chosen, *path[::-1]], path[::-1]):
+        if not page.in_main[up]:
+            for i in children[up]:
+                if i != below and page.tags[i] in PLAIN and density[i] < threshold and not headed[i]:
+                    page.hidden[i], chars[i] = True, 0
+    for i in range(1, n):
+        page.hidden[i] |= page.hidden[page.parents[i]]
     in_links = visible_chars(page, link, True)
     while path and page.tags[chosen] not in MAIN:
         aside = [i for i in children[chosen] if i != path[-1] and chars[i]]
-        if chosen in with_text or any(chars[i] >= in_links[i] or page.tags[i] in ("h1", "h2", "h3") for i in aside):
+        if chosen in with_text or any(chars[i] >= in_links[i] or page.tags[i] in HEADINGS for i in aside):
             break
         chosen = path.pop()
     if path and page.tags[chosen] not in MAIN and chosen not in with_text:
         for i in children[chosen]:
-            if i == path[-1] or chars[i] and chars[i] >= in_links[i] or page.tags[i] in ("h1", "h2", "h3"):
+            if i == path[-1] or chars[i] and chars[i] >= in_links[i] or page.tags[i] in HEADINGS:
                 break
             page.hidden[i] = True
         for i in range(1, n):

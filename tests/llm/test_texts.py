@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,31 @@ def test_short_text_beside_the_longest_section_stays():
     assert main_text(f"<body>{menu}{body}</body>") == lines
 
 
+def test_text_in_a_form_around_the_page_stays():
+    a = "A long text about the matter of this page. " * 5
+    assert main_text(f"<body><form><div><p>{a}</p><p>{a}</p></div></form></body>") == f"{a.strip()}\n{a.strip()}"
+    assert main_text(f"<body><div><p>{a}</p><form><label>Your name</label><input></form><p>{a}</p></div></body>") == f"{a.strip()}\n{a.strip()}"
+
+
+def test_sparse_containers_beside_the_text_are_left_out():
+    # Lines made up to look like those at the edge of a page, without a telling name.
+    a = "A long text about the matter of this page. " * 5
+    article = f"<div><p>Short intro.</p><p>{a}</p><p>{a}</p><ul><li>One<li>Two</ul></div>"
+    lines = "\n".join(["Short intro.", a.strip(), a.strip(), "One", "Two"])
+    for line in ("Copyright 2024 The Example Company", "Buy two <b>mattresses</b> for one"):
+        assert main_text(f"<body>{article}<div>{line}</div></body>") == lines
+        assert main_text(f"<body><div><div>{line}</div></div><div>{article}</div></body>") == lines
+    assert main_text(f"<body><div><h1>Title</h1></div>{article}</body>") == "Title\n" + lines
+    paragraphs = f"<div>{a}</div><div>No.</div><div>{a}</div>"
+    assert main_text(f"<body><div>{paragraphs}</div></body>") == f"{a.strip()}\nNo.\n{a.strip()}"
+
+
+def test_ends_without_a_start_are_cheap():
+    begin = time.process_time()
+    assert main_text("<div>" * 3000 + "text" + "</b>" * 200_000) == "text"
+    assert time.process_time() - begin < 5
+
+
 def test_broken_markup_is_left_out():
     # Sections and comments that no browser shows, made up for the test.
     page = "<p>One<![ x ]><p>Two<![if !IE]> and<![endif]><!-- more --> three<![other[ y ]]><p>Four<!-- never closed <p>Five"
