@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from shoplens.session import materialized
 
+EDGES_PER_PART = 500_000
+LEAST_PARTS = 8
+
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over one batch of edges: each node once, with the smallest node it reaches."""
@@ -32,17 +35,17 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _to_smallest(edges: DataFrame, only_smaller: bool) -> DataFrame:
+def _to_smallest(edges: DataFrame, parts: int, only_smaller: bool) -> DataFrame:
     """Connect the neighbours of every node to the smallest among them and the node."""
     sides = edges if only_smaller else edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     # Stored on their own, the smallest ones leave Spark free to split the join at a node with very many neighbours.
-    least = materialized(sides.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
+    least = materialized(sides.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")).coalesce(parts))
     joined = sides.join(least, "a")
     if only_smaller:
         moved = joined.select("b", "least").union(least.select("a", "least"))
     else:
         moved = joined.where("b > a").select("b", "least")
-    return moved.toDF("a", "b").where("a != b").distinct()
+    return materialized(moved.toDF("a", "b").where("a != b").distinct().coalesce(parts))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the forests are then joined by repeatedly connecting all neighbours of a node to the
     smallest of them, first the larger neighbours and then the smaller ones, until nothing
     changes. That takes a number of steps logarithmic in the number of nodes, and no task
-    holds all neighbours of a node. Only a count and a checksum reach the driver.
+    holds all neighbours of a node. Only a count and a checksum reach the driver. Each step writes
+    as many files as the edges need, since there are many steps and often few edges.
     """
     a, b = edges.columns
     edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b")
@@ -63,7 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        edges = materialized(_to_smallest(_to_smallest(edges, False), True))
+        parts = LEAST_PARTS + state[0] // EDGES_PER_PART
+        edges = _to_smallest(_to_smallest(edges, parts, False), parts, True)
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )
