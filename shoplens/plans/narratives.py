@@ -8,9 +8,10 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.dates import export_name as export_name_of
 from shoplens.functions.dates import reporting_period as reporting_period_of
@@ -30,6 +31,9 @@ from shoplens.sources.tables import read_categories, read_facts, read_generation
 # Parts of a run that are stored one after the other; a crash loses the replies of one part.
 BATCHES = 8
 
+# What a run's folder holds: each outcome with the run that made it.
+STORED_RESULTS = T.StructType([*G.RESULT_SCHEMA.fields, T.StructField("run_id", T.LongType())])
+
 
 def features_of(profiles: DataFrame, period) -> DataFrame:
     p = F.lit(M.as_date(period)) if not isinstance(period, F.Column) else period
@@ -69,8 +73,7 @@ def stored_results(spark: SparkSession, base_dir: str, results_dir: str) -> Data
     path = spark._jvm.org.apache.hadoop.fs.Path(results_dir)
     if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return stored
-    earlier = spark.read.schema(G.RESULT_SCHEMA).parquet(results_dir)
-    return stored.unionByName(earlier.withColumn("run_id", F.lit(None).cast("long")).select(*D.LOG_COLUMNS))
+    return stored.unionByName(spark.read.schema(STORED_RESULTS).parquet(results_dir).select(*D.LOG_COLUMNS))
 
 
 def run_generation(
@@ -82,8 +85,9 @@ def run_generation(
     max_attempts: int = G.MAX_ATTEMPTS,
     delay: float = G.RETRY_DELAY_SECONDS,
     batches: int = BATCHES,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Generate for ``prompts``, append every outcome to ``results_dir``, read it back.
+    """Generate for ``prompts``, append every outcome to ``results_dir`` under ``run_id``, read it back.
 
     The prompts are written once, then sent in ``batches`` slices (by a hash of the
     request key), each stored by its own committed write: a crash loses at most the
@@ -96,7 +100,7 @@ def run_generation(
     for b in range(batches):
         part = todo if batches == 1 else todo.where(bucket == b)
         results = G.generate(part, client_factory, partitions=partitions, max_attempts=max_attempts, delay=delay)
-        results.write.mode("append").parquet(results_dir)
+        results.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(results_dir)
     return spark.read.schema(G.RESULT_SCHEMA).parquet(results_dir)
 
 
@@ -138,19 +142,23 @@ def monthly_run(
     max_attempts: int = G.MAX_ATTEMPTS,
     delay: float = G.RETRY_DELAY_SECONDS,
     batches: int = BATCHES,
+    run_id: int | None = None,
 ) -> DataFrame:
     """The whole monthly job for one run date.
 
     Metrics and profiles of the reporting month, prompts for rows without a usable
     stored description, generation with every outcome stored, the month's export
-    replaced only when it has rows, and the completion notice as the result.
+    replaced only when it has rows, and the completion notice as the result. Outcomes are
+    stored under ``run_id``; a run without a job request is numbered by its date, as in
+    202407030000.
     """
     out = out_dir or work_dir(spark, "monthly")
     results_dir = f"{out}/results"
     period = (dt.date.fromisoformat(str(run_date)).replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     features = prompt_features(spark, base_dir, period.isoformat())
     todo = pending_prompts(prompts_of(features), stored_results(spark, base_dir, results_dir))
-    run_generation(spark, todo, client_factory, results_dir, partitions, max_attempts, delay, batches)
+    run_id = run_id if run_id is not None else int(dt.date.fromisoformat(str(run_date)).strftime("%Y%m%d0000"))
+    run_generation(spark, todo, client_factory, results_dir, partitions, max_attempts, delay, batches, run_id)
     stored = stored_results(spark, base_dir, results_dir)
     latest = D.latest_descriptions(stored).where(F.col("period") == F.lit(period))
     facts = read_facts(spark, base_dir)
@@ -188,7 +196,7 @@ def monthly_run_for_request(
     spark: SparkSession, base_dir: str, client_factory: Callable[[], object], run_id: int, **options
 ) -> DataFrame:
     """The whole monthly job for one row of the job-request table."""
-    return monthly_run(spark, base_dir, client_factory, request_run_date(spark, base_dir, run_id), **options)
+    return monthly_run(spark, base_dir, client_factory, request_run_date(spark, base_dir, run_id), run_id=run_id, **options)
 
 
 def finish_run(
@@ -204,10 +212,10 @@ def finish_run(
     tables = hashlib.sha256(base_dir.encode()).hexdigest()[:12]
     out = out_dir or f"{checkpoint_dir(spark)}/shoplens/run-{run_id}-{tables}"
     run_date = request_run_date(spark, base_dir, run_id)
-    monthly_run(spark, base_dir, client_factory, run_date, out_dir=out, **options)
+    monthly_run(spark, base_dir, client_factory, run_date, out_dir=out, run_id=run_id, **options)
     period = (run_date - dt.timedelta(days=1)).replace(day=1)
     log = read_generation_log(spark, base_dir).select(*D.LOG_COLUMNS).withColumn("fresh", F.lit(False))
-    new = spark.read.schema(G.RESULT_SCHEMA).parquet(f"{out}/results").withColumn("run_id", F.lit(run_id).cast("long"))
+    new = spark.read.schema(STORED_RESULTS).parquet(f"{out}/results")
     stored = log.unionByName(new.select(*D.LOG_COLUMNS).withColumn("fresh", F.lit(True))).where(F.col("period") == F.lit(period))
     texts = D.with_description(stored).where(D.usable(stored))
     order = F.struct(D.newest_first().alias("t"), F.col("description").alias("d"), F.col("run_id").alias("r"))
@@ -253,7 +261,7 @@ def valid_pattern(spark: SparkSession, pattern: str) -> bool:
     """
     try:
         spark._jvm.java.util.regex.Pattern.compile(pattern)
-    except Py4JJavaError:
+    except IllegalArgumentException:
         return False
     return True
 
