@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPLY_SCHEMA = (
-    "struct<choices: array<struct<message: struct<content: string>>>, "
+    "struct<choices: array<struct<message: struct<content: string>, finish_reason: string>>, "
     "usage: struct<total_tokens: bigint>>"
 )
 
@@ -32,6 +32,11 @@ def reply_text(response: Column) -> Column:
     return first.getField("message").getField("content")
 
 
+def finish_reason(response: Column) -> Column:
+    """``choices[0].finish_reason`` of a reply, 'length' for a text that was cut off; NULL when absent or unreadable."""
+    return F.get(parse_reply(response).getField("choices"), 0).getField("finish_reason")
+
+
 def reply_tokens(response: Column) -> Column:
     """``usage.total_tokens`` of a reply; NULL when absent or unreadable."""
     return parse_reply(response).getField("usage").getField("total_tokens")

@@ -161,14 +161,22 @@ def run_summary(log: DataFrame, notice_zone: str = "Europe/Berlin") -> DataFrame
     )
 
 
+def too_short(min_length: int = 50) -> Column:
+    return F.char_length("description") <= min_length
+
+
+def wrong_mention() -> Column:
+    """Whether a text compares a shop without peers with a category, or leaves the comparison out."""
+    mentions = F.col("description").contains("category")
+    return ((F.col("route") == "peer") & ~mentions) | ((F.col("route") == "standalone") & mentions)
+
+
 def check_descriptions(latest: DataFrame, min_length: int = 50) -> DataFrame:
     """Quality report per month and route over the usable descriptions."""
-    mentions = F.col("description").contains("category")
-    wrong = ((F.col("route") == "peer") & ~mentions) | ((F.col("route") == "standalone") & mentions)
     agg = latest.groupBy("period", "route").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.char_length("description") <= min_length).cast("long").alias("short"),
-        F.count_if(wrong).cast("long").alias("mismatch"),
+        F.count_if(too_short(min_length)).cast("long").alias("short"),
+        F.count_if(wrong_mention()).cast("long").alias("mismatch"),
     )
     return agg.withColumn(
         "passed", (F.col("rows") > 0) & (F.col("short") == 0) & (F.col("mismatch") == 0)

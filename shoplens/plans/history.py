@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import month_start_utc
 from shoplens.operators import benchmarks as B
 from shoplens.operators import facts as FQ
+from shoplens.operators import forecast as FC
 from shoplens.operators import history as H
 from shoplens.operators import market as MK
 from shoplens.session import materialized, work_dir
@@ -113,3 +114,8 @@ def market_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_shifts(spark: SparkSession, base_dir: str, factor: float = 2) -> DataFrame:
     """Months in which a shop's revenue moved lastingly to another level."""
     return MK.revenue_shifts(H.monthly_totals(read_facts(spark, base_dir)), factor)
+
+
+def revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shop's expected revenue for the month not yet delivered, with forecasts of the past year to judge it by."""
+    return FC.revenue_forecast(H.monthly_totals(read_facts(spark, base_dir)))

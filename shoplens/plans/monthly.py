@@ -14,6 +14,7 @@ from shoplens.functions import bands as BD
 from shoplens.functions import display as DS
 from shoplens.operators import benchmarks as B
 from shoplens.operators import metrics as M
+from shoplens.operators import peers
 from shoplens.operators.quality import check_table as run_checks
 from shoplens.operators.quantiles import exact_percentiles, null_safe_on
 from shoplens.operators.ranking import global_positions
@@ -347,3 +348,8 @@ def fill_missing(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIO
     return M.fill_metrics(joined.where(missing)).select(
         "domain", "category", "revenue", "transactions", "sessions", "conv_rate", "aov", "_merge"
     )
+
+
+def similar_shops(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD, count: int = 5) -> DataFrame:
+    """The most comparable shops of the same category for each shop of the month."""
+    return peers.similar_shops(metrics_of(spark, base_dir, period), count)

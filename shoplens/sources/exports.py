@@ -65,17 +65,37 @@ def publish(spark: SparkSession, rows: DataFrame, out_dir: str) -> list[str]:
             if not written.getName().startswith("export_name="):
                 continue
             name = written.getName().partition("=")[2]
-            target = path(f"{base}/{name}")
-            if files.exists(target):
-                files.mkdirs(path(replaced))
-                _rename(files, target, path(f"{replaced}/{name}"))
-            _rename(files, written, target)
+            _put(files, path, written, f"{base}/{name}", replaced)
             published.append(f"{base}/{name}")
     finally:
         files.delete(path(staging), True)
     return published
 
 
+def replace_csv(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Write rows, or just the header if there are none, as the CSV folder ``target``.
+
+    As in :func:`publish`, the new folder takes its place only when complete, and the one it replaces
+    moves to ``<parent>.replaced``.
+    """
+    target, run = target.rstrip("/"), uuid.uuid4().hex[:12]
+    parent, staging = target.rpartition("/")[0], f"{target}.staging-{run}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        write_csv(rows, staging)
+        _put(files, path, path(staging), target, f"{parent}.replaced/{run}")
+    finally:
+        files.delete(path(staging), True)
+
+
+def _put(files, path, written, target: str, replaced: str) -> None:
+    if files.exists(path(target)):
+        files.mkdirs(path(replaced))
+        _rename(files, path(target), path(f"{replaced}/{target.rpartition('/')[2]}"))
+    _rename(files, written, path(target))
+
+
 def _rename(files, source, target) -> None:
     if not files.rename(source, target):
         raise OSError(f"could not move {source} to {target}")
