@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 from operator import add
 from typing import TYPE_CHECKING
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from shoplens.session import materialized
 if TYPE_CHECKING:
     import pandas as pd
 
+# The comparison is shipped by value, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIGURES = ["revenue", "transactions", "sessions"]
 LOGS = ["x", "y", "z"]
 # Distances that differ only by the rounding of logarithms count as equal.
