@@ -22,6 +22,7 @@ from shoplens.operators import descriptions as D
 from shoplens.operators import generation as G
 from shoplens.operators import history as H
 from shoplens.operators import metrics as M
+from shoplens.operators.schedule import with_minutes
 from shoplens.plans.monthly import DEFAULT_PERIOD, route_of, stored_metrics_of
 from shoplens.plans.storage import EXPORT_SCHEMA, export_order
 from shoplens.session import checkpoint_dir, materialized, work_dir
@@ -67,6 +68,27 @@ def pending_prompts(prompts: DataFrame, stored: DataFrame) -> DataFrame:
     return D.without_description(prompts, D.latest_descriptions(stored))
 
 
+def request_schedule(
+    spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD, most_requests: int = 3500, most_tokens: int = 90_000
+) -> DataFrame:
+    """When to send each of the month's open text requests, the largest shops first.
+
+    ``minute`` counts from the start of the run; no minute exceeds the service's limits of requests and
+    tokens. A request's tokens are a quarter of its prompt's characters plus the longest reply.
+    """
+    metrics = stored_metrics_of(spark, base_dir, period)
+    prompts = prompts_of(features_of(B.display_profiles(B.typed_profiles(metrics)), period))
+    waiting = pending_prompts(prompts, read_generation_log(spark, base_dir)).select(
+        "period", F.col("domain").alias("shop"), F.col("category").alias("kind"),
+        (F.ceil(F.char_length("prompt") / 4) + G.DEFAULT_SETTINGS["max_tokens"]).alias("tokens"),
+    )
+    waiting = materialized(waiting)
+    rows = waiting.join(metrics, F.col("shop").eqNullSafe(F.col("domain")) & F.col("kind").eqNullSafe(F.col("category")))
+    order = [F.col("revenue").desc(), F.col("domain").asc_nulls_first(), F.col("category").asc_nulls_first()]
+    timed = with_minutes(rows.select("period", "domain", "category", "revenue", "tokens"), order, most_requests, most_tokens)
+    return timed.select("period", "domain", "category", "minute", "tokens")
+
+
 def stored_results(spark: SparkSession, base_dir: str, results_dir: str) -> DataFrame:
     """The results table plus any results an earlier run wrote to ``results_dir``."""
     stored = read_generation_log(spark, base_dir).select(*D.LOG_COLUMNS)
