@@ -1,19 +1,23 @@
 """Numbers over all documents for the words, or other keys, of blocks of documents.
 
 An operator that needs, say, the frequency of every word of a document would join as many rows
-as the documents have words. Blocks of some megabytes of text hold each distinct key once, with
+as the documents have words. Blocks of a megabyte of text hold each distinct key once, with
 its number in the block. So the blocks' keys are summed, and the sums go back to the blocks, with
 one row for each block and distinct key. No table of all keys is sent anywhere.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+from shoplens.session import materialized
+
+BLOCK_BYTES = 1 << 20
 
 
 def key_rows(blocks: DataFrame, *arrays: str) -> DataFrame:
@@ -22,23 +26,33 @@ def key_rows(blocks: DataFrame, *arrays: str) -> DataFrame:
     return parts.select("block", "at", "key.*")
 
 
-def with_numbers(blocks: DataFrame, keys: str, numbers: DataFrame) -> DataFrame:
-    """The blocks with a column ``found``: place and numbers of each key that ``numbers`` has.
+def stored(blocks: DataFrame) -> DataFrame:
+    """The blocks written once, in small row groups.
 
-    ``numbers`` is a stored table with a row for each key, in a column named like ``keys``.
+    A task holds a whole row group while it writes, and up to 4,096 rows of one while it reads.
     """
-    values = [c for c in numbers.columns if c != keys]
-    rows = key_rows(blocks, keys).join(numbers, keys)
-    found = rows.groupBy("block").agg(F.collect_list(F.struct("at", *values)).alias("found"))
-    return blocks.join(found, "block", "left")
+    return materialized(blocks, {"parquet.block.size": str(4 * BLOCK_BYTES), "parquet.page.size.row.check.min": "4"})
+
+
+def with_numbers(
+    blocks: DataFrame, keys: str, numbers: DataFrame, finish: Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What ``finish`` makes of each block, without its keys, and the place (``at``) and numbers of its keys.
+
+    ``numbers`` is a stored table with a row for each key, in a column named like ``keys``; keys that
+    it lacks have no row. A task holds one block and its numbers at a time.
+    """
+    def run(block: pa.Table, found: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([finish(block.combine_chunks().to_batches()[0], found)])
+
+    found = key_rows(blocks, keys).join(numbers, keys).drop(keys).withColumnRenamed("block", "of")
+    return blocks.drop(keys).groupBy("block").cogroup(found.groupBy("of")).applyInArrow(run, schema)
 
 
-def placed(found: pa.ListScalar, name: str, size: int) -> np.ndarray:
+def placed(found: pa.Table, name: str, size: int) -> np.ndarray:
     """One of the numbers for all ``size`` keys of a block, 0 where there is none."""
     numbers = np.zeros(size, dtype=np.int64)
-    if found.is_valid:
-        rows = found.values
-        numbers[rows.field("at").to_numpy()] = rows.field(name).to_numpy(zero_copy_only=False)
+    numbers[found["at"].to_numpy()] = found[name].to_numpy()
     return numbers
 
 

@@ -272,23 +272,20 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _coded(total: int, distinct: int, rare: float, ids: int):
     """A row for each document of a block: the ids of its words, and what its words' counts say."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                sizes, code = batch["sizes"][i].values.to_numpy(), batch["code"][i].values.to_numpy()
-                count, number = (placed(batch["found"][i], name, len(batch["word"][i].values)) for name in ("count", "number"))
-                number = np.where(number > 0, number - 1, ids - 1)
-                base = np.log10((count + 1) / (total + distinct + 1))
-                own = np.where(number == ids - 1, np.log10((count + 1) / rare), 0.0)
-                first = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(x[code], first) for x in ((count > 0).astype(np.int64), base, own)]
-                edges = pa.array(np.append(first, len(code)), pa.int32())
-                lists = pa.ListArray.from_arrays(edges, pa.array(number[code], pa.int32()))
-                rows = batch["rows"][i].values
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.flatten(), lists, pa.array(sizes, pa.int64()), *map(pa.array, sums)],
-                    names=["row", "train", "turn", "ids", "n_tokens", "n_known", "base_score", "rare_score"],
-                )
+    def run(block: pa.RecordBatch, found: pa.Table) -> pa.RecordBatch:
+        sizes, code = block["sizes"][0].values.to_numpy(), block["code"][0].values.to_numpy()
+        count, number = (placed(found, name, len(block["n"][0].values)) for name in ("count", "number"))
+        number = np.where(number > 0, number - 1, ids - 1)
+        base = np.log10((count + 1) / (total + distinct + 1))
+        own = np.where(number == ids - 1, np.log10((count + 1) / rare), 0.0)
+        first = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(x[code], first) for x in ((count > 0).astype(np.int64), base, own)]
+        edges = pa.array(np.append(first, len(code)), pa.int32())
+        lists = pa.ListArray.from_arrays(edges, pa.array(number[code], pa.int32()))
+        return pa.RecordBatch.from_arrays(
+            [*block["rows"][0].values.flatten(), lists, pa.array(sizes, pa.int64()), *map(pa.array, sums)],
+            names=["row", "train", "turn", "ids", "n_tokens", "n_known", "base_score", "rare_score"],
+        )
 
     return run
 
@@ -352,8 +349,8 @@ def score_texts(docs: DataFrame, train: Column, text_col: str = "text") -> DataF
     network = Network.begin(known, names.index(END) if names else 0)
     numbers = docs.sparkSession.createDataFrame(list(zip(names, range(1, len(names) + 1))), "word string, number int")
     numbers = materialized(counts.join(F.broadcast(numbers), "word", "left").withColumn("number", F.coalesce("number", F.lit(0))))
-    coded = with_numbers(blocks, "word", numbers).select("rows", "sizes", "code", "word", "found").mapInArrow(
-        _coded(total, distinct, rare, len(known)),
+    coded = with_numbers(
+        blocks, "word", numbers, _coded(total, distinct, rare, len(known)),
         f"row {kind}, train boolean, turn int, ids array<int>, n_tokens long, n_known long, base_score double, rare_score double",
     )
     coded = materialized(coded)

@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.blocks import BLOCK_BYTES, key_rows, one_list, placed, with_numbers
+from shoplens.llm.blocks import BLOCK_BYTES, key_rows, one_list, placed, stored, with_numbers
 from shoplens.llm.words import text_blocks
 from shoplens.session import materialized
 
@@ -304,17 +304,15 @@ COUNTED = ["n_a", "n_b", "n_groups", "groups_sha256"]
 BLOCK_COLUMNS = ["block", "rows", "used", "piece", "n_links", "link", "times", "pair", "docs"]
 
 
-def _rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each block with the numbers of their links."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            used, piece, n_links, link, times = (batch[c][i].values.to_numpy() for c in ("used", "piece", "n_links", "link", "times"))
-            first = np.concatenate([[0], np.cumsum(n_links)])
-            texts = np.concatenate([[0], np.cumsum(used)])
-            count, best = (placed(batch["found"][i], name, len(batch["pair"][i].values)) for name in ("count", "best"))
-            values = [times, times * best[link], times * count[link]]
-            numbers = [pa.array(_sums(_sums(v, first)[piece], texts)) for v in values]
-            yield pa.RecordBatch.from_arrays([batch["rows"][i].values, *numbers], names=["row", "n_links", "n_best", "count_sum"])
+def _rate(block: pa.RecordBatch, found: pa.Table) -> pa.RecordBatch:
+    """The documents of a block with the numbers of their links."""
+    used, piece, n_links, link, times = (block[c][0].values.to_numpy() for c in ("used", "piece", "n_links", "link", "times"))
+    first = np.concatenate([[0], np.cumsum(n_links)])
+    texts = np.concatenate([[0], np.cumsum(used)])
+    count, best = (placed(found, name, len(block["docs"][0].values)) for name in ("count", "best"))
+    values = [times, times * best[link], times * count[link]]
+    numbers = [pa.array(_sums(_sums(v, first)[piece], texts)) for v in values]
+    return pa.RecordBatch.from_arrays([block["rows"][0].values, *numbers], names=["row", "n_links", "n_best", "count_sum"])
 
 
 def rate_links(docs: DataFrame, byte_bpe: str, pieces: str, text_col: str = "text") -> DataFrame:
@@ -334,7 +332,7 @@ def rate_links(docs: DataFrame, byte_bpe: str, pieces: str, text_col: str = "tex
     row = F.struct(F.lit(0).alias("_"), *others).alias("row")
     rows = docs.select(F.monotonically_increasing_id().alias("at"), row, _padded(docs, text_col))
     kind = f"struct<row: {rows.schema['row'].dataType.simpleString()}, n_a: long, n_b: long, n_groups: long, groups_sha256: string>"
-    blocks = materialized(rows.mapInArrow(
+    blocks = stored(rows.mapInArrow(
         _linked_blocks(byte_bpe, pieces),
         f"block long, rows array<{kind}>, used array<int>, piece array<int>, n_links array<int>, link array<int>, times array<int>, "
         "pair array<long>, docs array<int>",
@@ -343,6 +341,5 @@ def rate_links(docs: DataFrame, byte_bpe: str, pieces: str, text_col: str = "tex
     top = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("count").alias("top"))
     rated = counts.withColumn("a", F.shiftright("pair", 32)).join(top, "a")
     rated = materialized(rated.select("pair", "count", (F.col("count") == F.col("top")).cast("int").alias("best")))
-    found = with_numbers(blocks, "pair", rated).select("rows", "used", "piece", "n_links", "link", "times", "pair", "found")
-    rated = found.mapInArrow(_rate, f"row {kind}, n_links long, n_best long, count_sum long")
+    rated = with_numbers(blocks, "pair", rated, _rate, f"row {kind}, n_links long, n_best long, count_sum long")
     return rated.select("row.row.*", *[f"row.{c}" for c in COUNTED], *added).drop("_")
