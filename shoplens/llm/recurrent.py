@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.blocks import BLOCK_BYTES, key_rows, one_list, placed, with_numbers
+from shoplens.llm.blocks import key_rows, one_list, placed, stored, with_numbers
 from shoplens.llm.words import SPACED, find_words, text_blocks
 from shoplens.session import materialized
 
@@ -36,6 +36,7 @@ ROUNDS = 2
 TRAINER_WORDS = 2_000_000  # words that one trainer learns from in a round, about
 RATE = 0.1
 SCORED = 1 << 15  # states whose predictions are computed at once
+BLOCK_BYTES = 4 << 20  # many words are rare, and larger blocks name each less often
 
 END = ""  # the word that ends each text
 
@@ -335,7 +336,7 @@ def score_texts(docs: DataFrame, train: Column, text_col: str = "text") -> DataF
         F.pmod(F.xxhash64(text), F.lit(SHARE)).cast("int").alias("turn"),
     )
     kind = rows.schema["row"].dataType.simpleString()
-    blocks = materialized(rows.mapInArrow(
+    blocks = stored(rows.mapInArrow(
         _word_blocks,
         f"block long, rows array<struct<row: {kind}, train: boolean, turn: int>>, sizes array<int>, code array<int>, word array<string>, n array<long>",
     ))
