@@ -31,8 +31,7 @@ VOCABULARY = 4096
 WINDOW = 16
 LANES = 128  # sequences that a trainer reads side by side
 SEQUENCE = 256  # words of a training sequence
-SHARE = 8  # a round learns from one in so many training documents, each round from others
-ROUNDS = 2
+ROUNDS = 2  # each learns from a part of the training documents of its own; together they use all
 TRAINER_WORDS = 2_000_000  # words that one trainer learns from in a round, about
 RATE = 0.1
 SCORED = 1 << 15  # states whose predictions are computed at once
@@ -306,7 +305,7 @@ def fit_network(coded: DataFrame, network: Network, words: int) -> Network:
     context = coded.sparkSession.sparkContext
     for turn in range(ROUNDS):
         texts = coded.where(F.col("train") & (F.col("turn") == turn)).select("ids")
-        texts = texts.coalesce(1 + int(words / SHARE / TRAINER_WORDS))
+        texts = texts.coalesce(1 + int(words / ROUNDS / TRAINER_WORDS))
         learned = materialized(texts.mapInArrow(_train(context.broadcast(network)), "weights array<float>, words long"))
         each = learned.select("words", F.posexplode("weights").alias("at", "weight"))
         mean = each.groupBy("at").agg((F.sum(F.col("weight") * F.col("words")) / F.sum("words")).alias("weight")).toArrow()
@@ -326,14 +325,14 @@ def score_texts(docs: DataFrame, train: Column, text_col: str = "text") -> DataF
     base_score (by the words' frequencies, with 1 added to each count and one place for unseen words)
     and score (by the model). A column with an added name is replaced.
 
-    Counts cover all training texts. The weights are learned from ``ROUNDS`` of ``SHARE`` parts of them.
+    Both the counts and the weights are learned from all training texts, the weights from each one once.
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in (text_col, *added)]).alias("row")
     text = F.col(text_col).cast("string")
     rows = docs.select(
         F.monotonically_increasing_id().alias("at"), row, text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
-        F.pmod(F.xxhash64(text), F.lit(SHARE)).cast("int").alias("turn"),
+        F.pmod(F.xxhash64(text), F.lit(ROUNDS)).cast("int").alias("turn"),
     )
     kind = rows.schema["row"].dataType.simpleString()
     blocks = stored(rows.mapInArrow(

@@ -74,6 +74,22 @@ def test_held_out_texts_are_more_probable_than_by_frequency(spark):
     assert (found[0] - found[1]) / found[2] > 0.1
 
 
+def test_every_training_text_is_learned_from_once(spark, monkeypatch):
+    seen = []
+    mean = recurrent.fit_network
+
+    def fit(coded, network, words):
+        texts = coded.where("train").groupBy("turn").agg(F.sum("n_tokens").alias("n")).collect()
+        seen.append((words, {r["turn"]: r["n"] for r in texts}))
+        return mean(coded, network, words)
+
+    monkeypatch.setattr(recurrent, "fit_network", fit)
+    docs = documents(spark, [f"text number {i}" for i in range(40)])
+    score_texts(docs, F.col("doc_id") % 7 != 2)
+    (words, turns), = seen
+    assert set(turns) <= set(range(recurrent.ROUNDS)) and sum(turns.values()) == words
+
+
 def test_scores_of_nothing(spark):
     assert score_texts(documents(spark).limit(0), F.lit(True)).isEmpty()
     rows = score_texts(documents(spark, ["a b", None]), F.lit(False)).collect()
