@@ -110,6 +110,16 @@ def test_texts_that_say_nearly_the_same(spark):
     assert R.similar_texts(texts.limit(0)).isEmpty()
 
 
+def test_similar_texts_are_joined_by_numbers(spark, monkeypatch):
+    columns, store = [], R.materialized
+    monkeypatch.setattr(R, "materialized", lambda df: columns.append(dict(df.dtypes)) or store(df))
+    month = dt.date(2023, 9, 1)
+    texts = [(month, f"{i}.example", "x", f"one two three four five six {i}") for i in range(4)]
+    assert R.similar_texts(spark.createDataFrame(texts, "period date, domain string, category string, description string")).count() == 6
+    joined = [c for c in columns if "phrase" in c and "set" in c]
+    assert joined and all("string" not in c.values() for c in joined)
+
+
 def test_similar_texts_match_brute_force(spark):
     rows = D.latest_descriptions(read_generation_log(spark, data_dir("sf0.001"))).collect()
     own = {}
