@@ -15,6 +15,8 @@ per-country split.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,16 +109,37 @@ def typed_profiles(metrics_rows: DataFrame, group_cols: list[str] | None = None)
     Output: ``group extras..., domain, category, <8 metric columns>, 25 statistics,
     5 leaders, binned_aov, binned_conv_rate``. Statistics keep numeric types.
     """
-    group_cols = group_cols or ["category"]
+    return _profiles(metrics_rows, group_cols or ["category"], lambda statistics: statistics)
+
+
+def shown_profiles(metrics_rows: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """The same rows as ``display_profiles`` makes of the typed profiles, at less cost.
+
+    Statistics become text once per group, before they are repeated for its members.
+    """
+    return _shown(_profiles(metrics_rows, group_cols or ["category"], display_profiles, by_month=True), OWN_COLUMNS, [])
+
+
+def _profiles(
+    metrics_rows: DataFrame, group_cols: list[str], form: Callable[[DataFrame], DataFrame], by_month: bool = False
+) -> DataFrame:
+    """Member rows with their group's statistics in the given form.
+
+    With ``by_month``, the members of a history are joined in order of their month, so that they can be
+    stored by month without sorting the wide rows again, and a task holds few months.
+    """
     bench = group_benchmarks(metrics_rows, group_cols)
-    renamed = materialized(bench.select(
+    renamed = materialized(form(bench.select(
         *[F.col(c).alias(f"_g_{c}") for c in group_cols],
         *[F.col(f"{s}_{m}").alias(f"{PROFILE_PREFIX[s]}_{m}") for m in METRIC_NAMES for s in STAT_ORDER],
         *[F.col(f"top_cat_{m}_domain") for m in METRIC_NAMES],
-    ))
+    )))
+    if by_month and "period" in group_cols:
+        renamed = renamed.hint("merge")
     cond = None
     for c in group_cols:
-        e = metrics_rows[c].eqNullSafe(renamed[f"_g_{c}"])
+        # A month is never NULL.
+        e = metrics_rows[c] == renamed[f"_g_{c}"] if c == "period" else metrics_rows[c].eqNullSafe(renamed[f"_g_{c}"])
         cond = e if cond is None else cond & e
     joined = metrics_rows.join(renamed, cond, "left")
     extras = [c for c in group_cols if c != "category"]
@@ -131,20 +154,23 @@ def typed_profiles(metrics_rows: DataFrame, group_cols: list[str] | None = None)
     )
 
 
-WHOLE_COLUMNS = ["revenue", "transactions", "sessions", "aov"] + [
-    f"{PROFILE_PREFIX[s]}_{m}" for m in ("revenue", "transactions", "sessions", "aov") for s in STAT_ORDER
-]
+OWN_COLUMNS = ["revenue", "transactions", "sessions", "aov"]
+WHOLE_COLUMNS = OWN_COLUMNS + [f"{PROFILE_PREFIX[s]}_{m}" for m in OWN_COLUMNS for s in STAT_ORDER]
 DECIMAL_COLUMNS = [f"{PROFILE_PREFIX[s]}_conv_rate" for s in STAT_ORDER]
 
 
 def display_profiles(typed: DataFrame) -> DataFrame:
     """Turn the numeric profile into display strings; ``conv_rate`` stays numeric."""
+    return _shown(typed, WHOLE_COLUMNS, DECIMAL_COLUMNS)
+
+
+def _shown(rows: DataFrame, whole: list[str], decimal: list[str]) -> DataFrame:
     out = []
-    for c in typed.columns:
-        if c in WHOLE_COLUMNS:
+    for c in rows.columns:
+        if c in whole:
             out.append(format_whole(F.col(c)).alias(c))
-        elif c in DECIMAL_COLUMNS:
+        elif c in decimal:
             out.append(format_decimal(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return typed.select(*out)
+    return rows.select(*out)

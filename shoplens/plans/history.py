@@ -26,7 +26,7 @@ def stored_history_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profiles_history(metrics_history: DataFrame) -> DataFrame:
     """Display profiles of every month in ``metrics_history``, ``period`` first."""
-    return B.display_profiles(B.typed_profiles(metrics_history, ["period", "category"]))
+    return B.shown_profiles(metrics_history, ["period", "category"])
 
 
 def backfill_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def typed_profiles(spark: SparkSession, base_dir: str, period: str = DEFAULT_PER
 
 def domain_profiles(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Transform stage: profiles with display strings, 40 columns in the tested order."""
-    return B.display_profiles(B.typed_profiles(stored_metrics_of(spark, base_dir, period)))
+    return B.shown_profiles(stored_metrics_of(spark, base_dir, period))
 
 
 def filter_period(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -219,9 +219,9 @@ def country_benchmarks(spark: SparkSession, base_dir: str, period: str = DEFAULT
         .select(F.col("domain").alias("_d"), F.col("category").alias("_c"), "country")
         .distinct()
     )
-    members = m.join(listed, (m["domain"] == listed["_d"]) & (m["category"] == listed["_c"]), "inner").select(
+    members = materialized(m.join(listed, (m["domain"] == listed["_d"]) & (m["category"] == listed["_c"]), "inner").select(
         "country", "category", "domain", "revenue", "conv_rate", "aov"
-    )
+    ))
     keys = ["country", "category"]
     basic = members.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("members"), B.leader("revenue").alias("top_revenue_domain")

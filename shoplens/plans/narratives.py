@@ -43,7 +43,7 @@ def features_of(profiles: DataFrame, period) -> DataFrame:
 
 def prompt_features(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The sixteen display fields a prompt uses, with the route of each row."""
-    profiles = B.display_profiles(B.typed_profiles(stored_metrics_of(spark, base_dir, period)))
+    profiles = B.shown_profiles(stored_metrics_of(spark, base_dir, period))
     return features_of(profiles, period)
 
 
@@ -77,7 +77,7 @@ def request_schedule(
     tokens. A request's tokens are a quarter of its prompt's characters plus the longest reply.
     """
     metrics = stored_metrics_of(spark, base_dir, period)
-    prompts = prompts_of(features_of(B.display_profiles(B.typed_profiles(metrics)), period))
+    prompts = prompts_of(features_of(B.shown_profiles(metrics), period))
     waiting = pending_prompts(prompts, read_generation_log(spark, base_dir)).select(
         "period", F.col("domain").alias("shop"), F.col("category").alias("kind"),
         (F.ceil(F.char_length("prompt") / 4) + G.DEFAULT_SETTINGS["max_tokens"]).alias("tokens"),
@@ -258,7 +258,7 @@ def outdated_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     texts = materialized(texts.select(*D.REQUEST_KEY, "run_id", "requested_at"))
     moments = texts.select("period", F.col("requested_at").alias("as_of")).union(texts.select("period", F.lit(None).cast("timestamp"))).distinct()
     history = H.metrics_as_of(read_facts(spark, base_dir), read_categories(spark, base_dir), materialized(moments))
-    profiles = B.display_profiles(B.typed_profiles(materialized(history), ["period", "as_of", "category"]))
+    profiles = B.shown_profiles(materialized(history), ["period", "as_of", "category"])
     figures = materialized(profiles.select("period", "as_of", "domain", "category", F.struct(*PROMPT_FIELDS).alias("figures")))
 
     joined = texts
@@ -341,6 +341,6 @@ def trial_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     else:
         facts = facts.where(F.lit(False))
     history = materialized(H.metrics_history(facts, read_categories(spark, base_dir)))
-    profiles = B.display_profiles(B.typed_profiles(history, ["period", "category"]))
+    profiles = B.shown_profiles(history, ["period", "category"])
     cols = [c for c in profiles.columns if c != "period"]
     return profiles.select(F.explode(matching_runs(patterns, True)).alias("run_id"), "period", *cols)

@@ -1,5 +1,7 @@
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shoplens.operators import benchmarks as B
 from shoplens.operators import metrics as M
 from tests.example import PERIOD, categories_df, facts_df
@@ -77,3 +79,18 @@ def test_results_do_not_depend_on_input_order(spark):
                          PERIOD).repartition(3)
     ).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_shown_profiles_equal_the_typed_ones_in_display_form(spark):
+    for groups in (["category"], ["period", "category"]):
+        rows = metrics(spark).withColumn("period", F.to_date(F.lit("2023-09-01")))
+        got, want = B.shown_profiles(rows, groups), B.display_profiles(B.typed_profiles(rows, groups))
+        assert got.dtypes == want.dtypes
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_a_history_is_stored_by_month_without_another_sort(spark, tmp_path):
+    rows = metrics(spark).withColumn("period", F.to_date(F.lit("2023-09-01")))
+    rows.write.parquet(str(tmp_path / "rows"))
+    plan = B.shown_profiles(spark.read.parquet(str(tmp_path / "rows")), ["period", "category"]).sortWithinPartitions("period")
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
