@@ -4,10 +4,12 @@ Percentiles use linear interpolation at position (n - 1) * p of the n sorted val
 definition of pandas ``quantile`` and of SQL ``percentile_cont``. Groups of every size take
 the same path:
 
-1. Equal values of a group collapse to one row with a count, so ties cost nothing.
-2. These rows are sorted by group and value over all partitions and stored. A group may span
+1. Values are counted in bins that follow their order, some hundred per group at most. The
+   counts tell which bins hold a wanted rank, two per percentile at most.
+2. Of the values in those bins, equal ones collapse to one row with a count, so ties cost nothing.
+3. These rows are sorted by group and value over all partitions and stored. A group may span
    many partitions; the counts before each partition give every row its rank.
-3. Only the rows that hold a wanted rank are kept, two per percentile at most.
+4. Only the rows that hold a wanted rank are kept.
 
 Interpolation is done in decimal arithmetic: inputs with two places give results with at most
 three, returned as decimal(30,3) without rounding.
@@ -56,6 +58,42 @@ def ranked_values(values: DataFrame, keys: list[str], value_col: str) -> DataFra
     return rows.join(parts, same).select(*keys, "_v", "_count", "members", before.alias("_before"))
 
 
+def value_bin(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises, and is the same for values within a few percent.
+
+    Square roots are rounded correctly everywhere, so they keep the order of doubles; logarithms need not.
+    """
+    size = F.floor(F.sqrt(F.sqrt(F.abs(value.cast("double")))) * 32)
+    return F.when(value < 0, -size).otherwise(size).cast("long")
+
+
+def _positions(probs: tuple[float, ...]) -> list[Column]:
+    """Where each percentile lies among the group's ``members`` sorted values, counted from 0."""
+    return [(F.col("members") - 1).cast("decimal(20,0)") * F.lit(Decimal(str(p))) for p in probs]
+
+
+def _near_percentiles(values: DataFrame, keys: list[str], probs: tuple[float, ...]) -> DataFrame:
+    """The values (_value) in bins with a wanted rank, with the number of smaller ones outside their bin
+    (_smaller) and the group's (_all). A group without values keeps its NULLs."""
+    binned = values.withColumn("_bin", value_bin(F.col("_value")))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = binned.groupBy(*keys, "_bin").agg(F.count("_value").alias("_n")).select(
+        *keys, "_bin", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_smaller"), F.sum("_n").over(group).alias("members")
+    )
+    wanted = F.col("members") == 0
+    for position in _positions(probs):
+        for rank in (F.floor(position), F.ceil(position)):
+            wanted |= (F.col("_smaller") <= rank) & (rank < F.col("_smaller") + F.col("_n"))
+    bins = materialized(bins.where(wanted).select(
+        *[F.col(k).alias(f"_g_{k}") for k in keys], F.col("_bin").alias("_b"), "_smaller", F.col("members").alias("_all")
+    ))
+    same = F.col("_bin").eqNullSafe(F.col("_b"))
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+    return binned.join(bins, same).select(*keys, "_smaller", "_all", "_value")
+
+
 def exact_percentiles(
     values: DataFrame,
     keys: list[str],
@@ -66,12 +104,14 @@ def exact_percentiles(
 
     Returns one row per group and probability: ``keys..., p (double), value
     (decimal(30,3)), members (bigint)``. NULL values are ignored; a group of only NULLs has
-    NULL percentiles. Key columns may be NULL and a NULL key is one group.
+    NULL percentiles. Key columns may be NULL and a NULL key is one group. ``values`` are read
+    twice, so they should be stored.
     """
-    rows = ranked_values(values, keys, value_col)
+    near = _near_percentiles(values.select(*keys, F.col(value_col).cast(VALUE_TYPE).alias("_value")), keys, probs)
+    ranked = ranked_values(near, [*keys, "_smaller", "_all"], "_value")
+    rows = ranked.select(*keys, "_v", "_count", (F.col("_smaller") + F.col("_before")).alias("_before"), F.col("_all").alias("members"))
     found = []
-    for i, p in enumerate(probs):
-        position = (F.col("members") - 1).cast("decimal(20,0)") * F.lit(Decimal(str(p)))
+    for i, position in enumerate(_positions(probs)):
         rank = F.floor(position)
         for name, wanted in (("low", rank), ("high", F.ceil(position))):
             holds = (F.col("_before") <= wanted) & (wanted < F.col("_before") + F.col("_count"))

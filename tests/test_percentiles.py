@@ -1,6 +1,7 @@
 import random
 from decimal import Decimal
 
+from shoplens.operators import quantiles
 from shoplens.operators.quantiles import exact_percentiles
 
 PROBS = (0.1, 0.5, 0.9)
@@ -69,3 +70,11 @@ def test_median_of_four(spark):
     df = spark.createDataFrame([("x", Decimal(v)) for v in (100, 200, 400, 1000)], "g string, value decimal(30,2)")
     r = exact_percentiles(df, ["g"], probs=(0.5,)).first()
     assert r.value == Decimal("300")
+
+
+def test_only_values_near_a_percentile_are_sorted(spark, monkeypatch):
+    near = []
+    ranked = quantiles.ranked_values
+    monkeypatch.setattr(quantiles, "ranked_values", lambda rows, *args: near.append(rows.count()) or ranked(rows, *args))
+    check(spark, [("x", Decimal(i * i % 99991 - 500) / 100) for i in range(20000)] + [("y", Decimal(10) ** 25), ("y", Decimal(10) ** 25 + 1)])
+    assert near[0] < 2000
