@@ -135,3 +135,17 @@ def test_similar_texts_match_brute_force(spark):
                 expected[*a, *b[1:]] = len(own[a] & own[b]) / len(own[a] | own[b])
     found = review.near_duplicate_descriptions(spark, data_dir("sf0.001")).collect()
     assert len(found) == len(expected) and {tuple(r)[:5]: r.similarity for r in found} == expected
+
+
+def test_exposed_figures_are_formatted_after_grouping(spark):
+    # Made-up profiles: a is alone in its bands, b and c share theirs.
+    rows = [("a", 30.4, 1.25, "25-50", "1.00-1.50"), ("b", 60.0, 3.1, "50-75", "3.00-3.50"), ("c", 70.0, 3.2, "50-75", "3.00-3.50")]
+    typed = spark.createDataFrame(rows, "domain string, aov double, conv_rate double, binned_aov string, binned_conv_rate string").selectExpr(
+        "date'2023-09-01' AS period", "domain", "'x' AS category", "cast(aov AS decimal(20,2)) AS aov", "cast(conv_rate AS decimal(10,2)) AS conv_rate",
+        "binned_aov", "binned_conv_rate", "30.100 AS cat_percentile_10_aov", "70.000 AS cat_percentile_90_aov",
+        "1.254 AS cat_percentile_10_conv_rate", "3.200 AS cat_percentile_90_conv_rate",
+    )
+    found = R.exposed_figures(typed)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [("a", "x", "aov", 10, "30"), ("a", "x", "conv_rate", 10, "1.25")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "format_number" not in plan[plan.index("Aggregate"):]
