@@ -3,7 +3,8 @@
 The dialect doubles quote characters (RFC 4180), never trims spaces, writes an empty
 string as ``""`` and a NULL as an empty field, so text with commas, quotes, newlines,
 outer spaces or non-ASCII letters reads back exactly, and empty text stays distinct
-from NULL. Exports are folders of part files written by all tasks in parallel;
+from NULL. As text may hold newlines, a part file can't be split between readers, so its
+rows are limited. Exports are folders of part files written by all tasks in parallel;
 ordered exports are written from a range-partitioned sort, so part files follow the
 order.
 """
@@ -31,10 +32,12 @@ CSV_OPTIONS = {
 # fields never hold (NUL), which only the unquoted empty field is mapped to.
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
 
+ROWS_PER_FILE = 100_000
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as CSV with a header into the folder ``path``; failures raise."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", str(ROWS_PER_FILE))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

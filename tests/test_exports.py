@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.plans import storage
@@ -76,3 +77,11 @@ def test_merge_is_idempotent(spark, tmp_path):
     assert sorted(map(repr, merged.collect())) == sorted(map(repr, v1.select(*merged.columns).collect()))
     keys = merged.select("period", "domain", "category", "request_hash")
     assert keys.count() == keys.distinct().count()
+
+
+def test_no_part_file_grows_with_the_rows_of_a_task(spark, tmp_path):
+    rows = spark.range(250_000).coalesce(1).select(F.col("id").cast("string").alias("text"))
+    write_csv(rows, str(tmp_path / "out"))
+    files = [f for f in os.listdir(tmp_path / "out") if f.endswith(".csv")]
+    assert len(files) == 3
+    assert read_csv(spark, str(tmp_path / "out"), rows.schema).distinct().count() == 250_000
