@@ -23,11 +23,12 @@ def unusable_reason():
 def fact_anomalies(facts: DataFrame) -> DataFrame:
     """Per month: rows, exact repeats, off-day dates, missing values, zero visits, refunds.
 
-    Exact repeats are found by grouping on all seven columns (partially aggregated, so
-    repeats collapse before the shuffle); the month profile is then a small second
-    aggregation over the distinct rows weighted by their counts.
+    Exact repeats are found by grouping on all seven columns; the month profile is then a small
+    second aggregation over the distinct rows weighted by their counts. Few rows repeat, so a task
+    that groups them holds nearly all it reads. The rows are therefore dealt out evenly first,
+    repeats together, however many of them one file holds.
     """
-    grouped = facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
+    grouped = facts.hint("rebalance", *FACT_COLUMNS).groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
     k = F.col("_k")
 
     def weighted(cond):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.ratios import average_order_value, conversion_rate
 from shoplens.functions.replies import reply_text
 from shoplens.operators import history as H
+from shoplens.operators.facts import fact_anomalies
 from shoplens.sources import ingest
 from shoplens.sources.exports import publish
 from shoplens.sources.schemas import BY_NAME
@@ -101,3 +102,11 @@ def test_a_failed_publication_leaves_earlier_exports(spark, tmp_path):
     assert [r.description for r in spark.read.csv(f"{out}/2023-09-descriptions.csv", header=True).collect()] == ["new"]
     assert sorted(os.listdir(out)) == ["2023-09-descriptions.csv", "2023-10-descriptions.csv"]
     assert sorted(os.listdir(tmp_path)) == ["exports", "exports.replaced"]
+
+
+def test_anomalies_group_rows_only_after_they_are_dealt_out(spark):
+    rows = [fact("a", "f"), fact("a", "f"), fact("a", "g"), fact(None, "f", 15)]
+    found = fact_anomalies(spark.createDataFrame(rows, BY_NAME["domain_facts"]))
+    assert [tuple(r) for r in found.collect()] == [(dt.date(2023, 9, 1), 4, 1, 1, 1, 0, 0, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan.rpartition("Exchange")[2]
