@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.replies import finish_reason, reply_text
 from shoplens.operators import descriptions as D
-from shoplens.operators.review import quoted_figures, shop_name, similar_texts
+from shoplens.operators.review import quoted_figures, repeated_texts, shop_name
 from shoplens.session import materialized
 
 
@@ -76,8 +76,6 @@ def held_back(log: DataFrame, texts: DataFrame, profiles: DataFrame, shops: Data
     ends = replies.select(*same, (F.col("finish") == "length").alias("cut"), F.lit(False).alias("latest"))
     ends = ends.union(texts.select(*same, F.lit(False), F.lit(True))).groupBy(*same).agg(F.max("cut").alias("cut"), F.max("latest").alias("latest"))
 
-    pairs = similar_texts(texts)
-    alike = [pairs.select("period", F.col(f"domain_{x}").alias("domain"), F.col(f"category_{x}").alias("category")) for x in "ab"]
     found = [
         texts.select(*keys, F.lit(None).cast("string").alias("reason")),
         because("category", texts.where(D.wrong_mention())),
@@ -86,7 +84,7 @@ def held_back(log: DataFrame, texts: DataFrame, profiles: DataFrame, shops: Data
         because("lines", texts.where(F.col("description").rlike("[\n\r]"))),
         because("names", named_shops(texts, profiles, shops).where("relation IN ('other', 'unknown')")),
         because("short", texts.where(D.too_short())),
-        *[because("similar", a) for a in alike],
+        because("similar", repeated_texts(texts)),
     ]
     together = found[0]
     for rows in found[1:]:
