@@ -174,16 +174,28 @@ def leader_tenure(leader_history: DataFrame) -> DataFrame:
 
 def category_churn(history: DataFrame) -> DataFrame:
     """Per month with facts and category: shops that joined, left or stayed compared
-    with the calendar month before (domain and category compared null-safely)."""
-    rows = history.select("period", "domain", "category").distinct()
-    w = Window.partitionBy("domain", "category").orderBy("period")
-    next_month = F.add_months("period", 1)
-    stayed = F.coalesce(F.lag("period").over(w) == F.add_months("period", -1), F.lit(False))
-    goes_on = F.coalesce(F.lead("period").over(w) == next_month, F.lit(False))
-    rows = rows.select("period", "category", stayed.alias("stayed"), goes_on.alias("goes_on"))
-    now = F.struct("period", F.when(F.col("stayed"), F.lit("stayed")).otherwise(F.lit("joined")).alias("event"))
-    later = F.struct(next_month.alias("period"), F.when(~F.col("goes_on"), F.lit("left")).alias("event"))
-    events = rows.select("category", F.explode(F.array(now, later)).alias("e")).select("e.*", "category").where("event IS NOT NULL")
+    with the calendar month before (domain and category compared null-safely).
+
+    A shop's months in a category are gathered as the bits of one number per year, so a task keeps a row
+    for each year and none for each month. Bits 1 to 12 are the year's months; bits 0 and 13 are the months
+    beside it.
+    """
+    own, month = F.year("period"), F.month("period")
+    years = F.array(*[F.struct((own + n).alias("year"), (month - 12 * n).alias("bit")) for n in (-1, 0, 1)])
+    rows = history.select("domain", "category", F.explode(F.filter(years, lambda y: y["bit"].between(0, 13))).alias("y"))
+    shops = rows.groupBy("domain", "category", "y.year").agg(F.bit_or(F.expr("shiftleft(1, y.bit)")).alias("months"))
+
+    def event(number: int) -> Column:
+        def has(bit: int) -> Column:
+            return F.col("months").bitwiseAND(F.lit(1 << bit)) != 0
+
+        begin = F.make_date("year", F.lit(number), F.lit(1))
+        now = F.when(has(number), F.struct(begin.alias("period"), F.when(has(number - 1), "stayed").otherwise("joined").alias("event")))
+        later = F.when(has(number) & ~has(number + 1), F.struct(F.add_months(begin, 1).alias("period"), F.lit("left").alias("event")))
+        return F.array(now, later)
+
+    events = shops.select("category", F.explode(F.concat(*[event(n) for n in range(1, 13)])).alias("e"))
+    events = events.where("e IS NOT NULL").select("e.*", "category")
     counts = events.groupBy("period", "category").agg(
         *[F.count_if(F.col("event") == e).cast("long").alias(e) for e in ("joined", "left", "stayed")]
     )

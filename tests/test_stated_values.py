@@ -38,6 +38,15 @@ def test_churn_compares_with_the_month_before(spark):
     assert found == {1: (2, 0, 0), 2: (1, 1, 1), 4: (1, 0, 0)}
 
 
+def test_churn_over_the_turn_of_the_year_keeps_no_row_per_month(spark):
+    months = [(2022, 11), (2022, 12), (2022, 12), (2023, 1), (2023, 12), (2025, 1)]
+    rows = [(dt.date(y, m, 1), d, None) for y, m in months for d in ("a", None)] + [(dt.date(2023, 2, 1), "b", None)]
+    churn = H.category_churn(spark.createDataFrame(rows, "period date, domain string, category string"))
+    found = {(r.period.year, r.period.month): (r.joined, r.left, r.stayed) for r in churn.collect()}
+    assert found == {(2022, 11): (2, 0, 0), (2022, 12): (0, 0, 2), (2023, 1): (0, 0, 2), (2023, 2): (1, 2, 0), (2023, 12): (2, 0, 0), (2025, 1): (2, 0, 0)}
+    assert "lag(" not in churn._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_shares_and_leaders_against_the_month_before(spark):
     rows = [(1, "a", "x", 30), (1, "b", "y", 10), (2, "a", "x", 5), (2, "c", "x", 5), (2, "b", "y", 10), (4, "b", "x", 1)]
     h = history(spark, rows)
