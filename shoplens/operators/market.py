@@ -49,19 +49,22 @@ def market_report(totals: DataFrame, categories: DataFrame) -> DataFrame:
     belong there, so a total can be below the sum of its parts. Missing figures count as 0; shops
     without a listing, and the NULL domain, have neither country nor category.
 
-    ``totals`` has a row per (domain, period). They are summed per shop and span before they are
-    repeated for its groups, so no count of distinct shops is needed.
+    ``totals`` has a row per (domain, period). A shop counts for a quarter or year in its first month
+    there, which the month before it tells. So neither sums nor distinct counts per shop are needed, and
+    the shops are shuffled once, while they have one row a month.
     """
-    spans = F.explode(F.array(*[F.struct(F.lit(s).alias("span"), F.trunc("period", s).alias("first")) for s in SPANS])).alias("s")
-    shops = totals.select("domain", *TOTALS, spans).groupBy("domain", "s.span", F.col("s.first").alias("period")).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTALS]
-    )
+    before = F.lag("period").over(Window.partitionBy("domain").orderBy("period"))
+    new = [F.coalesce(F.trunc(before, s) != F.trunc("period", s), F.lit(True)).alias(f"new_{s}") for s in SPANS]
+    shops = totals.select("domain", "period", *[F.coalesce(c, F.lit(0)).alias(c) for c in TOTALS], *new)
     listed = shops.join(shop_listings(categories), "domain", "left")
     nowhere = F.array(F.struct(F.lit(None).cast("string").alias("country"), F.lit(None).cast("string").alias("category")))
-    groups = listed.select("span", "period", *TOTALS, F.explode(_parts(F.coalesce("listings", nowhere))).alias("g"))
-    return groups.groupBy("span", "period", "g.by_country", "g.by_category", "g.country", "g.category").agg(
-        F.count("*").alias("shops"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.sum("transactions").alias("transactions"), F.sum("sessions").alias("sessions"),
+    groups = listed.withColumn("g", F.explode(_parts(F.coalesce("listings", nowhere))))
+    sums = [F.sum(c).cast("decimal(38,2)" if c == "revenue" else "long").alias(c) for c in TOTALS]
+    months = groups.groupBy("period", "g").agg(*[F.count_if(f"new_{s}").alias(f"new_{s}") for s in SPANS], *sums)
+    spans = F.array(*[F.struct(F.lit(s).alias("span"), F.trunc("period", s).alias("first"), F.col(f"new_{s}").alias("shops")) for s in SPANS])
+    parts = months.select("g", *TOTALS, F.explode(spans).alias("s"))
+    return parts.groupBy("s.span", F.col("s.first").alias("period"), "g.by_country", "g.by_category", "g.country", "g.category").agg(
+        F.sum("s.shops").alias("shops"), *sums
     )
 
 

@@ -54,6 +54,13 @@ def test_a_shop_counts_once_in_each_group(spark):
     assert rows["month", month(0), True, False, "DE", None] == (1, 0, 4, 8)
 
 
+def test_shops_are_shuffled_once_for_the_report(spark):
+    totals = spark.createDataFrame([("a", month(0), Decimal(1), 1, 1)], "domain string, period date, revenue decimal(28,2), transactions long, sessions long")
+    report = market_report(totals, spark.createDataFrame([("a", "Toys", "US")], "domain string, category string, country string"))
+    shuffles = report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(domain#")
+    assert shuffles == 2, "one for the shops and one for their listings"
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize(("job", "sql"), [
     (history.market_report, X.MARKET_REPORT_SQL), (history.revenue_shifts, X.REVENUE_SHIFTS_SQL), (overdue_deliveries, X.OVERDUE_DELIVERIES_SQL),
