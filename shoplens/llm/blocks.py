@@ -27,11 +27,11 @@ def key_rows(blocks: DataFrame, *arrays: str) -> DataFrame:
 
 
 def stored(blocks: DataFrame) -> DataFrame:
-    """The blocks written once, in small row groups.
+    """The blocks written once, in small row groups and packed tightly, as they are the largest thing stored.
 
     A task holds a whole row group while it writes, and up to 4,096 rows of one while it reads.
     """
-    return materialized(blocks, {"parquet.block.size": str(4 * BLOCK_BYTES), "parquet.page.size.row.check.min": "4"})
+    return materialized(blocks, {"compression": "zstd", "parquet.block.size": str(4 * BLOCK_BYTES), "parquet.page.size.row.check.min": "4"})
 
 
 def with_numbers(
