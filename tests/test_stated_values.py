@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -91,6 +92,43 @@ def test_a_late_delivery_adds_to_its_month(spark, tmp_path):
     assert stored(fact("b", "f1")) == (3, 2)
 
 
+def test_months_have_one_folder_however_many_files_arrive(spark, tmp_path):
+    schema = BY_NAME["domain_facts"]
+    rows = [fact("a", f"f{i}") for i in range(5)]
+    # A table with a folder for each file, as they were stored before.
+    old = spark.createDataFrame([fact("b", "old"), fact("b", "f0")], schema).selectExpr("*", "trunc(date, 'month') AS month", "source_file AS delivery")
+    for stored in ("new", "old"):
+        table = tmp_path / stored
+        if stored == "old":
+            old.write.partitionBy("month", "delivery").parquet(str(table))
+        ingest.store_facts(spark.createDataFrame(rows, schema), str(table), str(tmp_path / f"{stored}-quarantine"))
+        assert [p.name for p in table.glob("**/*") if p.is_dir()] == ["month=2023-09-01"]
+        found = ingest.read_stored_facts(spark, str(table)).collect()
+        assert sorted(r.source_file for r in found) == [r[5] for r in rows] + ["old"] * (stored == "old")
+
+
+def test_a_replacement_that_stops_halfway_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    table, quarantine = str(tmp_path / "facts"), str(tmp_path / "quarantine")
+
+    def store(*rows):
+        ingest.store_facts(spark.createDataFrame(list(rows), BY_NAME["domain_facts"]), table, quarantine)
+
+    write = ingest._write_months
+
+    def stop(rows, path, mode, *more):
+        if path == table:
+            shutil.rmtree(f"{table}/month=2023-09-01")
+            raise OSError("stopped")
+        write(rows, path, mode, *more)
+
+    store(fact("a", "f1"), fact("b", "f2"))
+    with monkeypatch.context() as m, pytest.raises(OSError, match="stopped"):
+        m.setattr(ingest, "_write_months", stop)
+        store(fact("c", "f1"))
+    store(fact("d", "f3"))
+    assert sorted(r.domain for r in ingest.read_stored_facts(spark, table).collect()) == ["b", "c", "d"]
+
+
 def test_facts_with_other_numeric_types_are_cast(spark, tmp_path):
     df = spark.createDataFrame([fact("a", "f")], BY_NAME["domain_facts"])
     df.withColumn("sessions", F.col("sessions").cast("decimal(20,0)")).write.parquet(str(tmp_path / "domain_facts.parquet"))
