@@ -112,16 +112,18 @@ def typed_profiles(metrics_rows: DataFrame, group_cols: list[str] | None = None)
     return _profiles(metrics_rows, group_cols or ["category"], lambda statistics: statistics)
 
 
-def shown_profiles(metrics_rows: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+def shown_profiles(metrics_rows: DataFrame, group_cols: list[str] | None = None, wanted: DataFrame | None = None) -> DataFrame:
     """The same rows as ``display_profiles`` makes of the typed profiles, at less cost.
 
-    Statistics become text once per group, before they are repeated for its members.
+    Statistics become text once per group, before they are repeated for its members. With ``wanted``,
+    some of the metrics rows, only these get a profile; its statistics are still those of all rows.
     """
-    return _shown(_profiles(metrics_rows, group_cols or ["category"], display_profiles, by_month=True), OWN_COLUMNS, [])
+    return _shown(_profiles(metrics_rows, group_cols or ["category"], display_profiles, True, wanted), OWN_COLUMNS, [])
 
 
 def _profiles(
-    metrics_rows: DataFrame, group_cols: list[str], form: Callable[[DataFrame], DataFrame], by_month: bool = False
+    metrics_rows: DataFrame, group_cols: list[str], form: Callable[[DataFrame], DataFrame], by_month: bool = False,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Member rows with their group's statistics in the given form.
 
@@ -136,6 +138,7 @@ def _profiles(
     )))
     if by_month and "period" in group_cols:
         renamed = renamed.hint("merge")
+    metrics_rows = metrics_rows if wanted is None else wanted
     cond = None
     for c in group_cols:
         # A month is never NULL.

@@ -258,7 +258,12 @@ def outdated_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     texts = materialized(texts.select(*D.REQUEST_KEY, "run_id", "requested_at"))
     moments = texts.select("period", F.col("requested_at").alias("as_of")).union(texts.select("period", F.lit(None).cast("timestamp"))).distinct()
     history = H.metrics_as_of(read_facts(spark, base_dir), read_categories(spark, base_dir), materialized(moments))
-    profiles = B.shown_profiles(materialized(history), ["period", "as_of", "category"])
+    history = materialized(history)
+    # Every shop counts in the statistics, but only those with a text need a profile.
+    keys = texts.select(*[F.col(c).alias(f"_{c}") for c in D.REQUEST_KEY], "requested_at")
+    own = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in D.REQUEST_KEY]
+    described = history.join(keys, reduce(and_, own, F.col("as_of").isNull() | (F.col("as_of") == F.col("requested_at"))), "left_semi")
+    profiles = B.shown_profiles(history, ["period", "as_of", "category"], materialized(described))
     figures = materialized(profiles.select("period", "as_of", "domain", "category", F.struct(*PROMPT_FIELDS).alias("figures")))
 
     joined = texts

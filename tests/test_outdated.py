@@ -1,3 +1,7 @@
+import datetime as dt
+from decimal import Decimal
+
+from shoplens.operators.benchmarks import shown_profiles
 from shoplens.plans.narratives import PROMPT_FIELDS, outdated_descriptions, prompt_features
 from shoplens.sources.tables import read_facts
 from tests.support import data_dir, duck_rows
@@ -39,3 +43,13 @@ def test_texts_of_unlisted_runs_are_unknown(spark, tmp_path):
         rows = spark.read.parquet(f"{base}/{name}.parquet")
         (rows.limit(0) if name == "run_requests" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
     assert {(r["state"], r["changed_fields"]) for r in outdated_descriptions(spark, str(tmp_path)).collect()} == {("unknown", None)}
+
+
+def test_profiles_of_some_shops_use_the_statistics_of_all(spark):
+    rows = [(dt.date(2023, 9, 1), d, c, Decimal(r), 1, 2, Decimal(50), Decimal(r), "both") for d, c, r in (("a", "x", 10), ("b", "x", 30), ("c", None, 5), ("d", None, 7))]
+    columns = "period date, domain string, category string, revenue decimal(28,2), transactions long, sessions long, conv_rate decimal(10,2), aov decimal(20,2), _merge string"
+    history = spark.createDataFrame(rows, columns)
+    some = "domain IN ('a', 'c')"
+    found = shown_profiles(history, ["period", "category"], history.where(some)).collect()
+    assert {r.domain: r.top_cat_revenue_domain for r in found} == {"a": "b", "c": "d"}
+    assert sorted(map(repr, found)) == sorted(map(repr, shown_profiles(history, ["period", "category"]).where(some).collect()))
