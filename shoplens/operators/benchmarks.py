@@ -60,8 +60,7 @@ def group_percentiles(
     rows: DataFrame, group_cols: list[str], metrics=METRIC_NAMES, probs=DEFAULT_PROBS
 ) -> DataFrame:
     """One row per group with ``<stat>_<metric>`` for each probability's stat name."""
-    long = exact_percentiles(metric_values(rows, group_cols, metrics), group_cols + ["metric"],
-                             probs=probs)
+    long = exact_percentiles(rows, group_cols + ["metric"], probs=probs, long=lambda some, kept: metric_values(some, kept, metrics))
     cols = []
     for m in metrics:
         for p in probs:

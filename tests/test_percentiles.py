@@ -2,6 +2,7 @@ import random
 from decimal import Decimal
 
 from shoplens.operators import quantiles
+from shoplens.operators.benchmarks import group_percentiles
 from shoplens.operators.quantiles import exact_percentiles
 
 PROBS = (0.1, 0.5, 0.9)
@@ -78,3 +79,26 @@ def test_only_values_near_a_percentile_are_sorted(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "ranked_values", lambda rows, *args: near.append(rows.count()) or ranked(rows, *args))
     check(spark, [("x", Decimal(i * i % 99991 - 500) / 100) for i in range(20000)] + [("y", Decimal(10) ** 25), ("y", Decimal(10) ** 25 + 1)])
     assert near[0] < 2000
+
+
+def test_rows_are_joined_before_their_metrics_are_listed(spark, monkeypatch, tmp_path):
+    plans = []
+    ranked = quantiles.ranked_values
+    monkeypatch.setattr(quantiles, "ranked_values", lambda near, *args: plans.append(
+        near._jdf.queryExecution().optimizedPlan().toString()) or ranked(near, *args))
+    spark.range(100).selectExpr("id % 3 AS g", "id AS revenue", "id * 2 AS sessions").write.parquet(str(tmp_path / "rows"))
+    group_percentiles(spark.read.parquet(str(tmp_path / "rows")), ["g"], ("revenue", "sessions"))
+    # The plan starts with its last step.
+    assert 0 < plans[0].index("Generate") < plans[0].index("Join")
+
+
+def test_percentiles_of_several_metrics_with_missing_and_repeated_rows(spark):
+    rows = [("a", i % 40, None if i % 5 else -i) for i in range(300)] * 2 + [(None, 7, 3), (None, None, 4), ("b", None, 0)]
+    df = spark.createDataFrame(rows, "g string, revenue long, sessions long")
+    found = {r.g: r for r in group_percentiles(df, ["g"], ("revenue", "sessions")).collect()}
+    assert set(found) == {"a", "b", None}
+    for g, r in found.items():
+        for i, metric in ((1, "revenue"), (2, "sessions")):
+            values = [Decimal(x[i]) for x in rows if x[0] == g and x[i] is not None]
+            for p, name in zip(PROBS, ("p10", "median", "p90")):
+                assert r[f"{name}_{metric}"] == (brute(values, p) if values else None), (g, metric, p)
