@@ -203,3 +203,18 @@ def test_exposed_figures_are_formatted_after_grouping(spark):
     assert sorted(tuple(r)[1:] for r in found.collect()) == [("a", "x", "aov", 10, "30"), ("a", "x", "conv_rate", 10, "1.25")]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "format_number" not in plan[plan.index("Aggregate"):]
+
+
+def test_exposed_figures_group_by_numbers_before_names(spark):
+    # Made-up profiles: one shop has no name, one comes twice, and one is far from both percentiles.
+    rows = [(None, 30.4, "25-50"), ("b", 70.0, "50-75"), ("b", 70.0, "50-75"), ("c", 90.0, "75-100"), ("d", 69.6, "100-"), (None, None, None)]
+    typed = spark.createDataFrame(rows, "domain string, aov double, binned_aov string").selectExpr(
+        "date'2023-09-01' AS period", "domain", "'x' AS category", "cast(aov AS decimal(20,2)) AS aov", "cast(NULL AS decimal(10,2)) AS conv_rate",
+        "binned_aov", "cast(NULL AS string) AS binned_conv_rate", "30.100 AS cat_percentile_10_aov", "70.400 AS cat_percentile_90_aov",
+        "1.254 AS cat_percentile_10_conv_rate", "3.200 AS cat_percentile_90_conv_rate",
+    )
+    found = R.exposed_figures(typed)
+    assert sorted((tuple(r)[1:] for r in found.collect()), key=repr) == [("d", "x", "aov", 90, "70"), (None, "x", "aov", 10, "30")]
+    # The plan ends with its first step.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan.splitlines()[max(i for i, line in enumerate(plan.splitlines()) if "Aggregate(" in line)]
